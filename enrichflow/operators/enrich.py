@@ -85,12 +85,14 @@ def build_lookup(table: DataFrame, key: str | Sequence[str], value: str,
 def lookup(df: DataFrame, table: DataFrame, on: str | Sequence[str], value: str,
            out: str | None = None, default: str | None = "UNKNOWN", null_safe: bool = True,
            order_by: str | None = None, table_key: str | Sequence[str] | None = None,
-           broadcast: bool | None = None, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+           broadcast: bool | None = None, max_rows: int = MAX_BROADCAST_ROWS,
+           hit_col: str | None = None) -> DataFrame:
     """Add ``out`` = the value ``table`` holds for each row's key, or ``default`` if absent.
 
     Exactly one output row per input row.  ``table_key`` names the key in
     ``table`` when it differs from ``on``.  With ``null_safe`` a null key finds
-    the table's null key; without it a null key is always absent.
+    the table's null key; without it a null key is always absent.  ``hit_col``
+    keeps a boolean column telling whether the key was found.
     """
     keys = _keys(on)
     tkeys = _keys(table_key) if table_key is not None else keys
@@ -106,8 +108,11 @@ def lookup(df: DataFrame, table: DataFrame, on: str | Sequence[str], value: str,
         cond = term if cond is None else cond & term
     joined = df.join(ref, cond, "left")
     result = F.when(F.col("__lookup_hit"), F.col("__lookup_value")).otherwise(F.lit(default))
-    return (joined.withColumn(out, result)
-            .drop(*[f"__lookup_key_{i}" for i in range(len(keys))], "__lookup_value", "__lookup_hit"))
+    joined = joined.withColumn(out, result)
+    if hit_col:
+        joined = joined.withColumn(hit_col, F.coalesce(F.col("__lookup_hit"), F.lit(False)))
+    return joined.drop(*[f"__lookup_key_{i}" for i in range(len(keys))], "__lookup_value",
+                       "__lookup_hit")
 
 
 def lookup_values(spark: SparkSession, df: DataFrame, on: str, mapping: Mapping, out: str,
