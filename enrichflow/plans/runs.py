@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from enrichflow.functions.time import seconds_between, utc_date
 from enrichflow.operators.latest import keep_latest
 from enrichflow.operators.sketches import approx_quantiles
+from enrichflow.session import work_dir
+from enrichflow.sinks.state import merge_latest
 from enrichflow.sources.tables import read_table
 
 RUN_COLUMNS = ["job_id", "cluster_name", "job_name", "main_class", "state", "state_start",
@@ -46,6 +48,23 @@ current_runs AS (
 RUN_CURRENT_STATE_SQL = f"WITH {CURRENT_RUNS_CTE} SELECT * FROM current_runs"
 
 
+def merge_run_snapshots(snapshots: DataFrame, state_root: str) -> DataFrame:
+    """Upsert listing snapshots into the current-state table at ``state_root`` by job_id;
+    a stored row is replaced only by one with a greater listed_at.  Returns the new state."""
+    return merge_latest(snapshots.select(*RUN_COLUMNS), state_root, ["job_id"], ["listed_at"])
+
+
+def run_state_merge(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
+    """Merge the whole listing into a current-state table, then again (a no-op)."""
+    root = state_root or work_dir(spark, "run_state_merge")
+    listing = read_table(spark, data_dir, "job_runs")
+    merge_run_snapshots(listing, root)
+    return merge_run_snapshots(listing, root)
+
+
+RUN_STATE_MERGE_SQL = RUN_CURRENT_STATE_SQL
+
+
 def durations(runs: DataFrame) -> DataFrame:
     """Per finished job: final state, submit/start/end times, queue and run seconds.
 
