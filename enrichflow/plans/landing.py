@@ -254,7 +254,9 @@ def sampled_record_preview(spark: SparkSession, data_dir: str,
 def top_names(spark: SparkSession, data_dir: str, n: int = TOP_NAMES) -> DataFrame:
     """The ``n`` names with most feed records (ties by name) and their share of named records."""
     feed = _feed_records(spark, data_dir, ["name"]).where(F.col("name").isNotNull())
-    per_name = feed.groupBy("name").agg(F.count(F.lit(1)).alias("records"))
+    # One row per name, stored once in the checkpoint folder: the top-n and the
+    # total both read it instead of deduplicating the records twice.
+    per_name = feed.groupBy("name").agg(F.count(F.lit(1)).alias("records")).checkpoint(eager=True)
     total = per_name.agg(F.sum("records")).scalar()
     top = per_name.orderBy(F.desc("records"), F.asc("name")).limit(n)
     rank = F.row_number().over(Window.orderBy(F.desc("records"), F.asc("name")))

@@ -296,6 +296,9 @@ def archive_log_lines(lines: DataFrame, archive_root: str) -> DataFrame:
         archived = spark.read.schema(schema).parquet(archive_root).select(
             "cluster_name", "day", "insert_id")
         batch = batch.join(archived, ["cluster_name", "day", "insert_id"], "left_anti")
+    # Group rows by partition before writing so each partition gets a few files, not
+    # one per task; adaptive execution splits a partition that holds too many rows.
+    batch = batch.hint("rebalance", "cluster_name", "day")
     batch.write.mode("append").partitionBy("cluster_name", "day").parquet(archive_root)
     return archive_partition_counts(spark, archive_root, schema)
 

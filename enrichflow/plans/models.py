@@ -8,7 +8,7 @@ scoring run on the executors.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -78,8 +78,8 @@ def failure_pipeline(numeric: list[str]) -> Pipeline:
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in CATEGORICAL],
                                 outputCol="features")
-    model = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=3,
-                          stepSize=0.1, seed=7)
+    model = LogisticRegression(labelCol="label", featuresCol="features", maxIter=100,
+                               regParam=0.01)
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
@@ -88,12 +88,18 @@ def is_held_out(job_id: F.Column) -> F.Column:
 
 
 def train_and_score(table: DataFrame, model_path: str) -> DataFrame:
-    """Fit on jobs that are not held out, save the fitted model, score every job."""
+    """Fit on jobs that are not held out, save the fitted model, score every job.
+
+    The feature table is checkpointed to the shared checkpoint folder first, so
+    the pipeline's several passes read it back instead of recomputing the log
+    aggregations, and a lost executor does not send them back to the logs.
+    """
+    table = table.checkpoint(eager=True)
     numeric = [c for c, t in table.dtypes if t == "double" and c != "label"]
     train = table.where(~is_held_out(F.col("job_id")))
     fitted = failure_pipeline(numeric).fit(train)
     fitted.write().overwrite().save(model_path)
-    scored = PipelineModel.load(model_path).transform(table)
+    scored = fitted.transform(table)
     return scored.select("job_id", vector_to_array("probability")[1].alias("p_error"))
 
 

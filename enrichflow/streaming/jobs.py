@@ -10,19 +10,20 @@ owns it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Sequence
 from datetime import datetime
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from enrichflow.functions.paths import FEED_FILE_GLOB, origin_path
+from enrichflow.functions.paths import FEED_FILE_GLOB
 from enrichflow.functions.text import matches_any
+from enrichflow.operators.enrich import fits_broadcast
 from enrichflow.plans.ingest import LOADED_COLUMNS, enrich_records, with_file_position
+from enrichflow.plans.landing import dedup_landed
 from enrichflow.plans.logs import DEFAULT_LOGGER_PATTERNS
 from enrichflow.plans.numbers import parity_branches
 from enrichflow.plans.runs import current_runs, latest_per_label
@@ -30,6 +31,7 @@ from enrichflow.plans.warehouse import name_lookup
 from enrichflow.sinks import fs
 from enrichflow.sinks.state import merge_latest, read_state
 from enrichflow.sources.avro import AVRO_FORMAT
+from enrichflow.sources.query import materialize
 
 #: Width of the error-count windows and the lateness allowed before a window closes.
 WINDOW = "10 minutes"
@@ -176,39 +178,51 @@ def run_state_upsert(runs: DataFrame, checkpoint: str, state_root: str,
 # Landed records ---------------------------------------------------------------
 
 DEDUP_COLUMNS = ["origin_path", "file_row", "name", "body", "written_at", "landed_at"]
-_DEDUP_SCHEMA = ("origin_path string, file_row int, name string, body binary, "
-                 "written_at timestamp, landed_at timestamp")
 
 
-def landing_dedup_stream(records: DataFrame) -> DataFrame:
-    """Each origin (origin_path, file_row) the first time it is seen, never again.
-
-    Per micro-batch all copies of an origin reach one call, which emits the
-    earliest-landed copy and records the origin in the checkpointed state.
+def run_landing_dedup(records: DataFrame, checkpoint: str, out_root: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Emit each record origin (origin_path, file_row) the first time it is seen, never again.
+
+    Each micro-batch is reduced to the earliest-landed copy per origin (an
+    aggregation, so copies that share a batch are resolved exactly), then the
+    origins already seen are removed.  The seen origins are kept under the
+    checkpoint folder as one key table per batch id (``<checkpoint>/seen``),
+    written before the batch's rows are published with one rename to
+    ``<out_root>/batch=<n>``; a replayed batch ignores its own earlier keys and
+    skips publishing if its rows are already there, so output is exactly once.
     """
-    columns = list(DEDUP_COLUMNS)
+    spark = records.sparkSession
+    seen_root = f"{checkpoint.rstrip('/')}/seen"
 
-    # Defined here so it ships to the Python workers by value.
-    def first_copy(key: tuple, batches: Iterator[pd.DataFrame],
-                   state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        final = f"{out_root}/batch={batch_id}"
+        if fs.exists(spark, final):
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        first = rows.sort_values(["landed_at", "file_path"], kind="stable").head(1)
-        state.update((True,))
-        yield first[columns]
+        firsts = dedup_landed_keys(batch)
+        if fs.list_names(spark, seen_root):
+            seen = (spark.read.parquet(seen_root).where(F.col("batch") < batch_id)
+                    .select("origin_path", "file_row"))
+            firsts = firsts.join(seen, ["origin_path", "file_row"], "left_anti")
+        staging = f"{out_root}/_staging/{batch_id}"
+        firsts.write.mode("overwrite").parquet(staging)
+        fresh = spark.read.parquet(staging)
+        fresh.select("origin_path", "file_row").write.mode("overwrite").parquet(
+            f"{seen_root}/batch={batch_id}")
+        fs.rename(spark, staging, final)
+
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(emit)
+    return _finish(_trigger(writer, available_now).start(), available_now)
 
-    with_origin = records.withColumn("origin_path", origin_path("file_path"))
-    return (with_origin.groupBy("origin_path", "file_row")
-            .applyInPandasWithState(first_copy, _DEDUP_SCHEMA, "seen boolean", "append",
-                                    GroupStateTimeout.NoTimeout))
 
+def dedup_landed_keys(batch: DataFrame) -> DataFrame:
+    """The earliest-landed copy of each origin within one batch of landed records."""
+    return dedup_landed(batch).select(*DEDUP_COLUMNS)
 
-def run_landing_dedup(records: DataFrame, checkpoint: str, out_path: str,
-                      available_now: bool = True) -> StreamingQuery:
-    writer = (landing_dedup_stream(records).writeStream.outputMode("append").format("parquet")
-              .option("checkpointLocation", checkpoint).option("path", out_path))
-    return _finish(_trigger(writer, available_now).start(), available_now)
+
+def read_landing_dedup(spark: SparkSession, out_root: str) -> DataFrame:
+    """All records emitted by :func:`run_landing_dedup`."""
+    return spark.read.parquet(f"{out_root}/batch=*").select(*DEDUP_COLUMNS)
 
 
 def landing_files_stream(spark: SparkSession, landing_root: str, schema: StructType,
@@ -230,17 +244,22 @@ def run_landing_enrich_load(files: DataFrame, person_table: DataFrame, checkpoin
     Batch ``n`` is written to a staging folder and published with one rename as
     ``<target_root>/batches/<n>``; a replayed batch that was already published
     is skipped, so every record of every file lands exactly once.  The record
-    count of each batch is written beside it (``count``).
+    count of each batch is written beside it (``count``).  The name lookup is
+    materialized once when the query starts and broadcast to every batch; a
+    restart picks up a newer person table.
     """
     spark = files.sparkSession
+    scratch = f"{target_root}/_scratch/{uuid.uuid4().hex}"
+    names = materialize(name_lookup(person_table, f"{scratch}/query"), f"{scratch}/map")
+    small = fits_broadcast(names)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         final = f"{target_root}/batches/{batch_id}"
         if fs.exists(spark, final):
             return
         staging = f"{target_root}/_staging/{batch_id}"
-        names = name_lookup(person_table, f"{target_root}/_scratch/{batch_id}")
-        rows = enrich_records(with_file_position(batch, landing_root), names).select(*LOADED_COLUMNS)
+        rows = enrich_records(with_file_position(batch, landing_root), names,
+                              broadcast=small).select(*LOADED_COLUMNS)
         rows.write.mode("overwrite").parquet(f"{staging}/data")
         written = spark.read.parquet(f"{staging}/data")
         written.agg(F.count(F.lit(1)).alias("processed")).withColumn(
@@ -264,5 +283,5 @@ def read_latest_version(spark: SparkSession, root: str) -> DataFrame | None:
 __all__ = ["read_stream", "number_counters", "run_number_counters", "error_windows",
            "run_error_windows", "late_dropping_error_windows", "run_late_dropping_error_windows",
            "dropped_by_watermark", "tail_search", "run_tail_search", "run_state_upsert",
-           "landing_dedup_stream", "run_landing_dedup", "landing_files_stream",
+           "run_landing_dedup", "read_landing_dedup", "landing_files_stream",
            "run_landing_enrich_load", "read_stream_loads", "read_latest_version"]

@@ -63,7 +63,7 @@ def test_landing_dedup_keeps_first_landed_copy(spark):
     _drop(spark, [(f"{base}-1k.snappy.avro", 0, "a", b"x", T0, T0),
                   (f"{base}-r2-1k.snappy.avro", 1, None, None, T0, late)], RECORDS, watched)
     jobs.run_landing_dedup(jobs.read_stream(spark, watched, schema), ck, out)
-    rows = sorted(spark.read.parquet(out).collect(), key=lambda r: r.file_row)
+    rows = sorted(jobs.read_landing_dedup(spark, out).collect(), key=lambda r: r.file_row)
     assert [(r.origin_path, r.file_row, r.landed_at) for r in rows] == [
         (f"{base}-1k.snappy.avro", 0, T0.replace(tzinfo=None)),
         (f"{base}-1k.snappy.avro", 1, T0.replace(tzinfo=None))]
