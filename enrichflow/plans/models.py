@@ -99,7 +99,9 @@ def train_and_score(table: DataFrame, model_path: str) -> DataFrame:
     train = table.where(~is_held_out(F.col("job_id")))
     fitted = failure_pipeline(numeric).fit(train)
     fitted.write().overwrite().save(model_path)
-    scored = fitted.transform(table)
+    # Score with the saved model: it carries no training summary, which holds the session
+    # and cannot be shipped to the executors.
+    scored = PipelineModel.load(model_path).transform(table)
     return scored.select("job_id", vector_to_array("probability")[1].alias("p_error"))
 
 
