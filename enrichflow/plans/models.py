@@ -158,6 +158,7 @@ def anomaly_scores(profile: DataFrame, features: list[str] = ANOMALY_FEATURES) -
 def log_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unsupervised per-job anomaly score of the log stream (higher is more unusual),
     with the profile it was computed from."""
-    profile = log_profile(read_table(spark, data_dir, "job_logs"))
+    # One row per job, stored once: the medians, deviations and scores all read it.
+    profile = log_profile(read_table(spark, data_dir, "job_logs")).checkpoint(eager=True)
     scores = anomaly_scores(profile)
     return profile.join(scores.drop("cluster_name"), "job_id").orderBy(F.desc("anomaly_score"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichflow.functions.time import seconds_between, utc_date
+from enrichflow.operators.enrich import bounded_broadcast
 from enrichflow.operators.latest import keep_latest
 from enrichflow.operators.sketches import approx_quantiles
 from enrichflow.session import work_dir
@@ -205,7 +206,7 @@ def stalled_runs(spark: SparkSession, data_dir: str,
     open_jobs = (current.where(F.col("state").isin("PENDING", "RUNNING"))
                  .select("job_id", "cluster_name", "job_name", "state"))
     logs = read_table(spark, data_dir, "job_logs").select("job_id", "ts")
-    candidate_lines = logs.join(open_jobs.select("job_id"), "job_id", "left_semi")
+    candidate_lines = logs.join(bounded_broadcast(open_jobs.select("job_id")), "job_id", "left_semi")
     last = candidate_lines.groupBy("job_id").agg(F.max("ts").alias("last_log_ts"))
     joined = open_jobs.join(last, "job_id", "left")
     return joined.where(F.col("last_log_ts").isNull() | (F.col("last_log_ts") < F.lit(cutoff)))

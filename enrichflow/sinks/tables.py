@@ -50,6 +50,10 @@ def staged_append(df: DataFrame, table: str, staging_dir: str,
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                     fmt: str = "parquet") -> DataFrame:
     """Replace the table at ``path`` with ``df`` (a rerun replaces, never adds); read it back."""
+    if partition_by:
+        # Rows of one partition value go to few tasks (a few files per folder);
+        # adaptive execution splits a value that holds too many rows.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -191,6 +191,8 @@ def run_landing_dedup(records: DataFrame, checkpoint: str, out_root: str,
     written before the batch's rows are published with one rename to
     ``<out_root>/batch=<n>``; a replayed batch ignores its own earlier keys and
     skips publishing if its rows are already there, so output is exactly once.
+    Seen keys are partitioned by the origin's folder, and the check joins on it,
+    so a batch reads only the seen keys of the folders it touches.
     """
     spark = records.sparkSession
     seen_root = f"{checkpoint.rstrip('/')}/seen"
@@ -199,22 +201,30 @@ def run_landing_dedup(records: DataFrame, checkpoint: str, out_root: str,
         final = f"{out_root}/batch={batch_id}"
         if fs.exists(spark, final):
             return
-        firsts = dedup_landed_keys(batch)
+        firsts = dedup_landed_keys(batch).withColumn("origin_dir", _folder("origin_path"))
         if fs.list_names(spark, seen_root):
-            seen = (spark.read.parquet(seen_root).where(F.col("batch") < batch_id)
-                    .select("origin_path", "file_row"))
-            firsts = firsts.join(seen, ["origin_path", "file_row"], "left_anti")
+            seen = (spark.read.schema(_SEEN_SCHEMA).parquet(seen_root)
+                    .where(F.col("batch") < batch_id)
+                    .select("origin_dir", "origin_path", "file_row"))
+            firsts = firsts.join(seen, ["origin_dir", "origin_path", "file_row"], "left_anti")
         staging = f"{out_root}/_staging/{batch_id}"
-        firsts.write.mode("overwrite").parquet(staging)
+        firsts.drop("origin_dir").write.mode("overwrite").parquet(staging)
         fresh = spark.read.parquet(staging)
-        fresh.select("origin_path", "file_row").write.mode("overwrite").parquet(
-            f"{seen_root}/batch={batch_id}")
+        (fresh.select(_folder("origin_path").alias("origin_dir"), "origin_path", "file_row")
+         .write.mode("overwrite").partitionBy("origin_dir").parquet(f"{seen_root}/batch={batch_id}"))
         fs.rename(spark, staging, final)
 
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(emit)
     return _finish(_trigger(writer, available_now).start(), available_now)
 
 
+_SEEN_SCHEMA = "origin_path string, file_row int, batch long, origin_dir string"
+
+
+def _folder(path: str) -> F.Column:
+    return F.regexp_extract(F.col(path), r"^(.*)/[^/]*$", 1)
+
+
 def dedup_landed_keys(batch: DataFrame) -> DataFrame:
     """The earliest-landed copy of each origin within one batch of landed records."""
     return dedup_landed(batch).select(*DEDUP_COLUMNS)
