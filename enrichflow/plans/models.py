@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,16 +71,19 @@ def classifier_table(runs: DataFrame, logs: DataFrame) -> DataFrame:
             .withColumn("early_bad_share", warn_err / F.greatest(F.col("early_lines"), F.lit(1.0))))
 
 
-def failure_pipeline(numeric: list[str]) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
-                for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
-                            outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=numeric + [f"{c}_vec" for c in CATEGORICAL],
-                                outputCol="features")
+def failure_pipeline(numeric: list[str], hashed_features: int = 256) -> Pipeline:
+    """Hashed cluster/label/class indicators plus scaled counts into a logistic regression.
+
+    Hashing needs no fitting pass and maps labels never seen in training to
+    valid features.
+    """
+    hasher = FeatureHasher(inputCols=CATEGORICAL, outputCol="categories",
+                           numFeatures=hashed_features)
+    assembler = VectorAssembler(inputCols=numeric + ["categories"], outputCol="raw_features")
+    scaler = StandardScaler(inputCol="raw_features", outputCol="features")
     model = LogisticRegression(labelCol="label", featuresCol="features", maxIter=100,
                                regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[hasher, assembler, scaler, model])
 
 
 def is_held_out(job_id: F.Column) -> F.Column:

@@ -67,21 +67,38 @@ def merge_latest(updates: DataFrame, root: str, keys: Sequence[str], order: str
     return commit_state(merged, root)
 
 
+def _parts(spark: SparkSession, root: str) -> list[str]:
+    return [f"{root}/{name}" for name in fs.list_names(spark, root)
+            if name.startswith("part=") and fs.exists(spark, f"{root}/{name}/_SUCCESS")]
+
+
+def read_parts(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    """All complete parts of an append-only table (None if it has none)."""
+    parts = _parts(spark, root)
+    if not parts:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(*parts)
+
+
 def insert_new(rows: DataFrame, root: str, keys: Sequence[str]) -> DataFrame:
-    """Add to the state table only rows whose key (null equal to null) it does not hold yet.
+    """Add to the append-only table at ``root`` only rows whose key (null equal to null)
+    it does not hold yet, as a new part; return the whole table.
 
-    Rows with a key repeated inside ``rows`` keep one of them.  A rerun with
-    the same rows adds nothing.  Returns the new state.
+    Rows with a key repeated inside ``rows`` keep one of them.  A rerun with the
+    same rows writes an empty part and adds nothing.  Each run writes only its
+    new rows; existing parts are read for their key columns only.
     """
     spark = rows.sparkSession
     fresh = rows.dropDuplicates(list(keys))
-    state = read_state(spark, root)
-    if state is not None:
-        held = state.select(*[F.col(k).alias(f"__held_{k}") for k in keys])
+    held = read_parts(spark, root, rows.schema)
+    if held is not None:
+        held = held.select(*[F.col(k).alias(f"__held_{k}") for k in keys])
         cond = None
         for k in keys:
             term = fresh[k].eqNullSafe(held[f"__held_{k}"])
             cond = term if cond is None else cond & term
         fresh = fresh.join(held, cond, "left_anti")
-        fresh = state.unionByName(fresh.select(*state.columns))
-    return commit_state(fresh, root)
+    number = len(_parts(spark, root)) + 1
+    fresh.write.mode("errorifexists").parquet(f"{root}/part={number:06d}")
+    return read_parts(spark, root, rows.schema)
