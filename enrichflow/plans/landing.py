@@ -19,7 +19,7 @@ from enrichflow.functions.text import is_utf8, payload_text
 from enrichflow.functions.time import seconds_between, utc_date
 from enrichflow.operators.enrich import hit_flag
 from enrichflow.operators.latest import keep_earliest
-from enrichflow.operators.sketches import approx_distinct
+from enrichflow.operators.sketches import approx_distinct, approx_quantiles
 from enrichflow.session import work_dir
 from enrichflow.sources.tables import read_table
 
@@ -271,3 +271,24 @@ SELECT CAST(row_number() OVER (ORDER BY records DESC, name) AS INTEGER) AS rank,
        records / (SELECT sum(records) FROM per_name) AS share
 FROM per_name ORDER BY records DESC, name LIMIT 20
 """
+
+
+def landing_delay_by_day(spark: SparkSession, data_dir: str,
+                         delay: float = LATE_FILE_SECONDS) -> DataFrame:
+    """Per UTC landing day of feed files: files, records, approximate median and 95th
+    percentile of the write-to-land delay of its files, and files later than ``delay``.
+
+    Records are counted once per (file_path, file_row); delays are per file.
+    """
+    feed = distinct_records(feed_only(_records(spark, data_dir)).select(
+        *RECORD_KEY, "written_at", "landed_at"))
+    files = feed.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("records"), F.min("written_at").alias("written_at"),
+        F.min("landed_at").alias("landed_at"))
+    files = files.withColumn("delay_seconds", seconds_between("landed_at", "written_at"))
+    quantiles = approx_quantiles("delay_seconds", [0.5, 0.95])
+    per_day = files.groupBy(utc_date("landed_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("records").cast("long").alias("records"),
+        quantiles.alias("q"), F.count_if(F.col("delay_seconds") > delay).alias("late_files"))
+    return per_day.select("day", "files", "records", F.col("q")[0].alias("p50_delay_seconds"),
+                          F.col("q")[1].alias("p95_delay_seconds"), "late_files")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from enrichflow.functions.text import matches_any, message_template
 from enrichflow.functions.time import seconds_between, utc_date, utc_hour
+from pyspark.sql.window import Window
 from enrichflow.operators.enrich import bounded_broadcast, lookup
 from enrichflow.operators.sketches import approx_distinct
 from enrichflow.plans.runs import (CURRENT_RUNS_CTE, LATEST_PER_LABEL_CTE, current_runs,
@@ -321,3 +322,36 @@ WITH lines AS (SELECT DISTINCT ON (insert_id) * FROM job_logs)
 SELECT cluster_name, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS lines
 FROM lines GROUP BY ALL
 """
+
+
+def run_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job: distinct log lines, first and last line, and the longest silence between
+    two consecutive lines (null for a single line).
+
+    Consecutive-line gaps are found inside (job, UTC hour) groups, then the gaps
+    across hour boundaries come from one row per (job, hour); no job's lines are
+    ever sorted in one task, however many lines it has.
+    """
+    lines = distinct_lines(_logs(spark, data_dir).where(F.col("job_id").isNotNull()),
+                           ["job_id", "ts"]).withColumn("hour", utc_hour("ts"))
+    within = Window.partitionBy("job_id", "hour").orderBy("ts")
+    gaps = lines.withColumn("gap", seconds_between("ts", F.lag("ts").over(within)))
+    hourly = gaps.groupBy("job_id", "hour").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"), F.max("gap").alias("gap"))
+    across = Window.partitionBy("job_id").orderBy("hour")
+    hourly = hourly.withColumn("gap", F.greatest(
+        F.col("gap"), seconds_between("first_ts", F.lag("last_ts").over(across))))
+    return hourly.groupBy("job_id").agg(
+        F.sum("lines").cast("long").alias("lines"), F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"), F.max("gap").alias("max_gap_seconds"))
+
+
+RUN_LOG_GAPS_SQL = """
+WITH lines AS (SELECT DISTINCT ON (insert_id) job_id, ts FROM job_logs WHERE job_id IS NOT NULL),
+gaps AS (SELECT job_id, ts,
+                (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY job_id ORDER BY ts))) / 1e6 AS gap
+         FROM lines)
+SELECT job_id, count(*) AS lines, min(ts) AS first_ts, max(ts) AS last_ts, max(gap) AS max_gap_seconds
+FROM gaps GROUP BY job_id
+"""

@@ -93,3 +93,26 @@ def test_anomaly_scores_one_row_per_logging_job(spark, data_root):
         .select("job_id").distinct().count()
     assert scores.count() == jobs
     assert scores.where(F.col("anomaly_score").isNull() | (F.col("anomaly_score") < 0)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_landing_delay_quantiles(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    feed = landing.distinct_records(landing.feed_only(landing._records(spark, data_dir)))
+    files = {}
+    for r in feed.select("file_path", "written_at", "landed_at").distinct().collect():
+        files[r.file_path] = (r.landed_at.date(), (r.landed_at - r.written_at).total_seconds())
+    records = {r.file_path: r["count"] for r in feed.groupBy("file_path").count().collect()}
+    result = landing.landing_delay_by_day(spark, data_dir).collect()
+    days = {}
+    for path, (day, delay) in files.items():
+        days.setdefault(day, []).append((delay, records[path]))
+    assert {r.day for r in result} == set(days)
+    for r in result:
+        delays = sorted(d for d, _ in days[r.day])
+        n = len(delays)
+        assert r.files == n and r.records == sum(c for _, c in days[r.day])
+        assert r.late_files == sum(1 for d in delays if d > 3600)
+        for q, v in ((0.5, r.p50_delay_seconds), (0.95, r.p95_delay_seconds)):
+            ranks = [i + 1 for i, x in enumerate(delays) if abs(x - v) < 1e-6]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1
