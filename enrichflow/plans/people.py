@@ -152,7 +152,8 @@ GROUP BY p.city
 def city_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities (null included) that cities maps to two or more distinct countries, sorted."""
     cities = _cities(spark, data_dir)
-    grouped = cities.groupBy("city").agg(F.array_sort(F.collect_set("country")).alias("countries"))
+    countries = F.array_sort(F.collect_set("country")).cast("array<string>")
+    grouped = cities.groupBy("city").agg(countries.alias("countries"))
     return grouped.where(F.size("countries") >= 2)
 
 
