@@ -324,25 +324,28 @@ FROM lines GROUP BY ALL
 """
 
 
-def run_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_log_gaps(spark: SparkSession, data_dir: str, bucket_seconds: int = 60) -> DataFrame:
     """Per job: distinct log lines, first and last line, and the longest silence between
     two consecutive lines (null for a single line).
 
-    Consecutive-line gaps are found inside (job, UTC hour) groups, then the gaps
-    across hour boundaries come from one row per (job, hour); no job's lines are
-    ever sorted in one task, however many lines it has.
+    Consecutive-line gaps are found inside (job, time bucket) groups of
+    ``bucket_seconds``; the gaps across bucket boundaries then come from one row
+    per (job, bucket).  No job's lines are sorted in one task however many it
+    has: a group is at most one bucket of one job.
     """
+    bucket_micros = bucket_seconds * 1_000_000
     lines = distinct_lines(_logs(spark, data_dir).where(F.col("job_id").isNotNull()),
-                           ["job_id", "ts"]).withColumn("hour", utc_hour("ts"))
-    within = Window.partitionBy("job_id", "hour").orderBy("ts")
+                           ["job_id", "ts"])
+    lines = lines.withColumn("bucket", F.floor(F.unix_micros("ts") / F.lit(bucket_micros)))
+    within = Window.partitionBy("job_id", "bucket").orderBy("ts")
     gaps = lines.withColumn("gap", seconds_between("ts", F.lag("ts").over(within)))
-    hourly = gaps.groupBy("job_id", "hour").agg(
+    buckets = gaps.groupBy("job_id", "bucket").agg(
         F.count(F.lit(1)).alias("lines"), F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"), F.max("gap").alias("gap"))
-    across = Window.partitionBy("job_id").orderBy("hour")
-    hourly = hourly.withColumn("gap", F.greatest(
+    across = Window.partitionBy("job_id").orderBy("bucket")
+    buckets = buckets.withColumn("gap", F.greatest(
         F.col("gap"), seconds_between("first_ts", F.lag("last_ts").over(across))))
-    return hourly.groupBy("job_id").agg(
+    return buckets.groupBy("job_id").agg(
         F.sum("lines").cast("long").alias("lines"), F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"), F.max("gap").alias("max_gap_seconds"))
 
