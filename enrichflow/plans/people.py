@@ -1,6 +1,6 @@
 """Enriching people with their country (``persons``, ``cities``).
 
-``cities`` is a fixed reference table (hundreds of rows), so it is broadcast
+``cities`` is a fixed dimension table (hundreds of rows), so it is broadcast
 after a size check and the people side is never shuffled for a join.  City
 names compare exactly: case, blanks and accents matter.
 """

@@ -20,6 +20,12 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Shuffles start wide and adaptive execution merges them to ~128 MB partitions, so
+    # one setting serves small and very large inputs; hot partitions are split.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    # Many small landed files are packed into read tasks of up to 256 MB.
+    "spark.sql.files.maxPartitionBytes": "256m",
     # Streaming state (dedup keys, window counts) lives in RocksDB, not the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -15,7 +15,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A small dimension table from literal rows (for reference data held in code)."""
+    """A small dimension table from literal rows (for dimension data held in code)."""
     return spark.createDataFrame(list(rows), schema)
 
 
