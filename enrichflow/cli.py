@@ -56,7 +56,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         from enrichflow.plans.numbers import simple_count_traced
         traced = simple_count_traced(spark, args["data_dir"])
         traced.write.mode("errorifexists").parquet(args["out"])
-        print(json.dumps({"total": int(traced.observation.get["total"])}))
+        from enrichflow.plans.numbers import report_total
+        print(json.dumps({"total": report_total(traced)}))
     else:
         raise ValueError(f"unknown job {job!r}")
     return 0

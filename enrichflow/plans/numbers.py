@@ -6,6 +6,8 @@ branch, and the ``all`` counter is ``even + odd``, not the row count.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,7 +82,7 @@ def simple_count_traced(spark: SparkSession, data_dir: str):
     observed as a side output of whichever action consumes the result.
 
     Returns the trace DataFrame; its ``observation`` attribute holds the
-    ``total`` counter once an action has run.
+    ``total`` counter once an action has run; :func:`report_total` logs it.
     """
     feed = read_table(spark, data_dir, "number_feed").select("seq", "n")
     traced = trace(feed, "all", "n", keep_cols=("seq",))
@@ -93,3 +95,10 @@ SIMPLE_COUNT_TRACED_SQL = """
 SELECT seq, 'all' AS stage, 'all element=' || coalesce(CAST(n AS VARCHAR), 'null') AS message
 FROM number_feed
 """
+
+
+def report_total(traced: DataFrame) -> int:
+    """Log and return the total counted by :func:`simple_count_traced` (after an action)."""
+    total = int(traced.observation.get["total"])
+    logging.getLogger("enrichflow").info("all counter: %d", total)
+    return total

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from enrichflow.functions.text import strip_blanks
 from enrichflow.operators.enrich import bounded_broadcast, broadcast_join, lookup
-from enrichflow.operators.preview import preview
+from enrichflow.operators.preview import log_preview, preview
 from enrichflow.session import work_dir
 from enrichflow.sinks.tables import overwrite_table
 from enrichflow.sources.tables import read_table
@@ -28,16 +28,24 @@ def _cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cities").select("city", "country")
 
 
-def people_country_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_people_to_cities(persons: DataFrame, cities: DataFrame) -> DataFrame:
     """Left join people to cities on city, null matching null; the cities copy of the key
     is dropped.  A city listed twice gives its people two rows."""
-    return broadcast_join(_persons(spark, data_dir), _cities(spark, data_dir), "city",
-                          how="left", null_safe=True)
+    return broadcast_join(persons, cities, "city", how="left", null_safe=True)
+
+
+def people_country_join(spark: SparkSession, data_dir: str, show: int = 20) -> DataFrame:
+    """People with their country by null-safe left join; logs the first ``show`` rows."""
+    joined = join_people_to_cities(_persons(spark, data_dir), _cities(spark, data_dir))
+    if show:
+        log_preview(joined, show)
+    return joined
 
 
 def people_country_join_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` rows of :func:`people_country_join`, by person_id."""
-    return preview(people_country_join(spark, data_dir), n, order_by=["person_id", "country"])
+    return preview(people_country_join(spark, data_dir, show=0), n,
+                   order_by=["person_id", "country"])
 
 
 PEOPLE_COUNTRY_JOIN_SQL = """
@@ -64,14 +72,18 @@ def enrich_people(persons: DataFrame, cities: DataFrame) -> DataFrame:
     return lookup(persons, cities, "city", "country", default="UNKNOWN", null_safe=True)
 
 
-def people_country_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each person's country from the city-to-country map, 'UNKNOWN' when absent."""
-    return enrich_people(_persons(spark, data_dir), _cities(spark, data_dir))
+def people_country_lookup(spark: SparkSession, data_dir: str, show: int = 20) -> DataFrame:
+    """Each person's country from the city-to-country map, 'UNKNOWN' when absent; logs
+    the first ``show`` rows."""
+    enriched = enrich_people(_persons(spark, data_dir), _cities(spark, data_dir))
+    if show:
+        log_preview(enriched, show)
+    return enriched
 
 
 def people_country_lookup_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` rows of :func:`people_country_lookup`, by person_id."""
-    return preview(people_country_lookup(spark, data_dir), n, order_by=["person_id"])
+    return preview(people_country_lookup(spark, data_dir, show=0), n, order_by=["person_id"])
 
 
 PEOPLE_COUNTRY_LOOKUP_SQL = """

@@ -10,6 +10,7 @@ owns it.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from datetime import datetime
@@ -272,9 +273,12 @@ def run_landing_enrich_load(files: DataFrame, person_table: DataFrame, checkpoin
                               broadcast=small).select(*LOADED_COLUMNS)
         rows.write.mode("overwrite").parquet(f"{staging}/data")
         written = spark.read.parquet(f"{staging}/data")
-        written.agg(F.count(F.lit(1)).alias("processed")).withColumn(
-            "batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{staging}/count")
+        counted = written.agg(F.count(F.lit(1)).alias("processed")).withColumn(
+            "batch_id", F.lit(batch_id))
+        counted.write.mode("overwrite").parquet(f"{staging}/count")
         fs.rename(spark, staging, final)
+        processed = spark.read.parquet(f"{final}/count").first()["processed"]
+        logging.getLogger("enrichflow").info("batch %d loaded %d record(s)", batch_id, processed)
 
     writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     return _finish(_trigger(writer, available_now).start(), available_now)
