@@ -37,6 +37,17 @@ from enrichflow.sources.query import materialize
 #: Width of the error-count windows and the lateness allowed before a window closes.
 WINDOW = "10 minutes"
 WATERMARK = "10 minutes"
+#: How long dedup keys of log lines are kept, measured on ``received_at``.  Copies of an
+#: exported entry are identical, so they share ``received_at``; a stream read in
+#: ``received_at`` order therefore meets both copies within this horizon and never
+#: sees a line older than it.
+DEDUP_HORIZON = "1 hour"
+
+
+def _distinct_log_lines(logs: DataFrame) -> DataFrame:
+    """One row per insert_id, keeping dedup state for ``DEDUP_HORIZON`` of arrival time."""
+    return (logs.withWatermark("received_at", DEDUP_HORIZON)
+            .dropDuplicatesWithinWatermark(["insert_id"]))
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, fmt: str = "parquet",
@@ -91,10 +102,12 @@ def error_windows(logs: DataFrame) -> DataFrame:
     """Distinct ERROR lines per cluster in epoch-aligned windows of ``ts``, no line dropped.
 
     Lines are filtered to errors before deduplication, so the dedup state holds
-    only error insert_ids.
+    only error insert_ids of the last ``DEDUP_HORIZON``; window counts are kept
+    for all windows (one row per window and cluster).
     """
-    errors = logs.where(F.col("severity") == "ERROR").select("insert_id", "ts", "cluster_name")
-    distinct = errors.dropDuplicates(["insert_id"])
+    errors = (logs.where(F.col("severity") == "ERROR")
+              .select("insert_id", "ts", "received_at", "cluster_name"))
+    distinct = _distinct_log_lines(errors)
     counted = distinct.groupBy(F.window("ts", WINDOW), "cluster_name").agg(
         F.count(F.lit(1)).alias("errors"))
     return counted.select(F.col("window.start").alias("window_start"),
@@ -153,7 +166,7 @@ def tail_search(logs: DataFrame, runs: DataFrame, cluster: str, label: str, lo:
                        & F.col("ts").between(F.lit(lo), F.lit(hi)) & F.col("job_id").isNotNull()
                        & matches_any("logger", patterns))
     picked = lines.join(F.broadcast(run.select("job_id")), "job_id", "left_semi")
-    return picked.select("insert_id", "ts", "message").dropDuplicates(["insert_id"])
+    return _distinct_log_lines(picked).select("insert_id", "ts", "message")
 
 
 def run_tail_search(lines: DataFrame, checkpoint: str, out_path: str,
