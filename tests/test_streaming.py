@@ -124,3 +124,44 @@ def test_watermarked_windows_drop_lines_arriving_too_late(spark):
     got = {r.window_start.replace(tzinfo=None): r.errors for r in spark.read.parquet(out).collect()}
     assert got[T0.replace(tzinfo=None)] == 2
     assert jobs.dropped_by_watermark(q) >= 1
+
+
+def test_landing_enrich_load_resumes_after_a_failed_batch(spark, monkeypatch):
+    from pyspark.sql.types import StructType
+
+    from enrichflow.sources.avro import write_avro
+    work = work_dir(spark, "test_stream_load")
+    landing, ck, target = f"{work}/landing", f"{work}/ck", f"{work}/target"
+    files = {"d=1/personrec-a-1k.snappy.avro": [("Ann", b"1"), (None, b"2")],
+             "d=1/personrec-b-1k.snappy.avro": [("Bob", None)],
+             "d=2/personrec-x-sample.snappy.avro": [("Skip", b"0")]}
+    for i, (path, rows) in enumerate(files.items()):
+        staging = f"{work}/_staging/{i}"
+        write_avro(spark.createDataFrame(rows, "name string, body binary").coalesce(1), staging)
+        part = [p for p in fs.list_names(spark, staging) if p.endswith(".avro")][0]
+        fs.rename(spark, f"{staging}/{part}", f"{landing}/{path}")
+    person_table = spark.createDataFrame([("Ann",), (None,)], "name string")
+    schema = StructType.fromDDL("name string, body binary")
+    real_rename = fs.rename
+    calls = {"n": 0}
+
+    def flaky_rename(session, src, dst):
+        calls["n"] += 1
+        if "/batches/" in dst and calls["n"] == 1:
+            raise OSError("lost before publishing")
+        return real_rename(session, src, dst)
+
+    monkeypatch.setattr(fs, "rename", flaky_rename)
+    stream = jobs.landing_files_stream(spark, landing, schema, max_files_per_trigger=1)
+    try:
+        jobs.run_landing_enrich_load(stream, person_table, ck, target, landing)
+    except Exception:
+        pass
+    monkeypatch.setattr(fs, "rename", real_rename)
+    stream = jobs.landing_files_stream(spark, landing, schema, max_files_per_trigger=1)
+    jobs.run_landing_enrich_load(stream, person_table, ck, target, landing)
+    rows = sorted((r.file_path, r.file_row, r.name or "", r.uname or "")
+                  for r in jobs.read_stream_loads(spark, target).collect())
+    assert rows == [("d=1/personrec-a-1k.snappy.avro", 0, "Ann", "ANN"),
+                    ("d=1/personrec-a-1k.snappy.avro", 1, "", ""),
+                    ("d=1/personrec-b-1k.snappy.avro", 0, "Bob", "UNKNOWN")]
