@@ -136,10 +136,14 @@ def late_dropping_error_windows(logs: DataFrame) -> DataFrame:
 
 def run_late_dropping_error_windows(logs: DataFrame, checkpoint: str, out_path: str,
                                     available_now: bool = True) -> StreamingQuery:
-    """Append each closed window to Parquet files at ``out_path`` (exactly once)."""
+    """Append each closed window to Parquet files at ``out_path`` (exactly once); log how
+    many lines arrived too late and were dropped."""
     writer = (late_dropping_error_windows(logs).writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", out_path))
-    return _finish(_trigger(writer, available_now).start(), available_now)
+    query = _finish(_trigger(writer, available_now).start(), available_now)
+    if available_now:
+        logging.getLogger("enrichflow").info("lines dropped as late: %d", dropped_by_watermark(query))
+    return query
 
 
 def dropped_by_watermark(query: StreamingQuery) -> int:

@@ -85,3 +85,13 @@ def test_lookup_keeps_rows_and_equals_dict_get(spark, table, probe):
     assert len(out) == len(probe)
     for row in out:
         assert row.v == mapping.get(row.k, "UNKNOWN")
+
+
+def test_lookup_beyond_the_broadcast_bound_is_a_shuffle_join_with_the_same_rows(spark):
+    table = spark.createDataFrame([("a", "x"), ("b", None), (None, "n")], "k string, v string")
+    probe = spark.createDataFrame([("a",), ("b",), ("c",), (None,)], "k string")
+    small = lookup(probe, table, "k", "v", max_rows=10)
+    large = lookup(probe, table, "k", "v", max_rows=1)
+    plan = large._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan or "AdaptiveSparkPlan" in plan
+    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, large.collect()), key=str)
