@@ -92,6 +92,7 @@ def test_lookup_beyond_the_broadcast_bound_is_a_shuffle_join_with_the_same_rows(
     probe = spark.createDataFrame([("a",), ("b",), ("c",), (None,)], "k string")
     small = lookup(probe, table, "k", "v", max_rows=10)
     large = lookup(probe, table, "k", "v", max_rows=1)
-    plan = large._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" not in plan or "AdaptiveSparkPlan" in plan
+    def hinted(df):
+        return "strategy=broadcast" in df._jdf.queryExecution().optimizedPlan().toString()
+    assert hinted(small) and not hinted(large)
     assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, large.collect()), key=str)
