@@ -136,24 +136,32 @@ def log_profile(logs: DataFrame) -> DataFrame:
     return profile
 
 
-ANOMALY_FEATURES = ["lines", "error_share", "warn_share", "no_severity_share", "loggers",
-                    "templates", "lines_per_hour", "mean_lag_seconds"]
+#: Per-job features compared across jobs: volume, rate, variety of classes and message
+#: templates, and the share of warning and error lines.
+ANOMALY_FEATURES = ["lines", "lines_per_hour", "loggers", "templates", "error_share",
+                    "warn_share"]
+#: Features whose unusual side is only "higher than typical" (fewer problems is not unusual).
+ONE_SIDED = ("error_share", "warn_share")
 
 
 def anomaly_scores(profile: DataFrame, features: list[str] = ANOMALY_FEATURES) -> DataFrame:
     """Robust z-scores of each feature (median and median absolute deviation over all
     jobs, on a log scale) and their root mean square as the score.
 
-    The medians and deviations are one-row global aggregates (mergeable quantile
-    summaries), read back as constants for the scoring pass.
+    Delivery delay and missing severities describe the logging service rather
+    than the job, so they are profiled but not scored.  The medians and
+    deviations are one-row global aggregates (mergeable quantile summaries),
+    read back as constants for the scoring pass.
     """
     logged = profile.select("job_id", "cluster_name",
                             *[F.log1p(F.col(c).cast("double")).alias(c) for c in features])
     medians = logged.agg(*[F.percentile_approx(c, 0.5).alias(c) for c in features]).first()
     dev = logged.select(*[F.abs(F.col(c) - F.lit(medians[c])).alias(c) for c in features])
     mads = dev.agg(*[F.percentile_approx(c, 0.5).alias(c) for c in features]).first()
-    zs = [(F.col(c) - F.lit(medians[c])) / F.lit(max((mads[c] or 0.0) * 1.4826, 1e-3))
-          for c in features]
+    zs = []
+    for c in features:
+        z = (F.col(c) - F.lit(medians[c])) / F.lit(max((mads[c] or 0.0) * 1.4826, 1e-3))
+        zs.append(F.greatest(z, F.lit(0.0)) if c in ONE_SIDED else z)
     score = F.sqrt(sum((z * z for z in zs), F.lit(0.0)) / len(features))
     return logged.select("job_id", "cluster_name", score.alias("anomaly_score"))
 

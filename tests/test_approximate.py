@@ -116,3 +116,13 @@ def test_landing_delay_quantiles(spark, data_root, folder):
         for q, v in ((0.5, r.p50_delay_seconds), (0.95, r.p95_delay_seconds)):
             ranks = [i + 1 for i, x in enumerate(delays) if abs(x - v) < 1e-6]
             assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1
+
+
+def test_anomaly_scores_rank_failed_runs_as_unusual(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    scores = models.log_anomaly_scores(spark, data_dir)
+    labels = models.labelled_jobs(spark.read.parquet(f"{data_dir}/job_runs.parquet"))
+    joined = scores.join(labels.select("job_id", "label"), "job_id")
+    auc = BinaryClassificationEvaluator(rawPredictionCol="anomaly_score",
+                                        labelCol="label").evaluate(joined)
+    assert auc >= 0.8
