@@ -286,16 +286,20 @@ def archive_log_lines(lines: DataFrame, archive_root: str) -> DataFrame:
     """Append log lines to an archive partitioned by (cluster_name, UTC day of ts),
     skipping insert_ids already archived; a rerun adds nothing.
 
-    The check against the archive joins on (cluster_name, day, insert_id), so
-    Spark reads only the archive partitions of the days in ``lines``.
-    Returns the lines stored per partition.
+    The check reads only the archive partitions this batch touches: the batch's
+    (cluster, day) pairs - one row per partition, a bounded list - become
+    partition filters on the archive scan.  Returns the lines stored per partition.
     """
     spark = lines.sparkSession
     batch = distinct_lines(lines).withColumn("day", utc_date("ts"))
     schema = batch.schema
     if fs.exists(spark, archive_root):
+        touched = batch.select("cluster_name", "day").distinct().collect()
         archived = spark.read.schema(schema).parquet(archive_root).select(
             "cluster_name", "day", "insert_id")
+        archived = archived.where(
+            F.col("cluster_name").isin(sorted({r.cluster_name for r in touched}))
+            & F.col("day").isin(sorted({r.day for r in touched})))
         batch = batch.join(archived, ["cluster_name", "day", "insert_id"], "left_anti")
     # Group rows by partition before writing so each partition gets a few files, not
     # one per task; adaptive execution splits a partition that holds too many rows.

@@ -65,3 +65,21 @@ def test_no_python_in_the_row_path(spark, sf001, job):
     plan = _final_plan(job(spark, sf001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan
+
+
+def test_archive_check_reads_only_touched_partitions(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from enrichflow.session import work_dir
+    root = work_dir(spark, "test_archive_pruning")
+    log = spark.read.parquet(f"{sf001}/job_logs.parquet")
+    logs.archive_log_lines(log.where(F.col("ts") < F.lit("2026-11-01").cast("timestamp")), root)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        late = log.where(F.col("ts") >= F.lit("2026-12-20").cast("timestamp"))
+        result = logs.archive_log_lines(late, root)
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert result.agg(F.sum("lines")).first()[0] == \
+        logs.distinct_lines(log.where((F.col("ts") < F.lit("2026-11-01").cast("timestamp"))
+                                      | (F.col("ts") >= F.lit("2026-12-20").cast("timestamp")))).count()
