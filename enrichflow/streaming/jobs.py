@@ -209,8 +209,8 @@ def run_landing_dedup(records: DataFrame, checkpoint: str, out_root: str,
     written before the batch's rows are published with one rename to
     ``<out_root>/batch=<n>``; a replayed batch ignores its own earlier keys and
     skips publishing if its rows are already there, so output is exactly once.
-    Seen keys are partitioned by the origin's folder, and the check joins on it,
-    so a batch reads only the seen keys of the folders it touches.
+    Seen keys are partitioned by the origin's folder, and the check filters on the
+    folders the batch touches (a bounded list), so it reads only their seen keys.
     """
     spark = records.sparkSession
     seen_root = f"{checkpoint.rstrip('/')}/seen"
@@ -221,8 +221,10 @@ def run_landing_dedup(records: DataFrame, checkpoint: str, out_root: str,
             return
         firsts = dedup_landed_keys(batch).withColumn("origin_dir", _folder("origin_path"))
         if fs.list_names(spark, seen_root):
+            # Partition filters: only the seen keys of the folders this batch touches.
+            folders = sorted(r.origin_dir for r in firsts.select("origin_dir").distinct().collect())
             seen = (spark.read.schema(_SEEN_SCHEMA).parquet(seen_root)
-                    .where(F.col("batch") < batch_id)
+                    .where((F.col("batch") < batch_id) & F.col("origin_dir").isin(folders))
                     .select("origin_dir", "origin_path", "file_row"))
             firsts = firsts.join(seen, ["origin_dir", "origin_path", "file_row"], "left_anti")
         staging = f"{out_root}/_staging/{batch_id}"
