@@ -362,3 +362,33 @@ gaps AS (SELECT job_id, ts,
 SELECT job_id, count(*) AS lines, min(ts) AS first_ts, max(ts) AS last_ts, max(gap) AS max_gap_seconds
 FROM gaps GROUP BY job_id
 """
+
+
+def logger_errors_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job label (from the listing's current state, 'UNKNOWN' when the job is not listed
+    or the line has no job) and emitting class: distinct lines, ERROR lines and their share.
+
+    Shows which classes produce a label's errors.  Lines are counted per
+    (job_id, logger) first, so the label lookup joins one row per job and class.
+    """
+    lines = distinct_lines(_logs(spark, data_dir), ["job_id", "logger", "severity"])
+    per_job = lines.groupBy("job_id", "logger").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("severity") == "ERROR").alias("errors"))
+    labels = current_runs(read_table(spark, data_dir, "job_runs")).select("job_id", "job_name")
+    labelled = lookup(per_job, labels, "job_id", "job_name", default="UNKNOWN", null_safe=False)
+    totals = labelled.groupBy("job_name", "logger").agg(
+        F.sum("lines").cast("long").alias("lines"), F.sum("errors").cast("long").alias("errors"))
+    return totals.withColumn("error_share", F.col("errors") / F.col("lines"))
+
+
+LOGGER_ERRORS_BY_LABEL_SQL = f"""
+WITH {CURRENT_RUNS_CTE},
+lines AS (SELECT DISTINCT ON (insert_id) insert_id, job_id, logger, severity FROM job_logs),
+labels AS (SELECT job_id, job_name, true AS hit FROM current_runs),
+labelled AS (
+  SELECT CASE WHEN m.hit THEN m.job_name ELSE 'UNKNOWN' END AS job_name, l.logger, l.severity
+  FROM lines l LEFT JOIN labels m ON l.job_id = m.job_id)
+SELECT job_name, logger, count(*) AS lines, count(*) FILTER (WHERE severity = 'ERROR') AS errors,
+       count(*) FILTER (WHERE severity = 'ERROR') / count(*) AS error_share
+FROM labelled GROUP BY ALL
+"""
