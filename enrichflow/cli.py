@@ -15,6 +15,7 @@ Jobs:
 from __future__ import annotations
 
 import json
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -38,6 +39,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(__doc__)
         return 2
     job, options = argv[0], parse_options(argv[1:])
+    # Job progress (previews, counters, per-batch counts) goes to stderr; results to stdout.
+    logging.basicConfig(level=logging.INFO, stream=sys.stderr,
+                        format="%(asctime)s %(name)s %(levelname)s %(message)s")
     conf = {k: v for k, v in options.items() if k.startswith("spark.")}
     args = {k: v for k, v in options.items() if not k.startswith("spark.")}
     spark = build_session(f"enrichflow-{job}", master=args.pop("master", None), conf=conf)
