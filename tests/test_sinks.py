@@ -75,3 +75,27 @@ def test_insert_new_adds_only_new_keys(spark):
     assert sorted((r.name or "", r.uname or "") for r in again.collect()) == [
         ("", ""), ("a", "A"), ("b", "B")]
     assert insert_new(spark.createDataFrame([("b", "B")], schema), root, ["name"]).count() == 3
+
+
+def test_person_upsert_keeps_latest_and_is_idempotent(spark):
+    import datetime as dt
+
+    from enrichflow.plans.warehouse import refresh_name_lookup, upsert_current_persons
+    t = [dt.datetime(2026, 11, 1, h, tzinfo=dt.timezone.utc) for h in range(4)]
+    schema = "name string, body binary, load_job string, loaded_at timestamp"
+    root = work_dir(spark, "test_person_upsert")
+    first = spark.createDataFrame([("Ann", b"a2", "l2", t[2]), (None, b"n", "l1", t[1]),
+                                   ("Bob", b"b1", "l1", t[1])], schema)
+    older = spark.createDataFrame([("Ann", b"a1", "l1", t[1]), ("Cy", None, "l0", t[0])], schema)
+    upsert_current_persons(first, root)
+    upsert_current_persons(older, root)
+    state = upsert_current_persons(first, root)
+    got = {r.name: (r.body, r.load_job) for r in state.collect()}
+    assert got == {"Ann": (b"a2", "l2"), None: (b"n", "l1"), "Bob": (b"b1", "l1"), "Cy": (None, "l0")}
+
+    lookup_root = work_dir(spark, "test_lookup_refresh")
+    refresh_name_lookup(first, lookup_root)
+    again = refresh_name_lookup(first.unionByName(older), lookup_root)
+    assert sorted((r.name or "", r.uname or "") for r in again.collect()) == [
+        ("", ""), ("Ann", "ANN"), ("Bob", "BOB"), ("Cy", "CY")]
+    assert refresh_name_lookup(older, lookup_root).count() == 4
