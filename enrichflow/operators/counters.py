@@ -43,17 +43,22 @@ def counter_report(df: DataFrame, counters: Mapping[str, Column], by: str | None
 
     The unit is column ``by``, or the Spark partition that processed the row.
     ``sums`` adds derived counters, e.g. ``{"all_count": ["even", "odd"]}``.
-    The total row exists even on empty input (all zeros).  Both parts read the
-    same per-unit aggregate, whose shuffle Spark computes once and reuses.
+    One pass over ``df``: a rollup yields the per-unit rows and the total
+    together, and a constant zero row is merged into the total so that it exists
+    even on empty input (all zeros).
     """
-    unit_col = F.col(by) if by else F.spark_partition_id()
     unit_name = by or unit
-    per_unit = df.groupBy(unit_col.alias(unit_name)).agg(
-        *[F.count_if(pred).alias(n) for n, pred in counters.items()])
-    unit_type = per_unit.schema[unit_name].dataType
-    total = per_unit.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in counters])
-    total = total.select(F.lit(None).cast(unit_type).alias(unit_name), *counters)
-    report = per_unit.unionByName(total)
+    base = df if by else df.withColumn(unit_name, F.spark_partition_id())
+    rolled = base.rollup(unit_name).agg(
+        *[F.count_if(pred).alias(n) for n, pred in counters.items()],
+        F.grouping(unit_name).cast("int").alias("__total"))
+    unit_type = rolled.schema[unit_name].dataType
+    zero = df.sparkSession.range(1).select(
+        F.lit(None).cast(unit_type).alias(unit_name),
+        *[F.lit(0).cast("long").alias(n) for n in counters], F.lit(1).alias("__total"))
+    merged = rolled.unionByName(zero).groupBy(unit_name, "__total").agg(
+        *[F.sum(n).cast("long").alias(n) for n in counters])
+    report = merged.drop("__total")
     for name, parts in (sums or {}).items():
         expr = None
         for p in parts:

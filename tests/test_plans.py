@@ -27,8 +27,9 @@ def test_small_sides_are_broadcast(spark, sf001, job):
     assert "SortMergeJoin" not in plan
 
 
-def test_branch_counts_scan_once(spark, sf001):
-    plan = _final_plan(numbers.even_odd_branch_counts(spark, sf001))
+@pytest.mark.parametrize("job", [numbers.even_odd_branch_counts, numbers.even_odd_counter_report])
+def test_counters_scan_once(spark, sf001, job):
+    plan = _final_plan(job(spark, sf001))
     assert plan.count("FileScan parquet") == 1
 
 
