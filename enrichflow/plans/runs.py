@@ -203,8 +203,10 @@ def stalled_runs(spark: SparkSession, data_dir: str,
     semi-joined to the (small) set of unfinished jobs.
     """
     current = current_runs(read_table(spark, data_dir, "job_runs"))
+    # The unfinished jobs are used three times (size check, log filter, result), so
+    # they are computed once and kept in the checkpoint folder.
     open_jobs = (current.where(F.col("state").isin("PENDING", "RUNNING"))
-                 .select("job_id", "cluster_name", "job_name", "state"))
+                 .select("job_id", "cluster_name", "job_name", "state").checkpoint(eager=True))
     logs = read_table(spark, data_dir, "job_logs").select("job_id", "ts")
     candidate_lines = logs.join(bounded_broadcast(open_jobs.select("job_id")), "job_id", "left_semi")
     last = candidate_lines.groupBy("job_id").agg(F.max("ts").alias("last_log_ts"))
