@@ -49,22 +49,59 @@ def commit_state(df: DataFrame, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str):
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(right[f"{prefix}{k}"])
+        cond = term if cond is None else cond & term
+    return cond
+
+
 def merge_latest(updates: DataFrame, root: str, keys: Sequence[str], order: str | Sequence[str],
-                 columns: Sequence[str] | None = None) -> DataFrame:
+                 columns: Sequence[str] | None = None,
+                 max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Upsert ``updates`` into the state table: per key keep the row with the greatest ``order``.
 
     Known keys are updated only by a strictly newer row (an older or repeated
-    row changes nothing, so applying a batch twice is harmless); new keys are
-    inserted.  Returns the new state.
+    row changes nothing, so applying a batch twice is harmless and commits no
+    new version); new keys are inserted; null is a key like any other.
+
+    A batch that is proven small is broadcast: the state is probed once to
+    drop incoming rows that are not newer than the stored ones, and once more
+    to drop the keys being replaced, so the state itself is never shuffled.
+    A larger batch is merged by one aggregation over state and batch.
+    Returns the current state.
     """
     spark = updates.sparkSession
     columns = list(columns) if columns is not None else list(updates.columns)
-    incoming = updates.select(*columns)
-    state = read_state(spark, root)
-    merged_input = incoming if state is None else state.select(*columns).unionByName(incoming)
+    order = [order] if isinstance(order, str) else list(order)
     value_cols = [c for c in columns if c not in keys]
-    merged = keep_latest(merged_input, keys, order, value_cols).select(*columns)
-    return commit_state(merged, root)
+    rest = [c for c in value_cols if c not in order]
+    latest = keep_latest(updates.select(*columns), keys, order, value_cols).select(*columns)
+    state = read_state(spark, root)
+    if state is None:
+        return commit_state(latest, root)
+    state = state.select(*columns)
+    if latest.limit(max_broadcast_rows + 1).count() > max_broadcast_rows:
+        merged = keep_latest(state.unionByName(latest), keys, order, value_cols).select(*columns)
+        return commit_state(merged, root)
+    rank = F.struct(*order, *rest)
+    incoming = latest.select(*[F.col(k).alias(f"__in_{k}") for k in keys],
+                             rank.alias("__in_rank"))
+    stored = state.select(*keys, rank.alias("__rank"))
+    # Incoming rows whose key is stored with an equal or later version change nothing.
+    stale = (stored.join(F.broadcast(incoming), _null_safe_match(stored, incoming, keys, "__in_"))
+             .where(F.col("__in_rank") <= F.col("__rank"))
+             .select(*[F.col(f"__in_{k}").alias(f"__stale_{k}") for k in keys]))
+    changes = latest.join(F.broadcast(stale), _null_safe_match(latest, stale, keys, "__stale_"),
+                          "left_anti")
+    changes = changes.checkpoint(eager=True)
+    if changes.isEmpty():
+        return state
+    replaced = changes.select(*[F.col(k).alias(f"__new_{k}") for k in keys])
+    kept = state.join(F.broadcast(replaced), _null_safe_match(state, replaced, keys, "__new_"),
+                      "left_anti")
+    return commit_state(kept.unionByName(changes), root)
 
 
 def _parts(spark: SparkSession, root: str) -> list[str]:

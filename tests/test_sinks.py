@@ -99,3 +99,19 @@ def test_person_upsert_keeps_latest_and_is_idempotent(spark):
     assert sorted((r.name or "", r.uname or "") for r in again.collect()) == [
         ("", ""), ("Ann", "ANN"), ("Bob", "BOB"), ("Cy", "CY")]
     assert refresh_name_lookup(older, lookup_root).count() == 4
+
+
+def test_merge_paths_agree(spark):
+    schema = "k string, v string, t int"
+    batches = [[("a", "a1", 1), ("b", "b1", 1), (None, "n1", 1)],
+               [("a", "a0", 0), ("b", "b2", 2), ("c", "c1", 1)],
+               [("a", "a0", 0), (None, "n2", 2), ("c", "c1", 1)]]
+    results = []
+    for bound in (1_000_000, 0):
+        root = work_dir(spark, "test_merge_paths")
+        state = None
+        for rows in batches:
+            state = merge_latest(spark.createDataFrame(rows, schema), root, ["k"], ["t"],
+                                 max_broadcast_rows=bound)
+        results.append(sorted((r.k or "", r.v, r.t) for r in state.collect()))
+    assert results[0] == results[1] == [("", "n2", 2), ("a", "a1", 1), ("b", "b2", 2), ("c", "c1", 1)]
