@@ -118,24 +118,31 @@ def read_parts(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     return reader.parquet(*parts)
 
 
-def insert_new(rows: DataFrame, root: str, keys: Sequence[str]) -> DataFrame:
+def insert_new(rows: DataFrame, root: str, keys: Sequence[str],
+               max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Add to the append-only table at ``root`` only rows whose key (null equal to null)
     it does not hold yet, as a new part; return the whole table.
 
     Rows with a key repeated inside ``rows`` keep one of them.  A rerun with the
-    same rows writes an empty part and adds nothing.  Each run writes only its
-    new rows; existing parts are read for their key columns only.
+    same rows adds nothing.  Each run writes only its new rows; the stored parts
+    are read for their key columns only, and a batch proven small is broadcast
+    against them so they are not shuffled.
     """
     spark = rows.sparkSession
     fresh = rows.dropDuplicates(list(keys))
     held = read_parts(spark, root, rows.schema)
     if held is not None:
-        held = held.select(*[F.col(k).alias(f"__held_{k}") for k in keys])
-        cond = None
-        for k in keys:
-            term = fresh[k].eqNullSafe(held[f"__held_{k}"])
-            cond = term if cond is None else cond & term
-        fresh = fresh.join(held, cond, "left_anti")
+        held = held.select(*keys)
+        small = fresh.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+        if small:
+            # Only the batch's keys that are already held; at most the batch's size.
+            probe = fresh.select(*[F.col(k).alias(f"__in_{k}") for k in keys])
+            known = (held.join(F.broadcast(probe), _null_safe_match(held, probe, keys, "__in_"))
+                     .select(*[F.col(f"__in_{k}").alias(f"__held_{k}") for k in keys]))
+            known = F.broadcast(known)
+        else:
+            known = held.select(*[F.col(k).alias(f"__held_{k}") for k in keys])
+        fresh = fresh.join(known, _null_safe_match(fresh, known, keys, "__held_"), "left_anti")
     number = len(_parts(spark, root)) + 1
     fresh.write.mode("errorifexists").parquet(f"{root}/part={number:06d}")
     return read_parts(spark, root, rows.schema)

@@ -115,3 +115,17 @@ def test_merge_paths_agree(spark):
                                  max_broadcast_rows=bound)
         results.append(sorted((r.k or "", r.v, r.t) for r in state.collect()))
     assert results[0] == results[1] == [("", "n2", 2), ("a", "a1", 1), ("b", "b2", 2), ("c", "c1", 1)]
+
+
+def test_insert_new_paths_agree(spark):
+    schema = "name string, uname string"
+    batches = [[("a", "A"), (None, None)], [("a", "A"), ("b", "B"), (None, None)], [("c", "C")]]
+    results = []
+    for bound in (1_000_000, 0):
+        root = work_dir(spark, "test_insert_paths")
+        table = None
+        for rows in batches:
+            table = insert_new(spark.createDataFrame(rows, schema), root, ["name"],
+                               max_broadcast_rows=bound)
+        results.append(sorted((r.name or "", r.uname or "") for r in table.collect()))
+    assert results[0] == results[1] == [("", ""), ("a", "A"), ("b", "B"), ("c", "C")]
