@@ -226,7 +226,11 @@ def run_landing_dedup(records: DataFrame, checkpoint: str, out_root: str,
             seen = (spark.read.schema(_SEEN_SCHEMA).parquet(seen_root)
                     .where((F.col("batch") < batch_id) & F.col("origin_dir").isin(folders))
                     .select("origin_dir", "origin_path", "file_row"))
-            firsts = firsts.join(seen, ["origin_dir", "origin_path", "file_row"], "left_anti")
+            origin = ["origin_dir", "origin_path", "file_row"]
+            if fits_broadcast(firsts):
+                # Probe the stored keys with the (small) batch instead of shuffling them.
+                seen = F.broadcast(seen.join(F.broadcast(firsts.select(*origin)), origin, "left_semi"))
+            firsts = firsts.join(seen, origin, "left_anti")
         staging = f"{out_root}/_staging/{batch_id}"
         firsts.drop("origin_dir").write.mode("overwrite").parquet(staging)
         fresh = spark.read.parquet(staging)
