@@ -18,22 +18,50 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (BooleanType, ByteType, DateType, DecimalType, DoubleType, FloatType,
+                               IntegerType, LongType, ShortType, StructType, TimestampNTZType,
+                               TimestampType)
 
 #: Largest row count that :func:`bounded_broadcast` copies to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
+#: Largest estimated size of a broadcast side; wide rows lower the row bound.
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+#: Bytes assumed per value of a variable-width or nested type when estimating row size.
+_VARIABLE_WIDTH_BYTES = 64
 
 
 def _keys(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True if ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def estimated_row_bytes(schema: StructType) -> int:
+    """A row-size estimate from the schema: fixed widths for numbers, times and booleans,
+    ``_VARIABLE_WIDTH_BYTES`` per string, binary or nested value, plus per-row overhead."""
+    size = 16
+    for field in schema.fields:
+        dtype = field.dataType
+        if isinstance(dtype, (BooleanType, ByteType)):
+            size += 1
+        elif isinstance(dtype, (ShortType, IntegerType, FloatType, DateType)):
+            size += 4
+        elif isinstance(dtype, (LongType, DoubleType, TimestampType, TimestampNTZType, DecimalType)):
+            size += 8
+        else:
+            size += _VARIABLE_WIDTH_BYTES
+    return size
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                   max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True if ``df`` has at most ``max_rows`` rows and, at its estimated row size, at most
+    ``max_bytes`` (reads at most one row more than the bound)."""
+    bound = max(0, min(max_rows, max_bytes // estimated_row_bytes(df.schema)))
+    return df.limit(bound + 1).count() <= bound
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if its size is proven below ``max_rows``, else unhinted."""
+    """``df`` with a broadcast hint if its size is proven within the bounds of
+    :func:`fits_broadcast`, else unhinted (Spark then shuffles both sides)."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 

@@ -96,3 +96,12 @@ def test_lookup_beyond_the_broadcast_bound_is_a_shuffle_join_with_the_same_rows(
         return "strategy=broadcast" in df._jdf.queryExecution().optimizedPlan().toString()
     assert hinted(small) and not hinted(large)
     assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, large.collect()), key=str)
+
+
+def test_broadcast_bound_counts_row_width(spark):
+    from enrichflow.operators.enrich import estimated_row_bytes, fits_broadcast
+    narrow = spark.createDataFrame([(i,) for i in range(50)], "k int")
+    wide = spark.createDataFrame([(i, "x", b"y") for i in range(50)], "k int, s string, b binary")
+    assert estimated_row_bytes(narrow.schema) < estimated_row_bytes(wide.schema)
+    assert fits_broadcast(narrow, max_rows=100, max_bytes=100 * estimated_row_bytes(narrow.schema))
+    assert not fits_broadcast(wide, max_rows=100, max_bytes=40 * estimated_row_bytes(wide.schema))
