@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from enrichflow.operators.enrich import fits_broadcast
 from enrichflow.operators.latest import keep_latest
 from enrichflow.sinks import fs
 
@@ -82,7 +83,7 @@ def merge_latest(updates: DataFrame, root: str, keys: Sequence[str], order: str
     if state is None:
         return commit_state(latest, root)
     state = state.select(*columns)
-    if latest.limit(max_broadcast_rows + 1).count() > max_broadcast_rows:
+    if not fits_broadcast(latest, max_broadcast_rows):
         merged = keep_latest(state.unionByName(latest), keys, order, value_cols).select(*columns)
         return commit_state(merged, root)
     rank = F.struct(*order, *rest)
@@ -133,7 +134,7 @@ def insert_new(rows: DataFrame, root: str, keys: Sequence[str],
     held = read_parts(spark, root, rows.schema)
     if held is not None:
         held = held.select(*keys)
-        small = fresh.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+        small = fits_broadcast(fresh, max_broadcast_rows)
         if small:
             # Only the batch's keys that are already held; at most the batch's size.
             probe = fresh.select(*[F.col(k).alias(f"__in_{k}") for k in keys])
