@@ -114,18 +114,19 @@ def lookup(df: DataFrame, table: DataFrame, on: str | Sequence[str], value: str,
            out: str | None = None, default: str | None = "UNKNOWN", null_safe: bool = True,
            order_by: str | None = None, table_key: str | Sequence[str] | None = None,
            broadcast: bool | None = None, max_rows: int = MAX_BROADCAST_ROWS,
-           hit_col: str | None = None) -> DataFrame:
+           hit_col: str | None = None, unique: bool = False) -> DataFrame:
     """Add ``out`` = the value ``table`` holds for each row's key, or ``default`` if absent.
 
     Exactly one output row per input row.  ``table_key`` names the key in
     ``table`` when it differs from ``on``.  With ``null_safe`` a null key finds
     the table's null key; without it a null key is always absent.  ``hit_col``
-    keeps a boolean column telling whether the key was found.
+    keeps a boolean column telling whether the key was found.  ``unique=True``
+    skips the reduction for a table already holding one row per key.
     """
     keys = _keys(on)
     tkeys = _keys(table_key) if table_key is not None else keys
     out = out or value
-    ref = build_lookup(table, tkeys, value, order_by)
+    ref = table if unique else build_lookup(table, tkeys, value, order_by)
     ref = ref.select(*[F.col(t).alias(f"__lookup_key_{i}") for i, t in enumerate(tkeys)],
                      F.col(value).alias("__lookup_value"), F.lit(True).alias("__lookup_hit"))
     ref = _small_side(ref, broadcast, max_rows)

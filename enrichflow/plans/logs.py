@@ -206,7 +206,8 @@ def log_label_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     job_id is null or not listed, a stored null label kept null."""
     lines = distinct_lines(_logs(spark, data_dir), ["job_id"])
     labels = current_runs(read_table(spark, data_dir, "job_runs")).select("job_id", "job_name")
-    return lookup(lines, labels, "job_id", "job_name", default="UNKNOWN", null_safe=False)
+    return lookup(lines, labels, "job_id", "job_name", default="UNKNOWN", null_safe=False,
+                  unique=True)
 
 
 LOG_LABEL_ENRICH_SQL = f"""
@@ -375,7 +376,8 @@ def logger_errors_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     per_job = lines.groupBy("job_id", "logger").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("severity") == "ERROR").alias("errors"))
     labels = current_runs(read_table(spark, data_dir, "job_runs")).select("job_id", "job_name")
-    labelled = lookup(per_job, labels, "job_id", "job_name", default="UNKNOWN", null_safe=False)
+    labelled = lookup(per_job, labels, "job_id", "job_name", default="UNKNOWN", null_safe=False,
+                      unique=True)
     totals = labelled.groupBy("job_name", "logger").agg(
         F.sum("lines").cast("long").alias("lines"), F.sum("errors").cast("long").alias("errors"))
     return totals.withColumn("error_share", F.col("errors") / F.col("lines"))
