@@ -74,3 +74,20 @@ def test_utc_parts_ignore_session_time_zone(spark):
     assert row.d == dt.date(2026, 10, 1)
     assert row.h == int(dt.datetime(2026, 10, 1, 23, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
     assert row.s == 90.5
+
+
+NAME_CHARS = st.sampled_from(list("personrc-1k.snapyvot0r9/_*?[] ") + ["é"])
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(NAME_CHARS, max_size=40), min_size=1, max_size=20))
+def test_name_glob_and_origin_match_python(spark, paths):
+    import fnmatch
+    import re
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(paths)], "i int, p string")
+    rows = df.select("i", matches_name_glob("p").alias("feed"), origin_path("p").alias("o")).collect()
+    for r in rows:
+        path = paths[r.i]
+        last = path.rsplit("/", 1)[-1]
+        assert r.feed == fnmatch.fnmatchcase(last, "personrec-*1k.snappy.avro"), path
+        assert r.o == re.sub(r"-r[0-9]+(?=-1k\.snappy\.avro)", "", path), path
