@@ -10,6 +10,9 @@ Jobs:
 * ``copy-avro path=<file> table=<name> work=<folder>`` - appends one Avro file to a table.
 * ``simple-count data_dir=<folder> out=<folder>`` - writes the trace lines of the integer
   feed and prints the total count.
+* ``run job=<module>.<function> data_dir=<folder> out=<folder>`` - runs any batch job of
+  ``enrichflow.plans`` (for example ``logs.log_counts_per_run``) over the tables in
+  ``data_dir`` and writes its result as Parquet to ``out``; prints the row count.
 """
 
 from __future__ import annotations
@@ -62,6 +65,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         traced.write.mode("errorifexists").parquet(args["out"])
         from enrichflow.plans.numbers import report_total
         print(json.dumps({"total": report_total(traced)}))
+    elif job == "run":
+        import importlib
+        module_name, _, function_name = args["job"].rpartition(".")
+        module = importlib.import_module(f"enrichflow.plans.{module_name}")
+        result = getattr(module, function_name)(spark, args["data_dir"])
+        result.write.mode("errorifexists").parquet(args["out"])
+        print(json.dumps({"job": args["job"], "rows": spark.read.parquet(args["out"]).count()}))
     else:
         raise ValueError(f"unknown job {job!r}")
     return 0
