@@ -283,13 +283,18 @@ WHERE l.resource_type = 'spark_job'
 """
 
 
-def archive_log_lines(lines: DataFrame, archive_root: str) -> DataFrame:
+ARCHIVE_SCHEMA = ("insert_id string, ts timestamp, received_at timestamp, resource_type string, "
+                  "cluster_name string, job_id string, severity string, logger string, "
+                  "message string, day date")
+
+
+def archive_log_lines(lines: DataFrame, archive_root: str) -> None:
     """Append log lines to an archive partitioned by (cluster_name, UTC day of ts),
     skipping insert_ids already archived; a rerun adds nothing.
 
     The check reads only the archive partitions this batch touches: the batch's
     (cluster, day) pairs - one row per partition, a bounded list - become
-    partition filters on the archive scan.  Returns the lines stored per partition.
+    partition filters on the archive scan.
     """
     spark = lines.sparkSession
     batch = distinct_lines(lines).withColumn("day", utc_date("ts"))
@@ -306,20 +311,20 @@ def archive_log_lines(lines: DataFrame, archive_root: str) -> DataFrame:
     # one per task; adaptive execution splits a partition that holds too many rows.
     batch = batch.hint("rebalance", "cluster_name", "day")
     batch.write.mode("append").partitionBy("cluster_name", "day").parquet(archive_root)
-    return archive_partition_counts(spark, archive_root, schema)
 
 
-def archive_partition_counts(spark: SparkSession, archive_root: str, schema=None) -> DataFrame:
+def archive_partition_counts(spark: SparkSession, archive_root: str) -> DataFrame:
     """Lines stored per (cluster_name, day) partition of the log archive."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    stored = reader.parquet(archive_root)
+    stored = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_root)
     return stored.groupBy("cluster_name", "day").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def log_archive_by_day(spark: SparkSession, data_dir: str, archive_root: str | None = None) -> DataFrame:
-    """Archive the whole log into day partitions (a rerun over the same lines adds nothing)."""
+    """Archive the whole log into day partitions (a rerun over the same lines adds nothing);
+    return the lines stored per partition."""
     root = archive_root or work_dir(spark, "log_archive_by_day")
-    return archive_log_lines(_logs(spark, data_dir), root)
+    archive_log_lines(_logs(spark, data_dir), root)
+    return archive_partition_counts(spark, root)
 
 
 LOG_ARCHIVE_BY_DAY_SQL = """

@@ -78,7 +78,8 @@ def test_archive_check_reads_only_touched_partitions(spark, sf001):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     try:
         late = log.where(F.col("ts") >= F.lit("2026-12-20").cast("timestamp"))
-        result = logs.archive_log_lines(late, root)
+        logs.archive_log_lines(late, root)
+        result = logs.archive_partition_counts(spark, root)
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert result.agg(F.sum("lines")).first()[0] == \
