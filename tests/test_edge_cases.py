@@ -16,6 +16,7 @@ from enrichflow.sinks import fs
 from enrichflow.sources.avro import write_avro
 from enrichflow.sources.query import materialize, read_query
 
+# Names, jobs and log lines in these tests are made up for the test.
 T0 = dt.datetime(2026, 12, 10, tzinfo=dt.timezone.utc)
 
 

@@ -12,6 +12,9 @@ from enrichflow.sinks.tables import append_table, overwrite_table, staged_append
 from enrichflow.session import work_dir
 
 
+# Rows in these tests are made up for the test.
+
+
 def _table_name():
     return f"t_{uuid.uuid4().hex[:10]}"
 

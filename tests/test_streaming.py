@@ -12,6 +12,7 @@ from enrichflow.sinks.state import read_state
 from enrichflow.streaming import jobs
 
 _counter = itertools.count()
+# Records, jobs and log lines in these tests are made up for the test.
 T0 = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
 
 
