@@ -292,3 +292,36 @@ def landing_delay_by_day(spark: SparkSession, data_dir: str,
         quantiles.alias("q"), F.count_if(F.col("delay_seconds") > delay).alias("late_files"))
     return per_day.select("day", "files", "records", F.col("q")[0].alias("p50_delay_seconds"),
                           F.col("q")[1].alias("p95_delay_seconds"), "late_files")
+
+
+#: A day is a gap when its records fall below this share of the trailing median.
+GAP_SHARE = 0.5
+#: Days of history the trailing median looks back over.
+GAP_LOOKBACK_DAYS = 7
+
+
+def landing_volume_gaps(spark: SparkSession, data_dir: str, share: float = GAP_SHARE,
+                        lookback: int = GAP_LOOKBACK_DAYS) -> DataFrame:
+    """Every UTC day from the first to the last feed landing: files and records landed,
+    the median records of the previous ``lookback`` days, and ``gap`` when nothing
+    landed or the day has fewer than ``share`` of that median - stalled or partial uploads.
+
+    Records are counted per day first (one row per day), so the calendar and the
+    trailing window work on a table as long as the span in days.
+    """
+    feed = distinct_records(feed_only(_records(spark, data_dir)).select(*RECORD_KEY, "landed_at"))
+    per_day = feed.groupBy(utc_date("landed_at").alias("day")).agg(
+        F.count_distinct("file_path").alias("files"), F.count(F.lit(1)).alias("records"))
+    span = per_day.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    days = (calendar.join(per_day, "day", "left")
+            .fillna(0, subset=["files", "records"]))
+    trailing = Window.orderBy("day").rowsBetween(-lookback, -1)
+    with_median = days.withColumn(
+        "trailing_median", F.percentile_approx("records", 0.5).over(trailing).cast("double"))
+    gap = (F.col("records") == 0) | (
+        F.col("trailing_median").isNotNull()
+        & (F.col("records") < F.lit(share) * F.col("trailing_median")))
+    return with_median.select("day", F.col("files").cast("long").alias("files"),
+                              F.col("records").cast("long").alias("records"),
+                              "trailing_median", gap.alias("gap"))

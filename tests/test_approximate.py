@@ -126,3 +126,33 @@ def test_anomaly_scores_rank_failed_runs_as_unusual(spark, data_root):
     auc = BinaryClassificationEvaluator(rawPredictionCol="anomaly_score",
                                         labelCol="label").evaluate(joined)
     assert auc >= 0.8
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_landing_volume_gaps_against_python(spark, data_root, folder):
+    import datetime as dt
+    data_dir = f"{data_root}/{folder}"
+    feed = landing.distinct_records(landing.feed_only(landing._records(spark, data_dir)))
+    per_day, files = {}, {}
+    for r in feed.select("file_path", "landed_at").collect():
+        day = r.landed_at.date()
+        per_day[day] = per_day.get(day, 0) + 1
+        files.setdefault(day, set()).add(r.file_path)
+    first, last = min(per_day), max(per_day)
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    result = {r.day: r for r in landing.landing_volume_gaps(spark, data_dir).collect()}
+    assert sorted(result) == days
+    for i, day in enumerate(days):
+        r = result[day]
+        assert r.records == per_day.get(day, 0) and r.files == len(files.get(day, ()))
+        history = [per_day.get(d, 0) for d in days[max(0, i - 7):i]]
+        if not history:
+            assert r.trailing_median is None
+            continue
+        # The approximate median is an element of the window within one rank of the middle.
+        ranked = sorted(history)
+        middle = max(1, -(-len(ranked) // 2))
+        ranks = [k + 1 for k, x in enumerate(ranked) if x == r.trailing_median]
+        assert ranks and min(abs(k - middle) for k in ranks) <= 1
+        expect_gap = r.records == 0 or r.records < 0.5 * r.trailing_median
+        assert r.gap == expect_gap
