@@ -85,3 +85,27 @@ def test_archive_check_reads_only_touched_partitions(spark, sf001):
     assert result.agg(F.sum("lines")).first()[0] == \
         logs.distinct_lines(log.where((F.col("ts") < F.lit("2026-11-01").cast("timestamp"))
                                       | (F.col("ts") >= F.lit("2026-12-20").cast("timestamp")))).count()
+
+
+def test_enrich_write_path_streams_records_through_a_broadcast(spark):
+    from pyspark.sql import functions as F
+
+    from enrichflow.operators.counters import with_counters
+    from enrichflow.plans.ingest import enrich_records
+    from enrichflow.plans.warehouse import name_lookup
+    from enrichflow.session import work_dir
+    work = work_dir(spark, "test_enrich_plan")
+    # Names and payloads are made up for the test.
+    spark.range(0, 5000).select(F.concat(F.lit("n"), (F.col("id") % 50).cast("string")).alias("name"),
+                                F.lit(b"x").alias("body")).write.parquet(f"{work}/records")
+    records = spark.read.parquet(f"{work}/records")
+    person_table = spark.createDataFrame([("n1",), ("n2",), (None,)], "name string")
+    names = name_lookup(person_table, f"{work}/lookup")
+    observed, obs = with_counters(enrich_records(records, names, hit_col="__hit"),
+                                  {"processed": F.lit(True)})
+    observed.drop("__hit").write.format("noop").mode("overwrite").save()
+    plan = _plan(observed)
+    assert "BroadcastHashJoin" in plan and "CollectMetrics" in plan
+    record_side = plan.split("BroadcastExchange")[0]
+    assert "Exchange" not in record_side.replace("BroadcastExchange", "")
+    assert obs.get["processed"] == 5000
