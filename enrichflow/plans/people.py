@@ -135,18 +135,22 @@ def loose_city(col) -> F.Column:
 
 def unmatched_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-null city values of people that cities does not list exactly, with how many
-    people carry each and whether a loose (trimmed, lower-case) match exists."""
-    cities = _cities(spark, data_dir)
+    people carry each and whether a loose (trimmed, lower-case) match exists.
+
+    People are counted per city first; one broadcast table of (listed city, loose
+    key) pairs then answers both questions, since an exact match is also a loose one.
+    """
+    listed = (_cities(spark, data_dir).where(F.col("city").isNotNull())
+              .select(F.col("city").alias("listed"), loose_city("city").alias("loose")).distinct())
     per_city = (_persons(spark, data_dir).where(F.col("city").isNotNull())
                 .groupBy("city").agg(F.count(F.lit(1)).alias("persons")))
-    listed = bounded_broadcast(cities.select("city").where(F.col("city").isNotNull()).distinct())
-    unmatched = per_city.join(listed, "city", "left_anti")
-    loose = bounded_broadcast(cities.select(loose_city("city").alias("loose"))
-                              .where(F.col("loose").isNotNull()).distinct()
-                              .withColumn("loose_hit", F.lit(True)))
-    flagged = unmatched.withColumn("loose", loose_city("city")).join(loose, "loose", "left")
-    return flagged.select("city", "persons",
-                          F.coalesce(F.col("loose_hit"), F.lit(False)).alias("loose_match"))
+    joined = per_city.withColumn("loose", loose_city("city")).join(
+        bounded_broadcast(listed), "loose", "left")
+    flags = joined.groupBy("city", "persons").agg(
+        F.bool_or(F.col("listed") == F.col("city")).alias("exact"),
+        F.bool_or(F.col("listed").isNotNull()).alias("loose_match"))
+    return (flags.where(~F.coalesce(F.col("exact"), F.lit(False)))
+            .select("city", "persons", "loose_match"))
 
 
 UNMATCHED_CITIES_SQL = """
