@@ -117,7 +117,7 @@ def test_watermarked_windows_drop_lines_arriving_too_late(spark):
     schema = spark.createDataFrame([], LOGS).schema
     _drop(spark, [_line(1, 1), _line(2, 2)], LOGS, watched)
     _drop(spark, [_line(3, 200)], LOGS, watched)
-    # Late rows are judged against the watermark of the previous micro-batch.
+    # A row counts as late against the watermark of the previous micro-batch.
     _drop(spark, [_line(6, 250)], LOGS, watched)
     _drop(spark, [_line(4, 3), _line(5, 400)], LOGS, watched)
     q = jobs.run_late_dropping_error_windows(
