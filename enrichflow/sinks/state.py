@@ -82,6 +82,8 @@ def merge_latest(updates: DataFrame, root: str, keys: Sequence[str], order: str
     state = read_state(spark, root)
     if state is None:
         return commit_state(latest, root)
+    # The reduced batch is read by the size check, the probe and the change set.
+    latest = latest.checkpoint(eager=True)
     state = state.select(*columns)
     if not fits_broadcast(latest, max_broadcast_rows):
         merged = keep_latest(state.unionByName(latest), keys, order, value_cols).select(*columns)
@@ -133,6 +135,8 @@ def insert_new(rows: DataFrame, root: str, keys: Sequence[str],
     fresh = rows.dropDuplicates(list(keys))
     held = read_parts(spark, root, rows.schema)
     if held is not None:
+        # The batch is read by the size check, the probe and the insert.
+        fresh = fresh.checkpoint(eager=True)
         held = held.select(*keys)
         small = fits_broadcast(fresh, max_broadcast_rows)
         if small:
