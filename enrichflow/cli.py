@@ -1,4 +1,4 @@
-"""Command-line entry point: ``python -m enrichflow.cli <job> key=value ...``.
+"""Command-line entry point: ``python -m enrichflow <job> key=value ...`` (or ``enrichflow.cli``).
 
 Options are ``key=value`` (a leading ``--`` is allowed).  Keys starting with
 ``spark.`` become session settings; the rest are job arguments.
