@@ -65,7 +65,8 @@ def merge_latest(updates: DataFrame, root: str, keys: Sequence[str], order: str
 
     Known keys are updated only by a strictly newer row (an older or repeated
     row changes nothing, so applying a batch twice is harmless and commits no
-    new version); new keys are inserted; null is a key like any other.
+    new version); rows tied on ``order`` are ranked by their remaining columns,
+    as in :func:`keep_latest`; new keys are inserted; null is a key like any other.
 
     A batch that is proven small is broadcast: the state is probed once to
     drop incoming rows that are not newer than the stored ones, and once more
