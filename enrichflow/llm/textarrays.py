@@ -17,6 +17,8 @@ CHUNK_BYTES = 2_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes between terms: everything but ASCII letters, digits and the bytes of other scripts.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
@@ -46,6 +48,18 @@ def text_chunks(column: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES
         first = last
 
 
+def lower(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
+def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sum of ``values[bounds[i]:bounds[i + 1]]`` for each i, 0 where the range is empty."""
+    total = np.zeros((len(values) + 1, *values.shape[1:]), np.float64 if values.dtype.kind == "f" else np.int64)
+    np.cumsum(values, axis=0, out=total[1:])
+    return total[bounds[1:]] - total[bounds[:-1]]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit values (every input bit affects every output bit)."""
     values = values ^ (values >> np.uint64(30))
@@ -69,17 +83,18 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Words:
-    """The words of a batch: white-space-separated runs, with A-Z in lower case for hashing."""
+    """The words of a batch; A-Z count as lower case in the hashes."""
 
     hashes: np.ndarray      # one 64-bit hash per word
     starts: np.ndarray      # byte position of each word in the batch
     bounds: np.ndarray      # words of text i are bounds[i]:bounds[i + 1]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end position of every run of bytes that are not white space; none crosses texts."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACE
+               ) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end position of every run of bytes outside ``breaks``; none crosses texts."""
     solid = np.zeros(len(data) + 1, bool)
-    np.logical_not(_SPACE[data], out=solid[:-1])
+    np.logical_not(breaks[data], out=solid[:-1])
     begins = solid[:-1].copy()
     begins[1:] &= ~solid[:-2]
     ends = solid[:-1] & ~solid[1:]
@@ -90,8 +105,9 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    starts, ends = word_spans(data, offsets)
+def words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACE) -> Words:
+    """The words of a batch, separated by white space or other ``breaks``."""
+    starts, ends = word_spans(data, offsets, breaks)
     powers, inverse = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[_LOWER[data]] * powers[:len(data)], out=sums[1:])
