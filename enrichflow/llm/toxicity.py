@@ -59,7 +59,7 @@ class FactorizationMachine:
 
 
 def train(labels: np.ndarray, slots: np.ndarray, bounds: np.ndarray, terms: int = 768, factors: int = 4,
-          steps: int = 250, decay: float = 2e-3, seed: int = 11) -> FactorizationMachine:
+          steps: int = 250, decay: float = 2e-5, seed: int = 11) -> FactorizationMachine:
     """Fit on texts given as distinct term slots; the ``terms`` slots that tell the labels apart best count."""
     n, toxic = len(labels), labels.astype(bool)
     rate = toxic.mean() if n else 0.0
