@@ -117,27 +117,29 @@ def _has_letter(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return found
 
 
+def _decide(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Language and score of each text."""
+    codes, bounds = _grams(data, offsets)
+    hits = None
+    for places in _places(codes, len(model.masks)):
+        found = model.masks[places]
+        hits = found if hits is None else hits & found
+    n = np.maximum(np.diff(bounds), 1)
+    shares = np.zeros((len(n), max(1, len(model.languages))))
+    for i, wrong in enumerate(model.false_positives):
+        seen = sums((hits[:, i // 64] >> np.uint64(i % 64)) & np.uint64(1), bounds) / n
+        shares[:, i] = np.clip((seen - wrong) / (1 - wrong), 0, 1)
+    readable = _has_letter(data, offsets) & bool(model.languages)
+    names = np.array(model.languages or [UNKNOWN], object)[shares.argmax(1)]
+    return np.where(readable, names, UNKNOWN), np.where(readable, shares.max(1) / np.maximum(shares.sum(1), 1e-9), 0.0)
+
+
 def _predict(model: LanguageModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_chunks(batch.column(batch.num_columns - 1)):
-                codes, bounds = _grams(data, offsets)
-                hits = model.masks[next(_places(codes, len(model.masks)))]
-                for places in _places(codes, len(model.masks)):
-                    hits &= model.masks[places]
-                n = np.maximum(np.diff(bounds), 1)
-                shares = np.zeros((len(n), len(model.languages)))
-                for i, wrong in enumerate(model.false_positives):
-                    seen = sums((hits[:, i // 64] >> np.uint64(i % 64)) & np.uint64(1), bounds) / n
-                    shares[:, i] = np.clip((seen - wrong) / (1 - wrong), 0, 1)
-                readable = _has_letter(data, offsets)
-                names, score = np.full(len(n), UNKNOWN, object), np.zeros(len(n))
-                if model.languages:
-                    names = np.where(readable, np.array(model.languages, object)[shares.argmax(1)], UNKNOWN)
-                    score = np.where(readable, shares.max(1) / np.maximum(shares.sum(1), 1e-9), 0.0)
-                kept = [batch.column(i).slice(first, len(n)) for i in range(batch.num_columns - 1)]
-                yield pa.record_batch([*kept, pa.array(names, pa.string()), pa.array(score)],
-                                      [*batch.schema.names[:-1], "lang_pred", "score"])
+            for first, data, offsets in text_chunks(batch.column(1)):
+                names, scores = _decide(model, data, offsets)
+                yield pa.record_batch({"doc_id": batch.column(0).slice(first, len(names)), "lang_pred": pa.array(names, pa.string()), "score": pa.array(scores)})
     return run
 
 
@@ -153,6 +155,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         _predict(model), "doc_id long, lang_pred string, score double")
 
 
+def _filter(model: LanguageModel, text: int, lang: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in text_chunks(batch.column(text)):
+                names, _ = _decide(model, data, offsets)
+                part = batch.slice(first, len(names))
+                filled = part.column(lang).fill_null("").to_numpy(zero_copy_only=False)
+                known = pa.array(np.where(part.column(lang).is_null().to_numpy(zero_copy_only=False), names, filled), batch.schema.field(lang).type)
+                yield part.set_column(lang, batch.schema.field(lang), known).filter(pa.array(names != UNKNOWN))
+    return run
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` without the rows whose language is ``und``; a null ``lang`` takes the language found."""
+    return docs.mapInArrow(_filter(model, docs.columns.index("text"), docs.columns.index("lang")), docs.schema)
+
+
 def held_out(parts: int, part: int) -> F.Column:
     """Whether a document's id puts it into the part that no model learns from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))

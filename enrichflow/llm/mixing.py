@@ -95,6 +95,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), passes: i
     return placed.select("doc_id", "source", "size", "source_size", "target", sum((taken(k) for k in range(passes)), F.lit(0)).alias("copies"))
 
 
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), passes: int = 3) -> DataFrame:
+    """``docs`` as the mix takes them: some rows not at all, some up to ``passes`` times."""
+    taken = mix_sources(docs, weights, passes).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    return (docs.join(taken, "doc_id").withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns))
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a mix as large as all documents together takes from each of them."""
     return mix_sources(read_table(spark, data_dir, "documents")).select(

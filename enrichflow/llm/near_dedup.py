@@ -181,6 +181,12 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest id."""
+    dropped = near_duplicates(docs, words_per_shingle, percent).where("not kept").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents on shingles of four words at 80 percent."""
     return near_duplicates(read_table(spark, data_dir, "documents"), words_per_shingle=4, percent=80)

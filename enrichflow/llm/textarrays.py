@@ -6,7 +6,7 @@ which is how Arrow stores strings, so no text becomes a Python object here.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -81,6 +81,14 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers, _inverse_powers
 
 
+def prefix_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes many substrings ``data[start:end]`` at once."""
+    powers, inverse = _power_tables(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * powers[:len(data)], out=total[1:])
+    return lambda starts, ends: mix((total[ends] - total[starts]) * inverse[starts])
+
+
 @dataclass
 class Words:
     """The words of a batch; A-Z count as lower case in the hashes."""
@@ -108,11 +116,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPAC
 def words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACE) -> Words:
     """The words of a batch, separated by white space or other ``breaks``."""
     starts, ends = word_spans(data, offsets, breaks)
-    powers, inverse = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[_LOWER[data]] * powers[:len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
-    return Words(hashes, starts, np.searchsorted(starts, offsets))
+    return Words(prefix_hashes(_LOWER[data])(starts, ends), starts, np.searchsorted(starts, offsets))
 
 
 def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
