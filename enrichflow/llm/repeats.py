@@ -69,7 +69,7 @@ def _surroundings(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
 def _anchor_blocks(length: int, blocks: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_chunks(batch.column(1), 8_000_000):
+            for first, data, offsets in text_chunks(batch.column(1)):
                 ids = batch.column(0).slice(first, len(offsets) - 1).to_numpy(zero_copy_only=False)
                 text, values, whole, _, _ = _surroundings(data, offsets, length)
                 block = (values % np.uint64(blocks)).astype(np.int32)
@@ -132,7 +132,7 @@ def _mark(length: int):
         order = np.argsort(keys)
         keys, copied = keys[order], copied[order]
         out: dict[str, list] = {"text": [], "gone": [], "open": []}
-        for first, data, offsets in text_chunks(texts["text"], 8_000_000):
+        for first, data, offsets in text_chunks(texts["text"]):
             own = texts["doc_id"].slice(first, len(offsets) - 1).to_numpy()
             text, anchor, whole, start, end = _surroundings(data, offsets, length)
             key = mix(whole + mix(own[text].view(np.uint64)))
@@ -179,12 +179,39 @@ def shared_strings(texts: list[bytes], ids: np.ndarray, length: int) -> list[tup
     return list(zip(text.tolist(), (first - begin).tolist(), (last + length - begin).tolist()))
 
 
+def _meeting(pieces: list[bytes], ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces with a string that, by its hash, a piece of another document holds; where those strings begin and end."""
+    ends = np.cumsum([len(p) for p in pieces])
+    begins = ends - [len(p) for p in pieces]
+    fits = np.maximum(ends - begins - length + 1, 0)
+    owner = np.repeat(np.arange(len(pieces)), fits)
+    at = np.arange(len(owner)) - np.repeat(np.cumsum(fits) - fits, fits) + begins[owner]
+    hashes = prefix_hashes(np.frombuffer(b"".join(pieces), np.uint8))(at, at + length)
+    order = np.argsort(hashes)
+    starts = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0])) if len(order) else order
+    own = ids[owner[order]]
+    lone = np.minimum.reduceat(own, starts) == np.maximum.reduceat(own, starts) if len(order) else np.zeros(0, bool)
+    met = np.sort(order[~np.repeat(lone, np.diff(np.append(starts, len(order))))])
+    which, first = np.unique(owner[met], return_index=True)
+    last = np.append(first[1:], len(met)) - 1
+    return which, at[met[first]] - begins[which], at[met[last]] - begins[which] + length
+
+
 def _sort(length: int):
     def run(table: pa.Table) -> pa.Table:
-        ids, at = table["doc_id"].to_numpy(), table["start"].to_numpy()
-        found = shared_strings(table["piece"].to_pylist(), ids, length)
-        text, start, end = (np.array(c, np.int64) for c in zip(*found)) if found else [np.zeros(0, np.int64)] * 3
-        return pa.table({"doc_id": ids[text], "start": at[text] + start, "end": at[text] + end})
+        ids, at, pieces = table["doc_id"].to_numpy(), table["start"].to_numpy(), table["piece"].to_pylist()
+        which, first, last = _meeting(pieces, ids, length)
+        alike: dict[bytes, list[int]] = {}
+        for k, (i, start, end) in enumerate(zip(which.tolist(), first.tolist(), last.tolist())):
+            alike.setdefault(pieces[i][start:end], []).append(k)
+        least = np.array([min(ids[which[k]] for k in same) for same in alike.values()], np.int64)
+        members, rows = list(alike.values()), []
+        for text, start, end in shared_strings(list(alike), least, length):
+            rows += [(which[k], first[k] + start, first[k] + end) for k in members[text]]
+        # Of equal pieces, only that of the first document can stay.
+        rows += [(which[k], first[k], last[k]) for same, one in zip(members, least) for k in same if ids[which[k]] > one]
+        piece, start, end = np.array(rows, np.int64).reshape(-1, 3).T
+        return pa.table({"doc_id": ids[piece], "start": at[piece] + start, "end": at[piece] + end})
     return run
 
 
