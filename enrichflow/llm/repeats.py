@@ -75,14 +75,19 @@ def _anchor_blocks(length: int, blocks: int):
                 block = (values % np.uint64(blocks)).astype(np.int32)
                 order = np.argsort(block, kind="stable")
                 cuts = np.searchsorted(block[order], np.arange(blocks + 1))
-                columns = [c[order] for c in (values, whole, ids[text])]
+                columns = [c[order] for c in ((values >> np.uint64(32)).astype(np.uint32), whole, ids[text])]
                 full = np.flatnonzero(np.diff(cuts))
                 yield pa.record_batch({"block": pa.array(full.astype(np.int32)), **{
-                    name: pa.array([column[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary())
+                    name: pa.array([_steps(column[cuts[b]:cuts[b + 1]], name).tobytes() for b in full], pa.binary())
                     for name, column in zip(("anchors", "surroundings", "ids"), columns)}})
     return run
 
 
+def _steps(column: np.ndarray, name: str) -> np.ndarray:
+    """Ids as differences, which are small and compress well on their way."""
+    return np.diff(column, prepend=0) if name == "ids" else column
+
+
 def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
@@ -90,7 +95,9 @@ def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 def _compare(blocks: int):
     """Of one block's anchors, those that other documents share, dealt out by document."""
     def run(table: pa.Table) -> pa.Table:
-        anchor, whole, ids = _joined(table["anchors"], np.uint64), _joined(table["surroundings"], np.uint64), _joined(table["ids"], np.int64)
+        # Half of an anchor's hash can mistake a few anchors for shared; their surroundings tell them apart.
+        anchor, whole = _joined(table["anchors"], np.uint32), _joined(table["surroundings"], np.uint64)
+        ids = np.concatenate([np.cumsum(np.frombuffer(steps, np.int64)) for steps in table["ids"].to_pylist()])
         order = np.lexsort((ids, whole, anchor))
         anchor, whole, ids = anchor[order], whole[order], ids[order]
         new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
@@ -113,15 +120,23 @@ def _compare(blocks: int):
     return run
 
 
-def _with_part(blocks: int):
+def _pack(blocks: int):
+    """Texts compressed for their way, with their size and the part of their document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            yield batch.append_column("part", pa.array((mix(ids.view(np.uint64)) % np.uint64(blocks)).astype(np.int32)))
+            ids = batch.column(0).fill_null(0).to_numpy()
+            texts = batch.column(2).cast(pa.binary()).to_pylist()
+            yield pa.record_batch({
+                "doc_id": batch.column(0), "print": batch.column(1), "part": pa.array((mix(ids.view(np.uint64)) % np.uint64(blocks)).astype(np.int32)),
+                "size": pa.array([len(t) for t in texts], pa.int64()), "packed": pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary())})
     return run
 
 
-_MARKED = "doc_id long, text binary, gone binary, open array<struct<anchor: long, start: long, end: long>>"
+def _unpack(packed: pa.Array | pa.ChunkedArray, size: pa.Array | pa.ChunkedArray) -> list[bytes]:
+    return [pa.decompress(p, n, "zstd", asbytes=True) if n else b"" for p, n in zip(packed.to_pylist(), size.to_pylist())]
+
+
+_MARKED = "doc_id long, print long, gone binary, open array<struct<anchor: long, start: long, piece: binary>>"
 
 
 def _mark(length: int):
@@ -131,8 +146,8 @@ def _mark(length: int):
         keys = mix(whole + mix(ids.view(np.uint64)))
         order = np.argsort(keys)
         keys, copied = keys[order], copied[order]
-        out: dict[str, list] = {"text": [], "gone": [], "open": []}
-        for first, data, offsets in text_chunks(texts["text"]):
+        out: dict[str, list] = {"gone": [], "open": []}
+        for first, data, offsets in text_chunks(pa.array(_unpack(texts["packed"], texts["size"]), pa.large_binary()).cast(pa.large_string())):
             own = texts["doc_id"].slice(first, len(offsets) - 1).to_numpy()
             text, anchor, whole, start, end = _surroundings(data, offsets, length)
             key = mix(whole + mix(own[text].view(np.uint64)))
@@ -143,15 +158,14 @@ def _mark(length: int):
             cover = np.cumsum(steps)[:-1] > 0
             still = known & ~gone
             rows = np.searchsorted(text[still], np.arange(len(offsets)))
-            asked = list(zip(anchor[still].view(np.int64).tolist(), (start - offsets[text])[still].tolist(), (end - offsets[text])[still].tolist()))
+            asked = [{"anchor": k, "start": a - b, "piece": data[a:e].tobytes()} for k, a, b, e in zip(
+                anchor[still].view(np.int64).tolist(), start[still].tolist(), offsets[text[still]].tolist(), end[still].tolist())]
             for i in range(len(offsets) - 1):
                 a, b = offsets[i], offsets[i + 1]
-                out["text"].append(data[a:b].tobytes())
                 out["gone"].append(np.packbits(cover[a:b]).tobytes() if cover[a:b].any() else None)
-                out["open"].append([{"anchor": k, "start": s, "end": e} for k, s, e in asked[rows[i]:rows[i + 1]]])
-        pair = pa.struct([("anchor", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
-        return pa.table({"doc_id": texts["doc_id"].combine_chunks(), "text": pa.array(out["text"], pa.binary()),
-                         "gone": pa.array(out["gone"], pa.binary()), "open": pa.array(out["open"], pa.list_(pair))})
+                out["open"].append(asked[rows[i]:rows[i + 1]])
+        pair = pa.struct([("anchor", pa.int64()), ("start", pa.int64()), ("piece", pa.binary())])
+        return pa.table({"doc_id": texts["doc_id"].combine_chunks(), "print": texts["print"].combine_chunks(), "gone": pa.array(out["gone"], pa.binary()), "open": pa.array(out["open"], pa.list_(pair))})
     return run
 
 
@@ -218,7 +232,7 @@ def _sort(length: int):
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, removed, spans = [], [], []
-        for text, gone, more in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
+        for text, gone, more in zip(_unpack(batch.column(1), batch.column(2)), batch.column(3).to_pylist(), batch.column(4).to_pylist()):
             mask = np.zeros(len(text), bool)
             if gone is not None:
                 mask |= np.unpackbits(np.frombuffer(gone, np.uint8), count=len(text)).astype(bool)
@@ -246,15 +260,16 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     named = texts.where("doc_id is not null")
     told = (named.mapInArrow(_anchor_blocks(length, blocks), "block int, anchors binary, surroundings binary, ids binary")
             .groupBy("block").applyInArrow(_compare(blocks), "part int, ids binary, surroundings binary, copied binary"))
-    marked = (named.mapInArrow(_with_part(blocks), "doc_id long, text string, part int").groupBy("part")
-              .cogroup(told.groupBy("part")).applyInArrow(_mark(length), _MARKED).checkpoint())
-    pieces = marked.select("doc_id", "text", F.explode("open").alias("o")).select(
-        "doc_id", F.pmod("o.anchor", F.lit(blocks)).alias("group"), "o.start",
-        F.expr("substring(text, cast(o.start as int) + 1, cast(o.end - o.start as int))").alias("piece"))
+    packed = "doc_id long, print long, part int, size long, packed binary"
+    ways = texts.select("doc_id", F.xxhash64("text").alias("print"), "text").mapInArrow(_pack(blocks), packed)
+    marked = (ways.where("doc_id is not null").groupBy("part").cogroup(told.groupBy("part"))
+              .applyInArrow(_mark(length), _MARKED).checkpoint())
+    pieces = marked.select("doc_id", F.explode("open").alias("o")).select(
+        "doc_id", F.pmod("o.anchor", F.lit(blocks)).alias("group"), "o.start", "o.piece")
     more = (pieces.groupBy("group").applyInArrow(_sort(length), "doc_id long, start long, end long")
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("more")))
-    unnamed = texts.where("doc_id is null").select("doc_id", F.col("text").cast("binary"), F.lit(None).cast("binary"), F.lit(None).cast("array<struct<start: long, end: long>>"))
-    return marked.select("doc_id", "text", "gone").join(more, "doc_id", "left").union(unnamed).mapInArrow(
+    gone = marked.select("doc_id", "print", "gone").dropDuplicates(["doc_id", "print"]).join(more, "doc_id", "left").where("gone is not null or more is not null")
+    return ways.join(gone, ["doc_id", "print"], "left").select("doc_id", "packed", "size", "gone", "more").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
