@@ -255,7 +255,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     so do rows with a null id, which no other row is compared with.
     """
     spark = docs.sparkSession
-    blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     named = texts.where("doc_id is not null")
     told = (named.mapInArrow(_anchor_blocks(length, blocks), "block int, anchors binary, surroundings binary, ids binary")
@@ -265,7 +265,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     marked = (ways.where("doc_id is not null").groupBy("part").cogroup(told.groupBy("part"))
               .applyInArrow(_mark(length), _MARKED).checkpoint())
     pieces = marked.select("doc_id", F.explode("open").alias("o")).select(
-        "doc_id", F.pmod("o.anchor", F.lit(blocks)).alias("group"), "o.start", "o.piece")
+        "doc_id", F.pmod("o.anchor", F.lit(4 * blocks)).alias("group"), "o.start", "o.piece")
     more = (pieces.groupBy("group").applyInArrow(_sort(length), "doc_id long, start long, end long")
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("more")))
     gone = marked.select("doc_id", "print", "gone").dropDuplicates(["doc_id", "print"]).join(more, "doc_id", "left").where("gone is not null or more is not null")
