@@ -102,9 +102,9 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 6_000, grams_per_langu
     usable = labelled.select("lang", "text").where("lang is not null and text is not null")
     share = min(1.0, sample_rows / max(1, usable.count()))
     chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    counts = chosen.mapInArrow(_gram_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = chosen.mapInArrow(_gram_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint()
     listed = {}
-    for row in chosen.select("lang").distinct().collect():
+    for row in counts.select("lang").distinct().collect():
         top = (counts.where(F.col("lang") == row.lang).orderBy(F.desc("n"), "gram").limit(grams_per_language).collect())
         listed[row.lang] = np.array([r.gram for r in top], np.int64).view(np.uint64)
     return build_model(listed)

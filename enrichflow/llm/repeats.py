@@ -171,6 +171,8 @@ def _mark(length: int):
 
 def shared_strings(texts: list[bytes], ids: np.ndarray, length: int) -> list[tuple[int, int, int]]:
     """(text, start, end) of what strings of ``length`` bytes cover that texts with smaller ids hold."""
+    if not texts:
+        return []
     ends = np.cumsum([len(t) + 1 for t in texts])
     joined = np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8)  # 0xFF is in no UTF-8 text
     order = np.array(suffix_array(joined.tolist()))
@@ -207,7 +209,7 @@ def _meeting(pieces: list[bytes], ids: np.ndarray, length: int) -> tuple[np.ndar
     lone = np.minimum.reduceat(own, starts) == np.maximum.reduceat(own, starts) if len(order) else np.zeros(0, bool)
     met = np.sort(order[~np.repeat(lone, np.diff(np.append(starts, len(order))))])
     which, first = np.unique(owner[met], return_index=True)
-    last = np.append(first[1:], len(met)) - 1
+    last = np.append(first, len(met))[1:] - 1
     return which, at[met[first]] - begins[which], at[met[last]] - begins[which] + length
 
 

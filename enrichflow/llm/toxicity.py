@@ -59,8 +59,9 @@ class FactorizationMachine:
 
 
 def train(labels: np.ndarray, slots: np.ndarray, bounds: np.ndarray, terms: int = 768, factors: int = 4,
-          steps: int = 250, decay: float = 2e-5, seed: int = 11) -> FactorizationMachine:
-    """Fit on texts given as distinct term slots; the ``terms`` slots that tell the labels apart best count."""
+          steps: int = 250, decay: float = 2e-5, surprise_least: float = 2.5, seed: int = 11) -> FactorizationMachine:
+    """Fit on texts given as distinct term slots; the ``terms`` slots that tell the labels apart best
+    count, if they do so by ``surprise_least`` standard deviations."""
     n, toxic = len(labels), labels.astype(bool)
     rate = toxic.mean() if n else 0.0
     of_slot = np.full(SLOTS, -1, np.int64)
@@ -72,7 +73,7 @@ def train(labels: np.ndarray, slots: np.ndarray, bounds: np.ndarray, terms: int
     # Distance from the count that chance would give, in standard deviations.
     surprise = np.abs(with_label - rate * seen) / np.sqrt(rate * (1 - rate) * seen + 1)
     chosen = np.argsort(-surprise, kind="stable")[:terms]
-    chosen = chosen[surprise[chosen] > 2.5]
+    chosen = chosen[surprise[chosen] >= surprise_least]
     of_slot[chosen] = np.arange(len(chosen))
     x = np.zeros((n, max(1, len(chosen))), np.float32)
     rows = of_slot[slots]
