@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType, _parse_datatype_string
 
 
 def side_input_udf(spark: SparkSession, fn: Callable[[Mapping, object], object], side: Mapping,
@@ -24,11 +25,12 @@ def side_input_udf(spark: SparkSession, fn: Callable[[Mapping, object], object],
     ``side`` is broadcast once to every executor; nulls reach ``fn`` as ``None``.
     """
     shared = spark.sparkContext.broadcast(dict(side))
+    kind = _parse_datatype_string(return_type) if isinstance(return_type, str) else return_type
+    arrow = to_arrow_type(kind)
 
-    @F.pandas_udf(return_type)
-    def apply(values: pd.Series) -> pd.Series:
-        table = shared.value
-        return values.map(lambda v: fn(table, None if pd.isna(v) else v), na_action=None)
+    @F.arrow_udf(kind)
+    def apply(values: pa.Array) -> pa.Array:
+        return pa.array([fn(shared.value, value) for value in values.to_pylist()], arrow)
 
     return apply
 
@@ -36,11 +38,10 @@ def side_input_udf(spark: SparkSession, fn: Callable[[Mapping, object], object],
 def map_rows(df: DataFrame, fn: Callable[[dict], dict], schema: StructType | str) -> DataFrame:
     """Map every row (a dict of its fields, read by name) to a new row of ``schema``."""
     out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    names = out_schema.fieldNames()
+    arrow = to_arrow_schema(out_schema)
 
-    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = [fn(rec) for rec in frame.to_dict("records")]
-            yield pd.DataFrame(rows, columns=names)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([fn(row) for row in batch.to_pylist()], arrow)
 
-    return df.mapInPandas(batches, out_schema)
+    return df.mapInArrow(run, out_schema)

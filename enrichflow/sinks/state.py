@@ -28,6 +28,12 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(found)
 
 
+def _next_number(spark: SparkSession, root: str, prefix: str) -> int:
+    """One more than the highest number of a folder, complete or left by a failed write."""
+    names = [n.removeprefix(prefix) for n in fs.list_names(spark, root) if n.startswith(prefix)]
+    return max((int(n) for n in names if n.isdigit()), default=0) + 1
+
+
 def current_version(spark: SparkSession, root: str) -> int | None:
     versions = _versions(spark, root)
     return versions[-1] if versions else None
@@ -44,8 +50,7 @@ def read_state(spark: SparkSession, root: str) -> DataFrame | None:
 def commit_state(df: DataFrame, root: str) -> DataFrame:
     """Write ``df`` as the next version of the state table and return it read back."""
     spark = df.sparkSession
-    version = (current_version(spark, root) or 0) + 1
-    path = f"{root}/v={version}"
+    path = f"{root}/v={_next_number(spark, root, 'v=')}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
@@ -149,6 +154,6 @@ def insert_new(rows: DataFrame, root: str, keys: Sequence[str],
         else:
             known = held.select(*[F.col(k).alias(f"__held_{k}") for k in keys])
         fresh = fresh.join(known, _null_safe_match(fresh, known, keys, "__held_"), "left_anti")
-    number = len(_parts(spark, root)) + 1
+    number = _next_number(spark, root, "part=")
     fresh.write.mode("errorifexists").parquet(f"{root}/part={number:06d}")
     return read_parts(spark, root, rows.schema)

@@ -37,17 +37,15 @@ from enrichflow.sources.query import materialize
 #: Width of the error-count windows and the lateness allowed before a window closes.
 WINDOW = "10 minutes"
 WATERMARK = "10 minutes"
-#: How long dedup keys of log lines are kept, measured on ``received_at``.  Copies of an
-#: exported entry are identical, so they share ``received_at``; a stream read in
-#: ``received_at`` order therefore meets both copies within this horizon and never
-#: sees a line older than it.
-DEDUP_HORIZON = "1 hour"
 
 
 def _distinct_log_lines(logs: DataFrame) -> DataFrame:
-    """One row per insert_id, keeping dedup state for ``DEDUP_HORIZON`` of arrival time."""
-    return (logs.withWatermark("received_at", DEDUP_HORIZON)
-            .dropDuplicatesWithinWatermark(["insert_id"]))
+    """One row per insert_id, however late a copy or a new line arrives.
+
+    The ids seen stay in the state store, as no line may be dropped for its lateness; callers
+    filter first, so only the ids of lines they need are kept.
+    """
+    return logs.dropDuplicates(["insert_id"])
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, fmt: str = "parquet",
@@ -102,7 +100,7 @@ def error_windows(logs: DataFrame) -> DataFrame:
     """Distinct ERROR lines per cluster in epoch-aligned windows of ``ts``, no line dropped.
 
     Lines are filtered to errors before deduplication, so the dedup state holds
-    only error insert_ids of the last ``DEDUP_HORIZON``; window counts are kept
+    only error insert_ids; window counts are kept
     for all windows (one row per window and cluster).
     """
     errors = (logs.where(F.col("severity") == "ERROR")
@@ -246,7 +244,8 @@ _SEEN_SCHEMA = "origin_path string, file_row int, batch long, origin_dir string"
 
 
 def _folder(path: str) -> F.Column:
-    return F.regexp_extract(F.col(path), r"^(.*)/[^/]*$", 1)
+    """The folder of a path; '.' for a file directly under the root, as an empty value would be stored as null."""
+    return F.when(F.instr(path, "/") > 1, F.regexp_extract(F.col(path), r"^(.*)/[^/]*$", 1)).otherwise(".")
 
 
 def dedup_landed_keys(batch: DataFrame) -> DataFrame:

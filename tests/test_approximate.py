@@ -156,3 +156,9 @@ def test_landing_volume_gaps_against_python(spark, data_root, folder):
         assert ranks and min(abs(k - middle) for k in ranks) <= 1
         expect_gap = r.records == 0 or r.records < 0.5 * r.trailing_median
         assert r.gap == expect_gap
+
+
+def test_empty_strings_count_as_a_value(spark):
+    from enrichflow.operators.sketches import approx_distinct
+    df = spark.createDataFrame([("",), ("a",), ("b",), ("a",), (None,)], "s string")
+    assert df.agg(approx_distinct("s")).first()[0] == 3

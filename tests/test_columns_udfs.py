@@ -44,3 +44,10 @@ def test_udf_forms_equal_native_lookup(spark, data_root):
 
     mapped = map_rows(persons, enrich, "person_id long, city string, country string")
     assert {r.person_id: r.country for r in mapped.collect()} == native
+
+
+def test_user_functions_keep_nulls_and_long_integers(spark):
+    df = spark.createDataFrame([(9007199254740993,), (None,)], "n long")
+    same = side_input_udf(spark, lambda side, n: side.get(n, n), {None: -1}, "long")
+    assert [r.n for r in df.select(same("n").alias("n")).collect()] == [9007199254740993, -1]
+    assert [r.n for r in map_rows(df, lambda row: row, "n long").collect()] == [9007199254740993, None]

@@ -8,19 +8,19 @@ from hypothesis import strategies as st
 from enrichflow.operators.enrich import broadcast_join, build_lookup, hit_flag, lookup, lookup_values
 
 # People and places below are made up for the test.
-PEOPLE = [("John", "London"), ("Jan", "Krakow"), ("Jeroen", "Amsterdam")]
-PLACES = [("Krakow", "Poland"), ("London", "UK")]
+PEOPLE = [("Mirela", "Varnholm"), ("Tovik", "Estrela"), ("Osanne", "Quillby")]
+PLACES = [("Estrela", "Norland"), ("Varnholm", "Westmark")]
 
 
 def test_left_join_null_safe_and_duplicates(spark):
     people = spark.createDataFrame(PEOPLE + [("Nobody", None)], "name string, city string")
-    places = spark.createDataFrame(PLACES + [("London", "UK2"), (None, "Nowhere")],
+    places = spark.createDataFrame(PLACES + [("Varnholm", "Westmark2"), (None, "Nowhere")],
                                    "city string, country string")
     out = broadcast_join(people, places, "city", how="left", null_safe=True)
     assert out.columns == ["name", "city", "country"]
     rows = sorted(tuple(r) for r in out.collect())
-    assert rows == sorted([("John", "London", "UK"), ("John", "London", "UK2"),
-                           ("Jan", "Krakow", "Poland"), ("Jeroen", "Amsterdam", None),
+    assert rows == sorted([("Mirela", "Varnholm", "Westmark"), ("Mirela", "Varnholm", "Westmark2"),
+                           ("Tovik", "Estrela", "Norland"), ("Osanne", "Quillby", None),
                            ("Nobody", None, "Nowhere")])
 
 
@@ -29,15 +29,15 @@ def test_inner_using_join_drops_null_keys_and_puts_key_first(spark):
     places = spark.createDataFrame(PLACES + [(None, "Nowhere")], "city string, country string")
     out = broadcast_join(people, places, "city", how="inner", null_safe=False)
     assert out.columns == ["city", "name", "country"]
-    assert sorted(tuple(r) for r in out.collect()) == [("Krakow", "Jan", "Poland"),
-                                                       ("London", "John", "UK")]
+    assert sorted(tuple(r) for r in out.collect()) == [("Estrela", "Tovik", "Norland"),
+                                                       ("Varnholm", "Mirela", "Westmark")]
 
 
 def test_literal_map_lookup_defaults_absent_keys(spark):
     people = spark.createDataFrame(PEOPLE, "name string, city string")
     out = lookup_values(spark, people, "city", dict(PLACES), "country")
     assert sorted(tuple(r) for r in out.collect()) == [
-        ("Jan", "Krakow", "Poland"), ("Jeroen", "Amsterdam", "UNKNOWN"), ("John", "London", "UK")]
+        ("Mirela", "Varnholm", "Westmark"), ("Osanne", "Quillby", "UNKNOWN"), ("Tovik", "Estrela", "Norland")]
 
 
 def test_last_row_wins_and_stored_null_is_not_defaulted(spark):

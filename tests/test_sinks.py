@@ -131,3 +131,19 @@ def test_insert_new_paths_agree(spark):
                                max_broadcast_rows=bound)
         results.append(sorted((r.name or "", r.uname or "") for r in table.collect()))
     assert results[0] == results[1] == [("", ""), ("a", "A"), ("b", "B"), ("c", "C")]
+
+
+def test_writes_continue_after_a_killed_one(spark):
+    from enrichflow.session import work_dir
+    from enrichflow.sinks.state import insert_new, merge_latest
+    rows = spark.createDataFrame([("a", 1)], "k string, n int")
+    newer = spark.createDataFrame([("a", 2), ("b", 1)], "k string, n int")
+    for name, write in (("v=", lambda df, root: merge_latest(df, root, ["k"], "n")),
+                        ("part=", lambda df, root: insert_new(df, root, ["k"]))):
+        root = work_dir(spark, "test_killed_write")
+        write(rows, root)
+        # A folder without Spark's marker is what a killed write leaves.
+        spark.createDataFrame([("lost", 9)], "k string, n int").write.option(
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/{name}{'2' if name == 'v=' else '000002'}")
+        held = {r.k: r.n for r in write(newer, root).collect()}
+        assert held == ({"a": 2, "b": 1} if name == "v=" else {"a": 1, "b": 1})
