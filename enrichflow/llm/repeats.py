@@ -169,30 +169,53 @@ def _mark(length: int):
     return run
 
 
-def shared_strings(texts: list[bytes], ids: np.ndarray, length: int) -> list[tuple[int, int, int]]:
-    """(text, start, end) of what strings of ``length`` bytes cover that texts with smaller ids hold."""
+def _holders(texts: list[bytes], length: int) -> tuple[list[bytes], np.ndarray]:
+    """Texts that together contain all of ``texts``, and the (holder, start) at which each one is found."""
+    holders: list[bytes] = []
+    places = np.zeros((len(texts), 2), np.int64)
+    seen: dict[bytes, tuple[int, int]] = {}
+    for k in sorted(range(len(texts)), key=lambda k: -len(texts[k])):
+        text = texts[k]
+        holder, start = seen.get(text[:length], (len(holders), 0))
+        if holder == len(holders) or holders[holder][start:start + len(text)] != text:
+            holder, start = len(holders), 0
+            holders.append(text)
+            for i in range(len(text) - length + 1):
+                seen.setdefault(text[i:i + length], (holder, i))
+        places[k] = holder, start
+    return holders, places
+
+
+def shared_strings(texts: list[bytes], ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, start and end of all that strings of ``length`` bytes cover which texts with smaller ids hold.
+
+    No text may be shorter than ``length``.  Most of them lie within another, so the suffix
+    array is built over those that do not.
+    """
     if not texts:
-        return []
-    ends = np.cumsum([len(t) + 1 for t in texts])
-    joined = np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8)  # 0xFF is in no UTF-8 text
+        return (np.zeros(0, np.int64),) * 3
+    holders, places = _holders(texts, length)
+    ends = np.cumsum([len(t) + 1 for t in holders])
+    joined = np.frombuffer(b"\xff".join(holders) + b"\xff", np.uint8)  # 0xFF is in no UTF-8 text
     order = np.array(suffix_array(joined.tolist()))
-    owner = np.searchsorted(ends, order, "right")
-    order, owner = order[order + length < ends[owner]], owner[order + length < ends[owner]]
-    if len(order) < 2:
-        return []
+    order = order[order + length < ends[np.searchsorted(ends, order, "right")]]
     same = np.ones(len(order) - 1, bool)
     for k in range(length):
         same &= joined[order[1:] + k] == joined[order[:-1] + k]
-    runs = np.concatenate([[0], np.cumsum(~same)])
-    least = np.minimum.reduceat(ids[owner], np.flatnonzero(np.concatenate([[True], ~same])))
-    hits = np.sort(order[least[runs] < ids[owner]])
-    if not len(hits):
-        return []
-    breaks = np.flatnonzero(np.diff(hits) > 1)
-    first, last = hits[np.concatenate([[0], breaks + 1])], hits[np.concatenate([breaks, [len(hits) - 1]])]
-    text = np.searchsorted(ends, first, "right")
-    begin = np.concatenate([[0], ends])[text]
-    return list(zip(text.tolist(), (first - begin).tolist(), (last + length - begin).tolist()))
+    string = np.zeros(len(joined), np.int64)
+    string[order] = np.concatenate([[0], np.cumsum(~same)])
+
+    count = np.array([len(t) - length + 1 for t in texts])
+    text = np.repeat(np.arange(len(texts)), count)
+    start = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
+    held = string[np.concatenate([[0], ends])[places[text, 0]] + places[text, 1] + start]
+    least = np.full(len(order), np.iinfo(np.int64).max)
+    np.minimum.at(least, held, ids[text])
+    hit = least[held] < ids[text]
+    text, start = text[hit], start[hit]
+    new = np.ones(len(text) + 1, bool)
+    new[1:-1] = (text[1:] != text[:-1]) | (start[1:] != start[:-1] + 1)
+    return text[new[:-1]], start[new[:-1]], start[new[1:]] + length
 
 
 def _meeting(pieces: list[bytes], ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -217,17 +240,10 @@ def _sort(length: int):
     def run(table: pa.Table) -> pa.Table:
         ids, at, pieces = table["doc_id"].to_numpy(), table["start"].to_numpy(), table["piece"].to_pylist()
         which, first, last = _meeting(pieces, ids, length)
-        alike: dict[bytes, list[int]] = {}
-        for k, (i, start, end) in enumerate(zip(which.tolist(), first.tolist(), last.tolist())):
-            alike.setdefault(pieces[i][start:end], []).append(k)
-        least = np.array([min(ids[which[k]] for k in same) for same in alike.values()], np.int64)
-        members, rows = list(alike.values()), []
-        for text, start, end in shared_strings(list(alike), least, length):
-            rows += [(which[k], first[k] + start, first[k] + end) for k in members[text]]
-        # Of equal pieces, only that of the first document can stay.
-        rows += [(which[k], first[k], last[k]) for same, one in zip(members, least) for k in same if ids[which[k]] > one]
-        piece, start, end = np.array(rows, np.int64).reshape(-1, 3).T
-        return pa.table({"doc_id": ids[piece], "start": at[piece] + start, "end": at[piece] + end})
+        met = [pieces[i][a:b] for i, a, b in zip(which.tolist(), first.tolist(), last.tolist())]
+        piece, start, end = shared_strings(met, ids[which], length)
+        begin = at[which[piece]] + first[piece]
+        return pa.table({"doc_id": ids[which[piece]], "start": begin + start, "end": begin + end})
     return run
 
 

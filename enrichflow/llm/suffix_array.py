@@ -40,8 +40,11 @@ def suffix_array(text: Sequence[int]) -> list[int]:
             if p >= 0:
                 received[p] = received.get(p, 0) + 1
         by_times: dict[int, list[int]] = {}
-        for p, times in received.items():
-            by_times.setdefault(times, []).append(p)
+        if len(received) == sum(received.values()):
+            by_times[1] = list(received)
+        else:
+            for p, times in received.items():
+                by_times.setdefault(times, []).append(p)
         for times in sorted(by_times, reverse=True):
             moved: dict[int, list[int]] = {}
             for p in by_times[times]:
