@@ -6,10 +6,10 @@ table to one value per key (:func:`build_lookup`), so it never changes the row
 count, and gives ``default`` only for keys absent from the table: a key that is
 present with a null value keeps the null.
 
-The small side is broadcast only behind a size check (:func:`bounded_broadcast`);
-beyond the bound the join is left to Spark's shuffle join, whose hot keys
-adaptive execution splits (``spark.sql.adaptive.skewJoin.enabled``).  The fact
-side is never shuffled when the small side is broadcast.
+A reduced side is stored once and read back (:func:`stored_side`), so Spark plans
+the join on its real size: below ``spark.sql.autoBroadcastJoinThreshold`` it is
+broadcast and the fact side is not shuffled; a larger one gets a shuffle join, whose
+hot keys adaptive execution splits (``spark.sql.adaptive.skewJoin.enabled``).
 """
 
 from __future__ import annotations
@@ -18,72 +18,38 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, ByteType, DateType, DecimalType, DoubleType, FloatType,
-                               IntegerType, LongType, ShortType, StructType, TimestampNTZType,
-                               TimestampType)
 
-#: Largest row count that :func:`bounded_broadcast` copies to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
-#: Largest estimated size of a broadcast side; wide rows lower the row bound.
-MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-#: Bytes assumed per value of a variable-width or nested type when estimating row size.
-_VARIABLE_WIDTH_BYTES = 64
+from enrichflow.session import work_dir
+from enrichflow.sources.query import materialize
 
 
 def _keys(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def estimated_row_bytes(schema: StructType) -> int:
-    """A row-size estimate from the schema: fixed widths for numbers, times and booleans,
-    ``_VARIABLE_WIDTH_BYTES`` per string, binary or nested value, plus per-row overhead."""
-    size = 16
-    for field in schema.fields:
-        dtype = field.dataType
-        if isinstance(dtype, (BooleanType, ByteType)):
-            size += 1
-        elif isinstance(dtype, (ShortType, IntegerType, FloatType, DateType)):
-            size += 4
-        elif isinstance(dtype, (LongType, DoubleType, TimestampType, TimestampNTZType, DecimalType)):
-            size += 8
-        else:
-            size += _VARIABLE_WIDTH_BYTES
-    return size
+def stored_side(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back from the session's work folder, with its real size."""
+    return materialize(df, work_dir(df.sparkSession, "join_side"))
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
-                   max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """True if ``df`` has at most ``max_rows`` rows and, at its estimated row size, at most
-    ``max_bytes`` (reads at most one row more than the bound)."""
-    bound = max(0, min(max_rows, max_bytes // estimated_row_bytes(df.schema)))
-    return df.limit(bound + 1).count() <= bound
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if its size is proven within the bounds of
-    :func:`fits_broadcast`, else unhinted (Spark then shuffles both sides)."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def _small_side(df: DataFrame, broadcast: bool | None, max_rows: int) -> DataFrame:
+def _small_side(df: DataFrame, broadcast: bool | None) -> DataFrame:
     if broadcast is None:
-        return bounded_broadcast(df, max_rows)
+        return stored_side(df)
     return F.broadcast(df) if broadcast else df
 
 
 def broadcast_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "left",
-                   null_safe: bool = True, broadcast: bool | None = None,
-                   max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                   null_safe: bool = True, broadcast: bool | None = None) -> DataFrame:
     """Equi-join ``left`` to a small ``right`` table.
 
     With ``null_safe`` a null key matches a null key (``<=>``); the output has
     ``left``'s columns (its copy of the key) followed by ``right``'s non-key
     columns.  Without it, the join is the usual ``USING`` join: null keys match
-    nothing and the key comes first, once.  ``broadcast=None`` hints a
-    broadcast only when ``right`` is proven small.
+    nothing and the key comes first, once.  ``broadcast=None`` stores ``right``
+    first, ``False`` joins it as it is, and ``True`` is for sides of a known, small size.
     """
     keys = _keys(on)
-    small = _small_side(right, broadcast, max_rows)
+    small = _small_side(right, broadcast)
     if not null_safe:
         return left.join(small, keys, how)
     renamed = small.select(*[F.col(k).alias(f"__right_{k}") for k in keys],
@@ -113,8 +79,7 @@ def build_lookup(table: DataFrame, key: str | Sequence[str], value: str,
 def lookup(df: DataFrame, table: DataFrame, on: str | Sequence[str], value: str,
            out: str | None = None, default: str | None = "UNKNOWN", null_safe: bool = True,
            order_by: str | None = None, table_key: str | Sequence[str] | None = None,
-           broadcast: bool | None = None, max_rows: int = MAX_BROADCAST_ROWS,
-           hit_col: str | None = None, unique: bool = False) -> DataFrame:
+           broadcast: bool | None = None, hit_col: str | None = None, unique: bool = False) -> DataFrame:
     """Add ``out`` = the value ``table`` holds for each row's key, or ``default`` if absent.
 
     Exactly one output row per input row.  ``table_key`` names the key in
@@ -129,7 +94,7 @@ def lookup(df: DataFrame, table: DataFrame, on: str | Sequence[str], value: str,
     ref = table if unique else build_lookup(table, tkeys, value, order_by)
     ref = ref.select(*[F.col(t).alias(f"__lookup_key_{i}") for i, t in enumerate(tkeys)],
                      F.col(value).alias("__lookup_value"), F.lit(True).alias("__lookup_hit"))
-    ref = _small_side(ref, broadcast, max_rows)
+    ref = _small_side(ref, broadcast)
     cond = None
     for i, k in enumerate(keys):
         rk = ref[f"__lookup_key_{i}"]
@@ -154,10 +119,10 @@ def lookup_values(spark: SparkSession, df: DataFrame, on: str, mapping: Mapping,
 
 def hit_flag(df: DataFrame, table: DataFrame, on: str, table_key: str | None = None,
              out: str = "in_lookup", null_safe: bool = True,
-             broadcast: bool | None = None, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+             broadcast: bool | None = None) -> DataFrame:
     """Add boolean ``out``: whether each row's key occurs in ``table`` (null equals null)."""
     keys = table.select(F.col(table_key or on).alias("__flag_key")).distinct()
-    keys = _small_side(keys.withColumn("__flag_hit", F.lit(True)), broadcast, max_rows)
+    keys = _small_side(keys.withColumn("__flag_hit", F.lit(True)), broadcast)
     cond = df[on].eqNullSafe(keys["__flag_key"]) if null_safe else df[on] == keys["__flag_key"]
     joined = df.join(keys, cond, "left")
     return (joined.withColumn(out, F.coalesce(F.col("__flag_hit"), F.lit(False)))

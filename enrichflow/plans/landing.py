@@ -17,7 +17,8 @@ from pyspark.sql.window import Window
 from enrichflow.functions.paths import FEED_FILE_GLOB, matches_name_glob, origin_path
 from enrichflow.functions.text import is_utf8, payload_text
 from enrichflow.functions.time import seconds_between, utc_date
-from enrichflow.operators.enrich import hit_flag
+from enrichflow.operators.enrich import hit_flag, stored_side
+from enrichflow.operators.fuzzy import close_names
 from enrichflow.operators.latest import keep_earliest
 from enrichflow.operators.sketches import approx_distinct, approx_quantiles
 from enrichflow.session import work_dir
@@ -101,12 +102,13 @@ GROUP BY 1
 def file_record_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: records, null names and bodies, payload bytes, feed membership, times."""
     records = distinct_records(_records(spark, data_dir).select(
-        *RECORD_KEY, "name", "body", "written_at", "landed_at"))
+        *RECORD_KEY, F.col("name").isNull().alias("no_name"), F.octet_length("body").alias("size"),
+        "written_at", "landed_at"))
     stats = records.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("name").isNull()).alias("null_names"),
-        F.count_if(F.col("body").isNull()).alias("null_bodies"),
-        F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).cast("long").alias("body_bytes"),
+        F.count_if("no_name").alias("null_names"),
+        F.count_if(F.col("size").isNull()).alias("null_bodies"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("body_bytes"),
         F.min("written_at").alias("written_at"), F.min("landed_at").alias("landed_at"))
     return stats.select("file_path", "records", "null_names", "null_bodies", "body_bytes",
                         matches_name_glob("file_path").alias("in_feed"), "written_at", "landed_at")
@@ -325,3 +327,11 @@ def landing_volume_gaps(spark: SparkSession, data_dir: str, share: float = GAP_S
     return with_median.select("day", F.col("files").cast("long").alias("files"),
                               F.col("records").cast("long").alias("records"),
                               "trailing_median", gap.alias("gap"))
+
+
+def unknown_name_matches(spark: SparkSession, data_dir: str, edits: int = 2) -> DataFrame:
+    """Feed names the warehouse table lacks, with the names there that they may be misspellings of."""
+    unknown = stored_side(name_lookup_coverage(spark, data_dir).where("not in_lookup and name is not null")
+                          .select("name", "records"))
+    known = read_table(spark, data_dir, "person_table").select("name").where("name is not null").distinct()
+    return close_names(unknown, known, edits).join(unknown, "name").select("name", "known_name", "distance", "records")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from enrichflow.functions.text import matches_any, message_template
 from enrichflow.functions.time import seconds_between, utc_date, utc_hour
 from pyspark.sql.window import Window
-from enrichflow.operators.enrich import bounded_broadcast, lookup
+from enrichflow.operators.enrich import lookup, stored_side
 from enrichflow.operators.sketches import approx_distinct
 from enrichflow.plans.runs import (CURRENT_RUNS_CTE, LATEST_PER_LABEL_CTE, current_runs,
                                    latest_per_label)
@@ -125,7 +125,7 @@ def orphan_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     known = read_table(spark, data_dir, "job_runs").select("job_id").distinct()
     lines = (_logs(spark, data_dir).where(F.col("job_id").isNotNull())
              .select("insert_id", "job_id", "ts")
-             .join(bounded_broadcast(known), "job_id", "left_anti"))
+             .join(stored_side(known), "job_id", "left_anti"))
     return (lines.dropDuplicates(["insert_id"]).groupBy("job_id")
             .agg(F.count(F.lit(1)).alias("lines"), F.min("ts").alias("first_ts"),
                  F.max("ts").alias("last_ts")))
@@ -266,7 +266,7 @@ def latest_runs_log_search_all(spark: SparkSession, data_dir: str,
                                patterns: Sequence[str] = DEFAULT_LOGGER_PATTERNS) -> DataFrame:
     """The run log search for every (cluster, label) at once, tagged with the pair and job."""
     latest = latest_per_label(current_runs(read_table(spark, data_dir, "job_runs")))
-    runs = bounded_broadcast(latest.select("job_id", "cluster_name", "job_name"))
+    runs = stored_side(latest.select("job_id", "cluster_name", "job_name"))
     lines = search_lines(_logs(spark, data_dir), lo, hi, patterns)
     tagged = lines.join(runs, ["job_id", "cluster_name"], "inner")
     return (tagged.select("cluster_name", "job_name", "job_id", "insert_id", "ts", "message")
@@ -300,7 +300,7 @@ def archive_log_lines(lines: DataFrame, archive_root: str) -> None:
     batch = distinct_lines(lines).withColumn("day", utc_date("ts"))
     schema = batch.schema
     if fs.exists(spark, archive_root):
-        touched = batch.select("cluster_name", "day").distinct().collect()
+        touched = lines.select("cluster_name", utc_date("ts").alias("day")).distinct().collect()
         archived = spark.read.schema(schema).parquet(archive_root).select(
             "cluster_name", "day", "insert_id")
         archived = archived.where(

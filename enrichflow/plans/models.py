@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from enrichflow.functions.text import message_template
 from enrichflow.functions.time import seconds_between
-from enrichflow.operators.enrich import bounded_broadcast
+from enrichflow.operators.enrich import stored_side
 from enrichflow.plans.logs import distinct_lines
 from enrichflow.plans.runs import current_runs
 from enrichflow.session import work_dir
@@ -41,20 +41,23 @@ def early_log_features(logs: DataFrame, jobs: DataFrame,
                        window_seconds: int = EARLY_WINDOW_SECONDS) -> DataFrame:
     """Per job in ``jobs``: counts over its distinct log lines within ``window_seconds``
     of its first line (by severity, stack traces, failure words, distinct classes)."""
-    lines = logs.where(F.col("job_id").isNotNull()).join(
-        bounded_broadcast(jobs.select("job_id")), "job_id", "left_semi")
+    message = F.coalesce(F.col("message"), F.lit(""))
+    # Messages are reduced to two flags before any row is shuffled.
+    lines = (logs.where(F.col("job_id").isNotNull())
+             .join(stored_side(jobs.select("job_id")), "job_id", "left_semi")
+             .select("insert_id", "job_id", "ts", "severity", "logger",
+                     message.contains("\n\tat ").alias("trace"),
+                     F.lower(message).rlike("exception|error|fail|timeout|lost|killed").alias("fail_word")))
     first = lines.groupBy("job_id").agg(F.min("ts").alias("first_ts"))
-    early = (lines.join(bounded_broadcast(first), "job_id")
+    early = (lines.join(stored_side(first), "job_id")
              .where(seconds_between("ts", "first_ts") <= window_seconds))
-    early = distinct_lines(early, ["job_id", "ts", "severity", "logger", "message", "first_ts"])
-    message = F.coalesce(F.col("message"), F.lit(""))
+    early = distinct_lines(early, ["job_id", "ts", "severity", "logger", "trace", "fail_word", "first_ts"])
     return early.groupBy("job_id").agg(
         F.count(F.lit(1)).cast("double").alias("early_lines"),
         *[F.count_if(F.col("severity") == s).cast("double").alias(f"early_{s.lower()}")
           for s in SEVERITIES],
-        F.count_if(message.contains("\n\tat ")).cast("double").alias("early_traces"),
-        F.count_if(F.lower(message).rlike("exception|error|fail|timeout|lost|killed"))
-        .cast("double").alias("early_fail_words"),
+        F.count_if("trace").cast("double").alias("early_traces"),
+        F.count_if("fail_word").cast("double").alias("early_fail_words"),
         F.count_distinct("logger").cast("double").alias("early_loggers"),
         F.max(seconds_between("ts", "first_ts")).alias("early_span"))
 
@@ -119,9 +122,11 @@ def run_failure_classifier(spark: SparkSession, data_dir: str, model_path: str |
 def log_profile(logs: DataFrame) -> DataFrame:
     """Per job: volume, severity mix, classes, message templates and delivery delay of its
     distinct log lines."""
-    lines = distinct_lines(logs.where(F.col("job_id").isNotNull()),
+    # Of each message only a hash of its template is shuffled.
+    template = F.when(F.col("message").isNotNull(), F.xxhash64(message_template("message")))
+    lines = distinct_lines(logs.where(F.col("job_id").isNotNull()).withColumn("template", template),
                            ["job_id", "cluster_name", "ts", "received_at", "severity", "logger",
-                            "message"])
+                            "template"])
     span_hours = F.greatest(seconds_between(F.max("ts"), F.min("ts")) / 3600.0, F.lit(1.0 / 60))
     profile = lines.groupBy("job_id").agg(
         F.max("cluster_name").alias("cluster_name"),
@@ -130,7 +135,7 @@ def log_profile(logs: DataFrame) -> DataFrame:
         (F.count_if(F.col("severity") == "WARN") / F.count(F.lit(1))).alias("warn_share"),
         (F.count_if(F.col("severity").isNull()) / F.count(F.lit(1))).alias("no_severity_share"),
         F.count_distinct("logger").alias("loggers"),
-        F.count_distinct(message_template("message")).alias("templates"),
+        F.count_distinct("template").alias("templates"),
         (F.count(F.lit(1)) / span_hours).alias("lines_per_hour"),
         F.avg(seconds_between("received_at", "ts")).alias("mean_lag_seconds"))
     return profile

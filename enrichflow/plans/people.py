@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichflow.functions.text import strip_blanks
-from enrichflow.operators.enrich import bounded_broadcast, broadcast_join, lookup
+from enrichflow.operators.enrich import broadcast_join, lookup, stored_side
 from enrichflow.operators.preview import log_preview, preview
 from enrichflow.session import work_dir
 from enrichflow.sinks.tables import overwrite_table
@@ -145,7 +145,7 @@ def unmatched_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     per_city = (_persons(spark, data_dir).where(F.col("city").isNotNull())
                 .groupBy("city").agg(F.count(F.lit(1)).alias("persons")))
     joined = per_city.withColumn("loose", loose_city("city")).join(
-        bounded_broadcast(listed), "loose", "left")
+        stored_side(listed), "loose", "left")
     flags = joined.groupBy("city", "persons").agg(
         F.bool_or(F.col("listed") == F.col("city")).alias("exact"),
         F.bool_or(F.col("listed").isNotNull()).alias("loose_match"))

@@ -12,9 +12,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from enrichflow.functions.time import seconds_between, utc_date
-from enrichflow.operators.enrich import bounded_broadcast
+from enrichflow.operators.enrich import stored_side
 from enrichflow.operators.latest import keep_latest
 from enrichflow.operators.sketches import approx_quantiles
 from enrichflow.session import work_dir
@@ -208,7 +209,7 @@ def stalled_runs(spark: SparkSession, data_dir: str,
     open_jobs = (current.where(F.col("state").isin("PENDING", "RUNNING"))
                  .select("job_id", "cluster_name", "job_name", "state").checkpoint(eager=True))
     logs = read_table(spark, data_dir, "job_logs").select("job_id", "ts")
-    candidate_lines = logs.join(bounded_broadcast(open_jobs.select("job_id")), "job_id", "left_semi")
+    candidate_lines = logs.join(stored_side(open_jobs.select("job_id")), "job_id", "left_semi")
     last = candidate_lines.groupBy("job_id").agg(F.max("ts").alias("last_log_ts"))
     joined = open_jobs.join(last, "job_id", "left")
     return joined.where(F.col("last_log_ts").isNull() | (F.col("last_log_ts") < F.lit(cutoff)))
@@ -223,3 +224,120 @@ FROM current_runs c LEFT JOIN last_lines l ON c.job_id = l.job_id
 WHERE c.state IN ('PENDING', 'RUNNING')
   AND (l.last_log_ts IS NULL OR l.last_log_ts < TIMESTAMPTZ '2026-12-31 00:00:00+00')
 """
+
+
+def outages(runs: DataFrame) -> DataFrame:
+    """Per (cluster, label), each unbroken series of failed jobs and when a run next succeeded.
+
+    A job's series is the number of successes before it.  Successes are counted within an
+    hour first and then over hours, so that no task sorts all jobs of a label.
+    """
+    label = ["cluster_name", "job_name"]
+    ended = (durations(runs).where(F.col("final_state").isin("ERROR", "DONE") & F.col("job_name").isNotNull())
+             .select("job_id", *label, "ended_at", (F.col("final_state") == "DONE").alias("done"),
+                     F.floor(F.unix_micros("ended_at") / F.lit(3_600_000_000)).alias("hour")))
+    hours = ended.groupBy(*label, "hour").agg(F.count_if("done").alias("dones"))
+    before = Window.partitionBy(*label).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(F.struct(*label, "hour").alias("slot"), F.coalesce(F.sum("dones").over(before), F.lit(0)).alias("earlier"))
+    within = Window.partitionBy(*label, "hour").orderBy("ended_at", "job_id").rowsBetween(Window.unboundedPreceding, -1)
+    placed = (ended.withColumn("own", F.coalesce(F.sum(F.col("done").cast("long")).over(within), F.lit(0)))
+              .join(hours, F.struct(*label, "hour").eqNullSafe(F.col("slot")))
+              .withColumn("series", F.col("earlier") + F.col("own")))
+    failed = F.when(~F.col("done"), F.struct("ended_at", "job_id"))
+    found = placed.groupBy(*label, "series").agg(
+        F.min(failed).alias("first"), F.count_if(~F.col("done")).alias("failures"),
+        F.max(F.when(F.col("done"), F.col("ended_at"))).alias("recovered_at"))
+    return found.where("failures > 0").select(
+        F.col("first.job_id").alias("first_job_id"), *label, F.col("first.ended_at").alias("failed_since"),
+        "failures", "recovered_at", seconds_between("recovered_at", "first.ended_at").alias("outage_seconds"))
+
+
+def label_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outages of every job label: how many runs failed in a row and how long until one succeeded."""
+    return outages(read_table(spark, data_dir, "job_runs"))
+
+
+LABEL_OUTAGES_SQL = f"""
+WITH {DURATIONS_CTE},
+placed AS (
+  SELECT *, coalesce(count(*) FILTER (WHERE final_state = 'DONE') OVER (
+           PARTITION BY cluster_name, job_name ORDER BY ended_at, job_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS series
+  FROM durations WHERE final_state IN ('ERROR', 'DONE') AND job_name IS NOT NULL),
+outages AS (
+  SELECT cluster_name, job_name, count(*) FILTER (WHERE final_state = 'ERROR') AS failures,
+         min((ended_at, job_id)) FILTER (WHERE final_state = 'ERROR') AS first,
+         max(ended_at) FILTER (WHERE final_state = 'DONE') AS recovered_at
+  FROM placed GROUP BY cluster_name, job_name, series)
+SELECT first[2] AS first_job_id, cluster_name, job_name, first[1] AS failed_since, failures, recovered_at,
+       (epoch_us(recovered_at) - epoch_us(first[1])) / 1e6 AS outage_seconds
+FROM outages WHERE failures > 0
+"""
+
+HOUR_MICROS = 3_600_000_000
+
+
+def active_spans(runs: DataFrame, logs: DataFrame) -> DataFrame:
+    """``(job_id, cluster_name, start, end)`` in microseconds of every job that ran.
+
+    A job starts when it was first seen running, else with its first log line, and one that
+    never ended lasts until the last listing.
+    """
+    last = runs.agg(F.max(F.unix_micros("listed_at"))).first()[0]
+    started = runs.groupBy("job_id").agg(
+        F.min(F.when(F.col("state") == "RUNNING", F.unix_micros("state_start"))).alias("running"))
+    logged = logs.where("job_id is not null").groupBy("job_id").agg(F.min(F.unix_micros("ts")).alias("logged"))
+    ended = durations(runs).select("job_id", F.unix_micros("ended_at").alias("ended"))
+    return (current_runs(runs).select("job_id", "cluster_name").join(started, "job_id")
+            .join(logged, "job_id", "left").join(ended, "job_id", "left")
+            .select("job_id", "cluster_name", F.coalesce("running", "logged").alias("start"),
+                    F.coalesce("ended", F.lit(last)).alias("end"))
+            .where("start < end"))
+
+
+def hourly_load(spans: DataFrame) -> DataFrame:
+    """Per cluster and UTC hour: jobs active in it, the most at one moment, and their seconds in it.
+
+    Starts and ends are summed per moment before they are put in order, so a busy hour sorts
+    moments, not jobs.
+    """
+    hours = spans.select("cluster_name", "start", "end", F.explode(F.sequence(
+        F.floor(F.col("start") / HOUR_MICROS), F.floor((F.col("end") - 1) / HOUR_MICROS))).alias("hour"))
+    parts = hours.select("cluster_name", "hour", F.greatest("start", F.col("hour") * HOUR_MICROS).alias("start"),
+                         F.least("end", (F.col("hour") + 1) * HOUR_MICROS).alias("end"))
+    steps = parts.select("cluster_name", "hour", F.explode(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("step"), (F.col("end") - F.col("start")).alias("busy")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("step"), F.lit(0).cast("long").alias("busy")))).alias("e"))
+    moments = steps.groupBy("cluster_name", "hour", "e.at").agg(
+        F.sum("e.step").alias("step"), F.count_if(F.col("e.step") > 0).alias("jobs"), F.sum("e.busy").alias("busy"))
+    active = F.sum("step").over(Window.partitionBy("cluster_name", "hour").orderBy("at"))
+    return (moments.withColumn("active", active).groupBy("cluster_name", "hour")
+            .agg(F.sum("jobs").alias("jobs"), F.max("active").alias("peak"), (F.sum("busy") / 1e6).alias("busy_seconds"))
+            .withColumn("hour", F.timestamp_micros(F.col("hour") * HOUR_MICROS)))
+
+
+def cluster_load_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many jobs each cluster ran per hour, how many at once and for how long, to size clusters."""
+    return hourly_load(active_spans(read_table(spark, data_dir, "job_runs"), read_table(spark, data_dir, "job_logs")))
+
+
+CLUSTER_LOAD_BY_HOUR_SQL = f"""
+WITH {CURRENT_RUNS_CTE}, {DURATIONS_CTE},
+spans AS (
+  SELECT c.job_id, c.cluster_name,
+         coalesce((SELECT min(state_start) FROM job_runs r WHERE r.job_id = c.job_id AND r.state = 'RUNNING'),
+                  (SELECT min(ts) FROM job_logs l WHERE l.job_id = c.job_id)) AS a,
+         coalesce(d.ended_at, (SELECT max(listed_at) FROM job_runs)) AS b
+  FROM current_runs c LEFT JOIN durations d ON c.job_id = d.job_id),
+hours AS (
+  SELECT cluster_name, h AS hour, greatest(epoch_us(a), h * 3600000000) AS a, least(epoch_us(b), (h + 1) * 3600000000) AS b
+  FROM (SELECT *, unnest(range(epoch_us(a) // 3600000000, (epoch_us(b) - 1) // 3600000000 + 1)) AS h FROM spans WHERE a < b)),
+events AS (SELECT cluster_name, hour, a AS t, 1 AS step FROM hours UNION ALL SELECT cluster_name, hour, b, -1 FROM hours),
+peaks AS (
+  SELECT cluster_name, hour, max(active) AS peak
+  FROM (SELECT *, sum(step) OVER (PARTITION BY cluster_name, hour ORDER BY t, step ROWS UNBOUNDED PRECEDING) AS active FROM events)
+  GROUP BY ALL)
+SELECT h.cluster_name, make_timestamptz(h.hour * 3600000000) AS hour, count(*) AS jobs, CAST(max(p.peak) AS BIGINT) AS peak,
+       CAST(sum(b - a) AS DOUBLE) / 1e6 AS busy_seconds
+FROM hours h JOIN peaks p ON h.cluster_name IS NOT DISTINCT FROM p.cluster_name AND h.hour = p.hour GROUP BY h.cluster_name, h.hour
+"""

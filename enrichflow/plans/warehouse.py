@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichflow.operators.enrich import build_lookup
+from enrichflow.operators.enrich import build_lookup, stored_side
 from enrichflow.session import work_dir
 from enrichflow.sinks.state import insert_new, merge_latest
 from enrichflow.sources.query import materialize, read_query
@@ -96,3 +96,37 @@ FROM (SELECT *, row_number() OVER (PARTITION BY name
       FROM person_table)
 WHERE rn = 1
 """
+
+
+def load_audit(table: DataFrame) -> DataFrame:
+    """Per load of a person table: its time, rows, null names, distinct names and names no earlier load has."""
+    loads = stored_side(table.groupBy("load_job").agg(
+        F.min("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("name").isNull()).alias("null_names")))
+    names = table.where(F.col("name").isNotNull()).select("load_job", "name").distinct()
+    times = loads.select(F.col("load_job").alias("of"), F.col("loaded_at").alias("at"))
+    first = (names.join(times, F.col("load_job").eqNullSafe(F.col("of")))
+             .groupBy("name").agg(F.min(F.struct("at", "load_job")).alias("first")))
+    counts = (names.select("load_job", F.lit(1).alias("names"), F.lit(0).alias("new_names"))
+              .union(first.select("first.load_job", F.lit(0), F.lit(1)))
+              .groupBy(F.col("load_job").alias("of")).agg(F.sum("names").alias("names"), F.sum("new_names").alias("new_names")))
+    return (loads.join(counts, F.col("load_job").eqNullSafe(F.col("of")), "left").drop("of")
+            .fillna(0, subset=["names", "new_names"]))
+
+
+def warehouse_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each load added to the warehouse person table, to spot empty, repeated or odd loads."""
+    return load_audit(read_table(spark, data_dir, "person_table").select("name", "load_job", "loaded_at"))
+
+
+WAREHOUSE_LOAD_AUDIT_SQL = """
+WITH loads AS (SELECT load_job, min(loaded_at) AS loaded_at, count(*) AS rows,
+                      count(*) FILTER (WHERE name IS NULL) AS null_names, count(DISTINCT name) AS names
+               FROM person_table GROUP BY load_job),
+firsts AS (SELECT name, l.load_job,
+                  row_number() OVER (PARTITION BY name ORDER BY l.loaded_at, l.load_job) AS rn
+           FROM person_table p JOIN loads l ON p.load_job IS NOT DISTINCT FROM l.load_job WHERE name IS NOT NULL)
+SELECT load_job, loaded_at, rows, null_names, names,
+       (SELECT count(*) FROM firsts f WHERE f.rn = 1 AND f.load_job IS NOT DISTINCT FROM loads.load_job) AS new_names
+FROM loads
+"""

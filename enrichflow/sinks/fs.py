@@ -36,9 +36,3 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs.mkdirs(jdst.getParent())
     if not fs.rename(jsrc, jdst):
         raise OSError(f"could not rename {src} to {dst}")
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (staging left by a failed step)."""
-    fs, jpath = _fs(spark, path)
-    fs.delete(jpath, True)

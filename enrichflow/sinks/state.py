@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichflow.operators.enrich import fits_broadcast
+from enrichflow.operators.enrich import stored_side
 from enrichflow.operators.latest import keep_latest
 from enrichflow.sinks import fs
 
@@ -64,8 +64,7 @@ def _null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str], pre
 
 
 def merge_latest(updates: DataFrame, root: str, keys: Sequence[str], order: str | Sequence[str],
-                 columns: Sequence[str] | None = None,
-                 max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                 columns: Sequence[str] | None = None) -> DataFrame:
     """Upsert ``updates`` into the state table: per key keep the row with the greatest ``order``.
 
     Known keys are updated only by a strictly newer row (an older or repeated
@@ -73,11 +72,10 @@ def merge_latest(updates: DataFrame, root: str, keys: Sequence[str], order: str
     new version); rows tied on ``order`` are ranked by their remaining columns,
     as in :func:`keep_latest`; new keys are inserted; null is a key like any other.
 
-    A batch that is proven small is broadcast: the state is probed once to
-    drop incoming rows that are not newer than the stored ones, and once more
-    to drop the keys being replaced, so the state itself is never shuffled.
-    A larger batch is merged by one aggregation over state and batch.
-    Returns the current state.
+    The reduced batch is stored first.  The state is probed once to drop incoming rows
+    that are not newer than the stored ones, and once more to drop the keys being
+    replaced; as Spark knows the batch's size, it broadcasts a small one and leaves the
+    state unshuffled.  Returns the current state.
     """
     spark = updates.sparkSession
     columns = list(columns) if columns is not None else list(updates.columns)
@@ -88,27 +86,23 @@ def merge_latest(updates: DataFrame, root: str, keys: Sequence[str], order: str
     state = read_state(spark, root)
     if state is None:
         return commit_state(latest, root)
-    # The reduced batch is read by the size check, the probe and the change set.
-    latest = latest.checkpoint(eager=True)
+    latest = stored_side(latest)
     state = state.select(*columns)
-    if not fits_broadcast(latest, max_broadcast_rows):
-        merged = keep_latest(state.unionByName(latest), keys, order, value_cols).select(*columns)
-        return commit_state(merged, root)
     rank = F.struct(*order, *rest)
     incoming = latest.select(*[F.col(k).alias(f"__in_{k}") for k in keys],
                              rank.alias("__in_rank"))
     stored = state.select(*keys, rank.alias("__rank"))
     # Incoming rows whose key is stored with an equal or later version change nothing.
-    stale = (stored.join(F.broadcast(incoming), _null_safe_match(stored, incoming, keys, "__in_"))
+    stale = (stored.join(incoming, _null_safe_match(stored, incoming, keys, "__in_"))
              .where(F.col("__in_rank") <= F.col("__rank"))
              .select(*[F.col(f"__in_{k}").alias(f"__stale_{k}") for k in keys]))
-    changes = latest.join(F.broadcast(stale), _null_safe_match(latest, stale, keys, "__stale_"),
+    changes = latest.join(stale, _null_safe_match(latest, stale, keys, "__stale_"),
                           "left_anti")
-    changes = changes.checkpoint(eager=True)
+    changes = stored_side(changes)
     if changes.isEmpty():
         return state
     replaced = changes.select(*[F.col(k).alias(f"__new_{k}") for k in keys])
-    kept = state.join(F.broadcast(replaced), _null_safe_match(state, replaced, keys, "__new_"),
+    kept = state.join(replaced, _null_safe_match(state, replaced, keys, "__new_"),
                       "left_anti")
     return commit_state(kept.unionByName(changes), root)
 
@@ -127,32 +121,25 @@ def read_parts(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     return reader.parquet(*parts)
 
 
-def insert_new(rows: DataFrame, root: str, keys: Sequence[str],
-               max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def insert_new(rows: DataFrame, root: str, keys: Sequence[str]) -> DataFrame:
     """Add to the append-only table at ``root`` only rows whose key (null equal to null)
     it does not hold yet, as a new part; return the whole table.
 
     Rows with a key repeated inside ``rows`` keep one of them.  A rerun with the
     same rows adds nothing.  Each run writes only its new rows; the stored parts
-    are read for their key columns only, and a batch proven small is broadcast
-    against them so they are not shuffled.
+    are read for their key columns only, and not shuffled if Spark can broadcast the
+    stored batch.
     """
     spark = rows.sparkSession
     fresh = rows.dropDuplicates(list(keys))
     held = read_parts(spark, root, rows.schema)
     if held is not None:
-        # The batch is read by the size check, the probe and the insert.
-        fresh = fresh.checkpoint(eager=True)
+        fresh = stored_side(fresh)
         held = held.select(*keys)
-        small = fits_broadcast(fresh, max_broadcast_rows)
-        if small:
-            # Only the batch's keys that are already held; at most the batch's size.
-            probe = fresh.select(*[F.col(k).alias(f"__in_{k}") for k in keys])
-            known = (held.join(F.broadcast(probe), _null_safe_match(held, probe, keys, "__in_"))
-                     .select(*[F.col(f"__in_{k}").alias(f"__held_{k}") for k in keys]))
-            known = F.broadcast(known)
-        else:
-            known = held.select(*[F.col(k).alias(f"__held_{k}") for k in keys])
+        probe = fresh.select(*[F.col(k).alias(f"__in_{k}") for k in keys])
+        # Only the batch's keys that are already held; at most the batch's size.
+        known = (held.join(probe, _null_safe_match(held, probe, keys, "__in_"))
+                 .select(*[F.col(f"__in_{k}").alias(f"__held_{k}") for k in keys]))
         fresh = fresh.join(known, _null_safe_match(fresh, known, keys, "__held_"), "left_anti")
     number = _next_number(spark, root, "part=")
     fresh.write.mode("errorifexists").parquet(f"{root}/part={number:06d}")

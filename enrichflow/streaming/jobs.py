@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from enrichflow.functions.paths import FEED_FILE_GLOB
 from enrichflow.functions.text import matches_any
-from enrichflow.operators.enrich import fits_broadcast
+from enrichflow.operators.enrich import stored_side
 from enrichflow.plans.ingest import LOADED_COLUMNS, enrich_records, with_file_position
 from enrichflow.plans.landing import dedup_landed
 from enrichflow.plans.logs import DEFAULT_LOGGER_PATTERNS
@@ -217,7 +217,8 @@ def run_landing_dedup(records: DataFrame, checkpoint: str, out_root: str,
         final = f"{out_root}/batch={batch_id}"
         if fs.exists(spark, final):
             return
-        firsts = dedup_landed_keys(batch).withColumn("origin_dir", _folder("origin_path"))
+        # Stored once: the folders, the probe of seen keys and the output all read it.
+        firsts = stored_side(dedup_landed_keys(batch).withColumn("origin_dir", _folder("origin_path")))
         if fs.list_names(spark, seen_root):
             # Partition filters: only the seen keys of the folders this batch touches.
             folders = sorted(r.origin_dir for r in firsts.select("origin_dir").distinct().collect())
@@ -225,10 +226,9 @@ def run_landing_dedup(records: DataFrame, checkpoint: str, out_root: str,
                     .where((F.col("batch") < batch_id) & F.col("origin_dir").isin(folders))
                     .select("origin_dir", "origin_path", "file_row"))
             origin = ["origin_dir", "origin_path", "file_row"]
-            if fits_broadcast(firsts):
-                # Probe the stored keys with the (small) batch instead of shuffling them.
-                seen = F.broadcast(seen.join(F.broadcast(firsts.select(*origin)), origin, "left_semi"))
-            firsts = firsts.join(seen, origin, "left_anti")
+            # Spark broadcasts a small batch to the seen keys instead of shuffling them.
+            known = seen.join(firsts.select(*origin), origin, "left_semi")
+            firsts = firsts.join(known, origin, "left_anti")
         staging = f"{out_root}/_staging/{batch_id}"
         firsts.drop("origin_dir").write.mode("overwrite").parquet(staging)
         fresh = spark.read.parquet(staging)
@@ -278,13 +278,12 @@ def run_landing_enrich_load(files: DataFrame, person_table: DataFrame, checkpoin
     ``<target_root>/batches/<n>``; a replayed batch that was already published
     is skipped, so every record of every file lands exactly once.  The record
     count of each batch is written beside it (``count``).  The name lookup is
-    materialized once when the query starts and broadcast to every batch; a
+    stored once when the query starts, with one row per name; a
     restart picks up a newer person table.
     """
     spark = files.sparkSession
     scratch = f"{target_root}/_scratch/{uuid.uuid4().hex}"
     names = materialize(name_lookup(person_table, f"{scratch}/query"), f"{scratch}/map")
-    small = fits_broadcast(names)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         final = f"{target_root}/batches/{batch_id}"
@@ -292,7 +291,7 @@ def run_landing_enrich_load(files: DataFrame, person_table: DataFrame, checkpoin
             return
         staging = f"{target_root}/_staging/{batch_id}"
         rows = enrich_records(with_file_position(batch, landing_root), names,
-                              broadcast=small).select(*LOADED_COLUMNS)
+                              broadcast=False, unique=True).select(*LOADED_COLUMNS)
         rows.write.mode("overwrite").parquet(f"{staging}/data")
         written = spark.read.parquet(f"{staging}/data")
         counted = written.agg(F.count(F.lit(1)).alias("processed")).withColumn(

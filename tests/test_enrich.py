@@ -88,21 +88,18 @@ def test_lookup_keeps_rows_and_equals_dict_get(spark, table, probe):
         assert row.v == mapping.get(row.k, "UNKNOWN")
 
 
-def test_lookup_beyond_the_broadcast_bound_is_a_shuffle_join_with_the_same_rows(spark):
+def test_the_join_follows_the_stored_size_with_the_same_rows(spark):
     table = spark.createDataFrame([("a", "x"), ("b", None), (None, "n")], "k string, v string")
     probe = spark.createDataFrame([("a",), ("b",), ("c",), (None,)], "k string")
-    small = lookup(probe, table, "k", "v", max_rows=10)
-    large = lookup(probe, table, "k", "v", max_rows=1)
-    def hinted(df):
-        return "strategy=broadcast" in df._jdf.queryExecution().optimizedPlan().toString()
-    assert hinted(small) and not hinted(large)
-    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, large.collect()), key=str)
-
-
-def test_broadcast_bound_counts_row_width(spark):
-    from enrichflow.operators.enrich import estimated_row_bytes, fits_broadcast
-    narrow = spark.createDataFrame([(i,) for i in range(50)], "k int")
-    wide = spark.createDataFrame([(i, "x", b"y") for i in range(50)], "k int, s string, b binary")
-    assert estimated_row_bytes(narrow.schema) < estimated_row_bytes(wide.schema)
-    assert fits_broadcast(narrow, max_rows=100, max_bytes=100 * estimated_row_bytes(narrow.schema))
-    assert not fits_broadcast(wide, max_rows=100, max_bytes=40 * estimated_row_bytes(wide.schema))
+
+    def planned(threshold):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        try:
+            df = lookup(probe, table, "k", "v")
+            return df._jdf.queryExecution().sparkPlan().toString(), sorted(map(tuple, df.collect()), key=str)
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+    small, large = planned("10MB"), planned("1")
+    assert "BroadcastHashJoin" in small[0] and "SortMergeJoin" in large[0]
+    assert small[1] == large[1]

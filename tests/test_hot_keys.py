@@ -42,7 +42,7 @@ def test_lookup_beyond_the_bound_splits_the_hot_partition(spark):
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
-        enriched = lookup(facts, table, "k", "label", max_rows=1)
+        enriched = lookup(facts, table, "k", "label")
         rows = enriched.collect()
         plan = enriched._jdf.queryExecution().executedPlan().toString()
     finally:

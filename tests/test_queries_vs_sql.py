@@ -20,6 +20,8 @@ CASES = [
     (runs.failed_runs_by_label_day, runs.FAILED_RUNS_BY_LABEL_DAY_SQL),
     (runs.latest_run_per_label, runs.LATEST_RUN_PER_LABEL_SQL),
     (runs.stalled_runs, runs.STALLED_RUNS_SQL),
+    (runs.label_outages, runs.LABEL_OUTAGES_SQL),
+    (runs.cluster_load_by_hour, runs.CLUSTER_LOAD_BY_HOUR_SQL),
     (logs.log_dedup, logs.LOG_DEDUP_SQL),
     (logs.log_counts_per_run, logs.LOG_COUNTS_PER_RUN_SQL),
     (logs.hourly_logger_volume, logs.HOURLY_LOGGER_VOLUME_SQL),
@@ -51,6 +53,7 @@ CASES = [
     (warehouse.warehouse_name_lookup, warehouse.WAREHOUSE_NAME_LOOKUP_SQL),
     (warehouse.name_lookup_refresh, warehouse.NAME_LOOKUP_REFRESH_SQL),
     (warehouse.lookup_duplicate_keys, warehouse.LOOKUP_DUPLICATE_KEYS_SQL),
+    (warehouse.warehouse_load_audit, warehouse.WAREHOUSE_LOAD_AUDIT_SQL),
     (warehouse.person_current_upsert, warehouse.PERSON_CURRENT_UPSERT_SQL),
 ]
 

@@ -103,33 +103,35 @@ def test_person_upsert_keeps_latest_and_is_idempotent(spark):
     assert refresh_name_lookup(older, lookup_root).count() == 4
 
 
-def test_merge_paths_agree(spark):
+def test_merge_agrees_with_and_without_broadcasts(spark):
     schema = "k string, v string, t int"
     batches = [[("a", "a1", 1), ("b", "b1", 1), (None, "n1", 1)],
                [("a", "a0", 0), ("b", "b2", 2), ("c", "c1", 1)],
                [("a", "a0", 0), (None, "n2", 2), ("c", "c1", 1)]]
     results = []
-    for bound in (1_000_000, 0):
+    for threshold in ("10MB", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
         root = work_dir(spark, "test_merge_paths")
         state = None
         for rows in batches:
-            state = merge_latest(spark.createDataFrame(rows, schema), root, ["k"], ["t"],
-                                 max_broadcast_rows=bound)
+            state = merge_latest(spark.createDataFrame(rows, schema), root, ["k"], ["t"])
         results.append(sorted((r.k or "", r.v, r.t) for r in state.collect()))
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert results[0] == results[1] == [("", "n2", 2), ("a", "a1", 1), ("b", "b2", 2), ("c", "c1", 1)]
 
 
-def test_insert_new_paths_agree(spark):
+def test_insert_new_agrees_with_and_without_broadcasts(spark):
     schema = "name string, uname string"
     batches = [[("a", "A"), (None, None)], [("a", "A"), ("b", "B"), (None, None)], [("c", "C")]]
     results = []
-    for bound in (1_000_000, 0):
+    for threshold in ("10MB", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
         root = work_dir(spark, "test_insert_paths")
         table = None
         for rows in batches:
-            table = insert_new(spark.createDataFrame(rows, schema), root, ["name"],
-                               max_broadcast_rows=bound)
+            table = insert_new(spark.createDataFrame(rows, schema), root, ["name"])
         results.append(sorted((r.name or "", r.uname or "") for r in table.collect()))
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert results[0] == results[1] == [("", ""), ("a", "A"), ("b", "B"), ("c", "C")]
 
 
@@ -147,3 +149,11 @@ def test_writes_continue_after_a_killed_one(spark):
             "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/{name}{'2' if name == 'v=' else '000002'}")
         held = {r.k: r.n for r in write(newer, root).collect()}
         assert held == ({"a": 2, "b": 1} if name == "v=" else {"a": 1, "b": 1})
+
+
+def test_a_repeated_batch_leaves_one_version(spark):
+    from enrichflow.sinks import fs
+    root = work_dir(spark, "test_repeated_batch")
+    for _ in range(3):
+        merge_latest(spark.createDataFrame([("a", 1), (None, 2)], "k string, t int"), root, ["k"], ["t"])
+    assert fs.list_names(spark, root) == ["v=1"]
