@@ -43,8 +43,12 @@ def feed_only(records: DataFrame, glob: str = FEED_FILE_GLOB) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (file_path, file_row): listing repeats removed."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One row per (file_path, file_row): listing repeats removed.
+
+    Repeats are few, so rows are dealt out by key first: they are sorted once, after the
+    shuffle, and not before it as well.
+    """
+    return records.repartition(*RECORD_KEY).dropDuplicates(RECORD_KEY)
 
 
 def _feed_records(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
@@ -78,14 +82,19 @@ FROM feed GROUP BY 1
 def daily_feed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC landing day: files, records, distinct names and records whose name the
     warehouse person table does not hold (null equal to null)."""
-    feed = _feed_records(spark, data_dir, ["name", "landed_at"])
-    names = read_table(spark, data_dir, "person_table").select("name")
-    flagged = hit_flag(feed, names, "name", out="known")
-    return (flagged.groupBy(utc_date("landed_at").alias("day"))
-            .agg(F.count_distinct("file_path").alias("files"),
-                 F.count(F.lit(1)).alias("records"),
-                 F.count_distinct("name").alias("names"),
-                 F.count_if(~F.col("known")).alias("unknown")))
+    day = utc_date("landed_at").alias("day")
+    zero = F.lit(0).cast("long")
+    per_name = (_feed_records(spark, data_dir, ["name", "landed_at"]).groupBy(day, "name")
+                .agg(F.count(F.lit(1)).alias("records")))
+    known = read_table(spark, data_dir, "person_table").select("name")
+    by_name = hit_flag(per_name, known, "name", out="known").select(
+        "day", zero.alias("files"), "records", F.col("name").isNotNull().cast("long").alias("names"),
+        F.when(F.col("known"), zero).otherwise(F.col("records")).alias("unknown"))
+    # Repeated rows do not change which files landed on a day.
+    by_file = (feed_only(_records(spark, data_dir)).select(day, "file_path").distinct()
+               .select("day", F.lit(1).cast("long"), zero, zero, zero))
+    counts = ["files", "records", "names", "unknown"]
+    return by_name.union(by_file).groupBy("day").agg(*[F.sum(c).alias(c) for c in counts])
 
 
 DAILY_FEED_SUMMARY_SQL = f"""
@@ -131,9 +140,10 @@ def dedup_landed(records: DataFrame) -> DataFrame:
     """One row per origin (origin_path, file_row): the copy that landed first.
 
     Listing repeats and re-sent files collapse; ties on landed_at go to the
-    least file_path.  An aggregation, so copies combine map-side.
+    least file_path.  Rows are dealt out by origin first, so payloads are sorted once.
     """
-    with_origin = records.withColumn("origin_path", origin_path("file_path"))
+    with_origin = (records.withColumn("origin_path", origin_path("file_path"))
+                   .repartition("origin_path", "file_row"))
     kept = keep_earliest(with_origin, ["origin_path", "file_row"], ["landed_at", "file_path"],
                          ["name", "body", "written_at", "landed_at", "file_path"])
     return kept.select("origin_path", "file_row", "name", "body", "written_at", "landed_at")

@@ -40,9 +40,12 @@ LATE_AFTER_SECONDS = 60
 
 
 def distinct_lines(logs: DataFrame, columns: Sequence[str] = LOG_COLUMNS) -> DataFrame:
-    """One row per insert_id with ``columns`` (insert_id is always kept)."""
+    """One row per insert_id with ``columns`` (insert_id is always kept).
+
+    Repeats are few, so lines are dealt out by id first and sorted once, after the shuffle.
+    """
     cols = ["insert_id", *[c for c in columns if c != "insert_id"]]
-    return logs.select(*cols).dropDuplicates(["insert_id"])
+    return logs.select(*cols).repartition("insert_id").dropDuplicates(["insert_id"])
 
 
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:

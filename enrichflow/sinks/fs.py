@@ -29,6 +29,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` and its parents; an existing folder stays as it is."""
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst`` (a single rename: atomic on HDFS and local disks)."""
     fs, jsrc = _fs(spark, src)

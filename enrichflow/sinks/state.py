@@ -1,18 +1,18 @@
 """Current-state tables kept as numbered, immutable Parquet versions.
 
-Plain Parquet folders cannot update rows in place, so a merge writes the new
-state as the next version folder ``<root>/v=<n>`` and readers take the highest
-complete version (one holding Spark's ``_SUCCESS`` marker).  A failed merge
-leaves an incomplete folder that readers ignore.  The state is one row per key,
-far smaller than the data feeding it, so rewriting it per batch is cheap next to
-reading the batch.
+Plain Parquet folders cannot update rows in place, so every change writes the next
+version folder ``<root>/v=<n>`` and readers take the highest complete one.  A version is
+either a whole table, or, for merged tables, the buckets of keys that the merge changed
+(``data``) with the list of which version holds each bucket (``buckets``, written last).
+A merge of a few keys thus rewrites a few buckets and leaves the files of the others in
+place.  A failed merge leaves an incomplete folder that readers ignore.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichflow.operators.enrich import stored_side
@@ -20,10 +20,15 @@ from enrichflow.operators.latest import keep_latest
 from enrichflow.sinks import fs
 
 
+#: Buckets of a new merged table, by a hash of the key.
+BUCKETS = 32
+
+
 def _versions(spark: SparkSession, root: str) -> list[int]:
     found = []
     for name in fs.list_names(spark, root):
-        if name.startswith("v=") and name[2:].isdigit() and fs.exists(spark, f"{root}/{name}/_SUCCESS"):
+        if name.startswith("v=") and name[2:].isdigit() and any(
+                fs.exists(spark, f"{root}/{name}/{marker}") for marker in ("_SUCCESS", "buckets/_SUCCESS")):
             found.append(int(name[2:]))
     return sorted(found)
 
@@ -44,15 +49,39 @@ def read_state(spark: SparkSession, root: str) -> DataFrame | None:
     version = current_version(spark, root)
     if version is None:
         return None
+    if fs.exists(spark, f"{root}/v={version}/buckets"):
+        return _read_buckets(spark, root, _holders(spark, root, version))
     return spark.read.parquet(f"{root}/v={version}")
 
 
-def commit_state(df: DataFrame, root: str) -> DataFrame:
-    """Write ``df`` as the next version of the state table and return it read back."""
-    spark = df.sparkSession
-    path = f"{root}/v={_next_number(spark, root, 'v=')}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+def _holders(spark: SparkSession, root: str, version: int) -> dict[int, int]:
+    """Per bucket of a merged table, the version that holds it, or 0 while it has no rows."""
+    return {r.bucket: r.version for r in spark.read.parquet(f"{root}/v={version}/buckets").collect()}
+
+
+def _read_buckets(spark: SparkSession, root: str, holders: dict[int, int]) -> DataFrame:
+    return spark.read.parquet(*[f"{root}/v={v}/data/__bucket={b}" for b, v in holders.items() if v])
+
+
+def _bucket(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _distinct_buckets(df: DataFrame, keys: Sequence[str], buckets: int) -> list[int]:
+    return [r[0] for r in df.select(_bucket(keys, buckets)).distinct().collect()]
+
+
+def _commit_buckets(rows: DataFrame, root: str, keys: Sequence[str], holders: dict[int, int],
+                    changed: Sequence[int]) -> DataFrame:
+    """Write ``rows``, all that the ``changed`` buckets hold now, as the next version; return the table."""
+    spark = rows.sparkSession
+    number = _next_number(spark, root, "v=")
+    path = f"{root}/v={number}"
+    (rows.withColumn("__bucket", _bucket(keys, len(holders))).hint("rebalance", "__bucket")
+     .write.mode("errorifexists").partitionBy("__bucket").parquet(f"{path}/data"))
+    holders = holders | {b: number for b in changed}
+    spark.createDataFrame(list(holders.items()), "bucket int, version int").coalesce(1).write.parquet(f"{path}/buckets")
+    return _read_buckets(spark, root, holders)
 
 
 def _null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str):
@@ -72,22 +101,28 @@ def merge_latest(updates: DataFrame, root: str, keys: Sequence[str], order: str
     new version); rows tied on ``order`` are ranked by their remaining columns,
     as in :func:`keep_latest`; new keys are inserted; null is a key like any other.
 
-    The reduced batch is stored first.  The state is probed once to drop incoming rows
-    that are not newer than the stored ones, and once more to drop the keys being
-    replaced; as Spark knows the batch's size, it broadcasts a small one and leaves the
-    state unshuffled.  Returns the current state.
+    The reduced batch is stored first.  Only the buckets it touches are read: once to drop
+    incoming rows that are not newer than the stored ones, and once more to rewrite those
+    whose keys change; as Spark knows the batch's size, it broadcasts a small one and leaves
+    the state unshuffled.  Returns the current state; an empty batch on no state is returned
+    as it is.
     """
     spark = updates.sparkSession
+    keys = list(keys)
     columns = list(columns) if columns is not None else list(updates.columns)
     order = [order] if isinstance(order, str) else list(order)
     value_cols = [c for c in columns if c not in keys]
     rest = [c for c in value_cols if c not in order]
-    latest = keep_latest(updates.select(*columns), keys, order, value_cols).select(*columns)
-    state = read_state(spark, root)
-    if state is None:
-        return commit_state(latest, root)
-    latest = stored_side(latest)
-    state = state.select(*columns)
+    latest = stored_side(keep_latest(updates.select(*columns), keys, order, value_cols).select(*columns))
+    version = current_version(spark, root)
+    holders = dict.fromkeys(range(BUCKETS), 0) if version is None else _holders(spark, root, version)
+    touched = _distinct_buckets(latest, keys, len(holders))
+    stored_in = {b: holders[b] for b in touched if holders[b]}
+    if not touched:
+        return latest if version is None else _read_buckets(spark, root, holders)
+    if not stored_in:
+        return _commit_buckets(latest, root, keys, holders, touched)
+    state = _read_buckets(spark, root, stored_in).select(*columns)
     rank = F.struct(*order, *rest)
     incoming = latest.select(*[F.col(k).alias(f"__in_{k}") for k in keys],
                              rank.alias("__in_rank"))
@@ -99,12 +134,16 @@ def merge_latest(updates: DataFrame, root: str, keys: Sequence[str], order: str
     changes = latest.join(stale, _null_safe_match(latest, stale, keys, "__stale_"),
                           "left_anti")
     changes = stored_side(changes)
-    if changes.isEmpty():
-        return state
-    replaced = changes.select(*[F.col(k).alias(f"__new_{k}") for k in keys])
-    kept = state.join(replaced, _null_safe_match(state, replaced, keys, "__new_"),
-                      "left_anti")
-    return commit_state(kept.unionByName(changes), root)
+    changed = _distinct_buckets(changes, keys, len(holders))
+    if not changed:
+        return _read_buckets(spark, root, holders)
+    rewritten = {b: holders[b] for b in changed if holders[b]}
+    if rewritten:
+        state = _read_buckets(spark, root, rewritten).select(*columns)
+        replaced = changes.select(*[F.col(k).alias(f"__new_{k}") for k in keys])
+        kept = state.join(replaced, _null_safe_match(state, replaced, keys, "__new_"), "left_anti")
+        changes = kept.unionByName(changes)
+    return _commit_buckets(changes, root, keys, holders, changed)
 
 
 def _parts(spark: SparkSession, root: str) -> list[str]:

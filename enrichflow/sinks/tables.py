@@ -31,18 +31,30 @@ def append_table(df: DataFrame, table: str, location: str | None = None) -> None
     writer.saveAsTable(table)
 
 
+def add_missing_columns(df: DataFrame, table: str) -> None:
+    """Add to ``table`` the columns of ``df`` that it lacks; they are null in the rows it holds."""
+    spark = df.sparkSession
+    held = {c.lower() for c in spark.table(table).columns}
+    missing = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name.lower() not in held]
+    if missing:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(missing)})")
+
+
 def staged_append(df: DataFrame, table: str, staging_dir: str,
-                  location: str | None = None) -> DataFrame:
+                  location: str | None = None, add_columns: bool = False) -> DataFrame:
     """Stage all rows of ``df`` as Snappy Parquet, then append the staged rows to ``table``.
 
     Returns the staged rows: exactly the rows this run added.  The staging
     folder is a fresh sub-folder of ``staging_dir`` and is kept so the returned
-    DataFrame stays readable.
+    DataFrame stays readable.  With ``add_columns``, columns that an existing table lacks
+    are added to it once the rows are staged.
     """
     spark = df.sparkSession
     staged_path = f"{staging_dir.rstrip('/')}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").option("compression", "snappy").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
+    if add_columns and _table_exists(spark, table):
+        add_missing_columns(staged, table)
     append_table(staged, table, location)
     return staged
 

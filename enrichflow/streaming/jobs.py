@@ -5,7 +5,7 @@ progress and state in ``checkpoint`` and writes through a sink that tolerates a
 replayed micro-batch: Spark's file sink, or a ``foreachBatch`` writer keyed by
 the batch id.  ``available_now=True`` processes everything present and stops,
 which suits scheduled runs; otherwise the query keeps running and the caller
-owns it.
+owns it.  An output folder belongs to one checkpoint; a second one is refused.
 """
 
 from __future__ import annotations
@@ -59,6 +59,22 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType, fmt: str =
     return reader.load(folder)
 
 
+def _claim(spark: SparkSession, checkpoint: str, output: str) -> None:
+    """Tie an output folder to the checkpoint that fills it.
+
+    Batches are numbered per checkpoint.  Under a new checkpoint the numbers start again, and
+    batches whose number the output already holds would be skipped, so that raises instead.
+    """
+    own = fs.list_names(spark, f"{checkpoint}/output_id")
+    held = fs.list_names(spark, f"{output}/_output_id")
+    if held and held != own:
+        raise ValueError(f"{output} holds the output of another checkpoint than {checkpoint}; "
+                         "start a new checkpoint with a new output folder")
+    token = own[0] if own else uuid.uuid4().hex
+    fs.make_folder(spark, f"{checkpoint}/output_id/{token}")
+    fs.make_folder(spark, f"{output}/_output_id/{token}")
+
+
 def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
     if available_now:
         query.awaitTermination()
@@ -89,6 +105,7 @@ def number_counters(feed: DataFrame) -> DataFrame:
 def run_number_counters(feed: DataFrame, checkpoint: str, out_root: str,
                         available_now: bool = True) -> StreamingQuery:
     """Keep the running counters; each micro-batch publishes them as a new version."""
+    _claim(feed.sparkSession, checkpoint, out_root)
     writer = (number_counters(feed).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(_versioned_writer(out_root)))
     return _finish(_trigger(writer, available_now).start(), available_now)
@@ -115,6 +132,7 @@ def error_windows(logs: DataFrame) -> DataFrame:
 def run_error_windows(logs: DataFrame, checkpoint: str, out_root: str,
                       available_now: bool = True) -> StreamingQuery:
     """Maintain the error-window counts; each micro-batch publishes the full table."""
+    _claim(logs.sparkSession, checkpoint, out_root)
     writer = (error_windows(logs).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(_versioned_writer(out_root)))
     return _finish(_trigger(writer, available_now).start(), available_now)
@@ -136,6 +154,7 @@ def run_late_dropping_error_windows(logs: DataFrame, checkpoint: str, out_path:
                                     available_now: bool = True) -> StreamingQuery:
     """Append each closed window to Parquet files at ``out_path`` (exactly once); log how
     many lines arrived too late and were dropped."""
+    _claim(logs.sparkSession, checkpoint, out_path)
     writer = (late_dropping_error_windows(logs).writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", out_path))
     query = _finish(_trigger(writer, available_now).start(), available_now)
@@ -174,6 +193,7 @@ def tail_search(logs: DataFrame, runs: DataFrame, cluster: str, label: str, lo:
 def run_tail_search(lines: DataFrame, checkpoint: str, out_path: str,
                     available_now: bool = True) -> StreamingQuery:
     """Append matching lines to Parquet files at ``out_path``; a restart emits no line twice."""
+    _claim(lines.sparkSession, checkpoint, out_path)
     writer = (lines.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", out_path))
     return _finish(_trigger(writer, available_now).start(), available_now)
@@ -212,6 +232,7 @@ def run_landing_dedup(records: DataFrame, checkpoint: str, out_root: str,
     """
     spark = records.sparkSession
     seen_root = f"{checkpoint.rstrip('/')}/seen"
+    _claim(spark, checkpoint, out_root)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         final = f"{out_root}/batch={batch_id}"
@@ -282,6 +303,7 @@ def run_landing_enrich_load(files: DataFrame, person_table: DataFrame, checkpoin
     restart picks up a newer person table.
     """
     spark = files.sparkSession
+    _claim(spark, checkpoint, target_root)
     scratch = f"{target_root}/_scratch/{uuid.uuid4().hex}"
     names = materialize(name_lookup(person_table, f"{scratch}/query"), f"{scratch}/map")
 

@@ -109,3 +109,12 @@ def test_enrich_write_path_streams_records_through_a_broadcast(spark):
     record_side = plan.split("BroadcastExchange")[0]
     assert "Exchange" not in record_side.replace("BroadcastExchange", "")
     assert obs.get["processed"] == 5000
+
+
+@pytest.mark.parametrize("job", [
+    lambda s, d: landing.dedup_landed(s.read.parquet(f"{d}/person_records.parquet")),
+    landing.payload_text_decode, lambda s, d: logs.distinct_lines(s.read.parquet(f"{d}/job_logs.parquet"))])
+def test_payloads_are_sorted_and_shuffled_once(spark, sf001, job):
+    plan = _plan(job(spark, sf001))
+    assert plan.count("Exchange") == 1
+    assert plan.count("- Sort [") == 1

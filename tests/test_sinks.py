@@ -157,3 +157,30 @@ def test_a_repeated_batch_leaves_one_version(spark):
     for _ in range(3):
         merge_latest(spark.createDataFrame([("a", 1), (None, 2)], "k string, t int"), root, ["k"], ["t"])
     assert fs.list_names(spark, root) == ["v=1"]
+
+
+def test_a_merge_rewrites_only_the_buckets_it_changes(spark):
+    from enrichflow.sinks import fs
+    root = work_dir(spark, "test_partial_merge")
+    rows = spark.range(500).select(F.concat(F.lit("k"), "id").alias("k"), F.lit(1).alias("t"))
+    before = merge_latest(rows, root, ["k"], ["t"])
+    after = merge_latest(spark.createDataFrame([("k7", 2)], "k string, t int"), root, ["k"], ["t"])
+    assert len(fs.list_names(spark, f"{root}/v=2/data")) == 2  # one bucket and Spark's marker
+    assert len(set(before.inputFiles()) - set(after.inputFiles())) == 1
+    assert {r.k: r.t for r in after.collect()} == {f"k{i}": 2 if i == 7 else 1 for i in range(500)}
+
+
+def test_merging_nothing(spark):
+    root = work_dir(spark, "test_empty_merge")
+    empty = spark.createDataFrame([], "k string, t int")
+    assert merge_latest(empty, root, ["k"], ["t"]).count() == 0
+    merge_latest(spark.createDataFrame([("a", 1)], "k string, t int"), root, ["k"], ["t"])
+    assert [tuple(r) for r in merge_latest(empty, root, ["k"], ["t"]).collect()] == [("a", 1)]
+
+
+def test_append_adds_columns_that_the_table_lacks(spark):
+    table, work = _table_name(), work_dir(spark, "test_add_columns")
+    append_table(spark.createDataFrame([("a",)], "name string"), table, f"{work}/table")
+    newer = spark.createDataFrame([(1, "b")], "size int, name string")
+    staged_append(newer, table, f"{work}/staging", add_columns=True)
+    assert sorted(tuple(r) for r in spark.table(table).select("name", "size").collect()) == [("a", None), ("b", 1)]

@@ -6,6 +6,9 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from enrichflow.session import work_dir
 from enrichflow.sinks import fs
 from enrichflow.sinks.state import read_state
@@ -154,10 +157,8 @@ def test_landing_enrich_load_resumes_after_a_failed_batch(spark, monkeypatch):
 
     monkeypatch.setattr(fs, "rename", flaky_rename)
     stream = jobs.landing_files_stream(spark, landing, schema, max_files_per_trigger=1)
-    try:
+    with pytest.raises(StreamingQueryException):
         jobs.run_landing_enrich_load(stream, person_table, ck, target, landing)
-    except Exception:
-        pass
     monkeypatch.setattr(fs, "rename", real_rename)
     stream = jobs.landing_files_stream(spark, landing, schema, max_files_per_trigger=1)
     jobs.run_landing_enrich_load(stream, person_table, ck, target, landing)
@@ -166,3 +167,15 @@ def test_landing_enrich_load_resumes_after_a_failed_batch(spark, monkeypatch):
     assert rows == [("d=1/personrec-a-1k.snappy.avro", 0, "Ann", "ANN"),
                     ("d=1/personrec-a-1k.snappy.avro", 1, "", ""),
                     ("d=1/personrec-b-1k.snappy.avro", 0, "Bob", "UNKNOWN")]
+
+
+def test_output_of_another_checkpoint_is_refused(spark):
+    work = work_dir(spark, "test_stream_claim")
+    watched, out = f"{work}/in", f"{work}/out"
+    schema = spark.createDataFrame([], RECORDS).schema
+    _drop(spark, [("landing/personrec-1-1k.snappy.avro", 0, "a", b"x", T0, T0)], RECORDS, watched)
+    for _ in range(2):
+        jobs.run_landing_dedup(jobs.read_stream(spark, watched, schema), f"{work}/ck", out)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        jobs.run_landing_dedup(jobs.read_stream(spark, watched, schema), f"{work}/new", out)
+    assert jobs.read_landing_dedup(spark, out).count() == 1
