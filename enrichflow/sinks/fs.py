@@ -42,3 +42,22 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs.mkdirs(jdst.getParent())
     if not fs.rename(jsrc, jdst):
         raise OSError(f"could not rename {src} to {dst}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file; it appears under ``path`` only when complete."""
+    fs, jpath = _fs(spark, f"{path}.part")
+    out = fs.create(jpath, True)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    rename(spark, f"{path}.part", path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

@@ -3,17 +3,19 @@
 Plain Parquet folders cannot update rows in place, so every change writes the next
 version folder ``<root>/v=<n>`` and readers take the highest complete one.  A version is
 either a whole table, or, for merged tables, the buckets of keys that the merge changed
-(``data``) with the list of which version holds each bucket (``buckets``, written last).
+(``data``) with the list of which version holds each bucket (``buckets.json``, written last).
 A merge of a few keys thus rewrites a few buckets and leaves the files of the others in
 place.  A failed merge leaves an incomplete folder that readers ignore.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from enrichflow.operators.enrich import stored_side
 from enrichflow.operators.latest import keep_latest
@@ -21,14 +23,14 @@ from enrichflow.sinks import fs
 
 
 #: Buckets of a new merged table, by a hash of the key.
-BUCKETS = 32
+BUCKETS = 16
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
     found = []
     for name in fs.list_names(spark, root):
         if name.startswith("v=") and name[2:].isdigit() and any(
-                fs.exists(spark, f"{root}/{name}/{marker}") for marker in ("_SUCCESS", "buckets/_SUCCESS")):
+                fs.exists(spark, f"{root}/{name}/{marker}") for marker in ("_SUCCESS", "buckets.json")):
             found.append(int(name[2:]))
     return sorted(found)
 
@@ -49,18 +51,20 @@ def read_state(spark: SparkSession, root: str) -> DataFrame | None:
     version = current_version(spark, root)
     if version is None:
         return None
-    if fs.exists(spark, f"{root}/v={version}/buckets"):
+    if fs.exists(spark, f"{root}/v={version}/buckets.json"):
         return _read_buckets(spark, root, _holders(spark, root, version))
     return spark.read.parquet(f"{root}/v={version}")
 
 
 def _holders(spark: SparkSession, root: str, version: int) -> dict[int, int]:
     """Per bucket of a merged table, the version that holds it, or 0 while it has no rows."""
-    return {r.bucket: r.version for r in spark.read.parquet(f"{root}/v={version}/buckets").collect()}
+    return dict(enumerate(json.loads(fs.read_text(spark, f"{root}/v={version}/buckets.json"))))
 
 
-def _read_buckets(spark: SparkSession, root: str, holders: dict[int, int]) -> DataFrame:
-    return spark.read.parquet(*[f"{root}/v={v}/data/__bucket={b}" for b, v in holders.items() if v])
+def _read_buckets(spark: SparkSession, root: str, holders: dict[int, int],
+                  schema: StructType | None = None) -> DataFrame:
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*[f"{root}/v={v}/data/__bucket={b}" for b, v in holders.items() if v])
 
 
 def _bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -80,8 +84,8 @@ def _commit_buckets(rows: DataFrame, root: str, keys: Sequence[str], holders: di
     (rows.withColumn("__bucket", _bucket(keys, len(holders))).hint("rebalance", "__bucket")
      .write.mode("errorifexists").partitionBy("__bucket").parquet(f"{path}/data"))
     holders = holders | {b: number for b in changed}
-    spark.createDataFrame(list(holders.items()), "bucket int, version int").coalesce(1).write.parquet(f"{path}/buckets")
-    return _read_buckets(spark, root, holders)
+    fs.write_text(spark, f"{path}/buckets.json", json.dumps([holders[b] for b in range(len(holders))]))
+    return _read_buckets(spark, root, holders, rows.schema)
 
 
 def _null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str], prefix: str):
@@ -93,7 +97,7 @@ def _null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str], pre
 
 
 def merge_latest(updates: DataFrame, root: str, keys: Sequence[str], order: str | Sequence[str],
-                 columns: Sequence[str] | None = None) -> DataFrame:
+                 columns: Sequence[str] | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Upsert ``updates`` into the state table: per key keep the row with the greatest ``order``.
 
     Known keys are updated only by a strictly newer row (an older or repeated
@@ -104,8 +108,8 @@ def merge_latest(updates: DataFrame, root: str, keys: Sequence[str], order: str
     The reduced batch is stored first.  Only the buckets it touches are read: once to drop
     incoming rows that are not newer than the stored ones, and once more to rewrite those
     whose keys change; as Spark knows the batch's size, it broadcasts a small one and leaves
-    the state unshuffled.  Returns the current state; an empty batch on no state is returned
-    as it is.
+    the state unshuffled.  ``buckets`` counts for a new table only: give a very large one
+    more.  Returns the current state; an empty batch on no state is returned as it is.
     """
     spark = updates.sparkSession
     keys = list(keys)
@@ -115,14 +119,14 @@ def merge_latest(updates: DataFrame, root: str, keys: Sequence[str], order: str
     rest = [c for c in value_cols if c not in order]
     latest = stored_side(keep_latest(updates.select(*columns), keys, order, value_cols).select(*columns))
     version = current_version(spark, root)
-    holders = dict.fromkeys(range(BUCKETS), 0) if version is None else _holders(spark, root, version)
+    holders = dict.fromkeys(range(buckets), 0) if version is None else _holders(spark, root, version)
     touched = _distinct_buckets(latest, keys, len(holders))
     stored_in = {b: holders[b] for b in touched if holders[b]}
     if not touched:
-        return latest if version is None else _read_buckets(spark, root, holders)
+        return latest if version is None else _read_buckets(spark, root, holders, latest.schema)
     if not stored_in:
         return _commit_buckets(latest, root, keys, holders, touched)
-    state = _read_buckets(spark, root, stored_in).select(*columns)
+    state = _read_buckets(spark, root, stored_in, latest.schema)
     rank = F.struct(*order, *rest)
     incoming = latest.select(*[F.col(k).alias(f"__in_{k}") for k in keys],
                              rank.alias("__in_rank"))
@@ -136,10 +140,10 @@ def merge_latest(updates: DataFrame, root: str, keys: Sequence[str], order: str
     changes = stored_side(changes)
     changed = _distinct_buckets(changes, keys, len(holders))
     if not changed:
-        return _read_buckets(spark, root, holders)
+        return _read_buckets(spark, root, holders, latest.schema)
     rewritten = {b: holders[b] for b in changed if holders[b]}
     if rewritten:
-        state = _read_buckets(spark, root, rewritten).select(*columns)
+        state = _read_buckets(spark, root, rewritten, latest.schema)
         replaced = changes.select(*[F.col(k).alias(f"__new_{k}") for k in keys])
         kept = state.join(replaced, _null_safe_match(state, replaced, keys, "__new_"), "left_anti")
         changes = kept.unionByName(changes)
