@@ -10,11 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def keep(df: DataFrame, predicate: Column) -> DataFrame:
-    """Rows where ``predicate`` is true (false and null drop)."""
-    return df.where(predicate)
-
-
 def route(df: DataFrame, branches: Mapping[str, Column]) -> dict[str, DataFrame]:
     """One DataFrame per branch; each predicate is tested on its own, so a row may
     reach none, one or several branches."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from enrichflow.functions.text import strip_blanks
 from enrichflow.operators.enrich import broadcast_join, lookup, stored_side
-from enrichflow.operators.preview import log_preview, preview
+from enrichflow.operators.preview import log_preview
 from enrichflow.session import work_dir
 from enrichflow.sinks.tables import overwrite_table
 from enrichflow.sources.tables import read_table
@@ -42,12 +42,6 @@ def people_country_join(spark: SparkSession, data_dir: str, show: int = 20) -> D
     return joined
 
 
-def people_country_join_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """The first ``n`` rows of :func:`people_country_join`, by person_id."""
-    return preview(people_country_join(spark, data_dir, show=0), n,
-                   order_by=["person_id", "country"])
-
-
 PEOPLE_COUNTRY_JOIN_SQL = """
 SELECT p.person_id, p.name, p.city, c.country
 FROM persons p LEFT JOIN cities c ON p.city IS NOT DISTINCT FROM c.city
@@ -81,11 +75,6 @@ def people_country_lookup(spark: SparkSession, data_dir: str, show: int = 20) ->
     return enriched
 
 
-def people_country_lookup_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """The first ``n`` rows of :func:`people_country_lookup`, by person_id."""
-    return preview(people_country_lookup(spark, data_dir, show=0), n, order_by=["person_id"])
-
-
 PEOPLE_COUNTRY_LOOKUP_SQL = """
 WITH city_map AS (SELECT city, max(country) AS country, true AS hit FROM cities GROUP BY city)
 SELECT p.person_id, p.name, p.city, CASE WHEN m.hit THEN m.country ELSE 'UNKNOWN' END AS country
