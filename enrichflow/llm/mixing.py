@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from enrichflow.sources.tables import read_table
@@ -39,20 +39,31 @@ def shared_targets(sizes: Sequence[int], weights: Sequence[float], passes: int)
     return targets
 
 
+def _sized(docs: DataFrame, seed: int, *more: Column) -> DataFrame:
+    """Size and place in the shuffled order of every row; rows without an id are shuffled by their text."""
+    return docs.select(
+        "doc_id", F.col("source").cast("string").alias("source"),
+        F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
+        F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed))).alias("turn"),
+        *more).withColumn("part", F.pmod("turn", F.lit(PARTS)))
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), passes: int = 3, seed: int = 17) -> DataFrame:
     """How often the mix takes each document: ``doc_id, source, size, source_size, target, copies``.
 
     ``size`` counts the words of the text (0 for null).  Sources take the ``weights`` in order of
     their names, null last, over and over; together they are to fill as many words as ``docs``
     has.  Documents are taken whole, so a source can miss its target by about one document.
-    The result depends only on ids, sources and sizes.  Rows that repeat an id, a source and a
-    size are taken or left together at the end of the budget.  One row per source comes to the
+    The result depends only on ids, sources and sizes, and on the texts of rows without an id.
+    Every row counts on its own, also if it repeats another.  One row per source comes to the
     driver.  Empty documents are taken with their neighbours and add nothing.
     """
-    sized = (docs.select("doc_id", F.col("source").cast("string").alias("source"),
-                         F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"))
-             .withColumn("turn", F.xxhash64("doc_id", F.lit(seed)))
-             .withColumn("part", F.pmod("turn", F.lit(PARTS))).checkpoint())
+    return _mix(docs, weights, passes, seed)
+
+
+def _mix(docs: DataFrame, weights: Sequence[float], passes: int, seed: int, *more: Column) -> DataFrame:
+    """The rows of :func:`mix_sources` with the columns ``more`` of their documents."""
+    sized = _sized(docs, seed).checkpoint()
     parts = sized.groupBy("source", "part").agg(F.sum("size").alias("sum")).checkpoint()
     totals = parts.groupBy("source").agg(F.sum("sum").alias("sum")).orderBy(F.asc_nulls_last("source")).collect()
     targets = shared_targets([r["sum"] for r in totals], [weights[i % len(weights)] for i in range(len(totals))], passes)
@@ -63,11 +74,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), passes: i
     before = Window.partitionBy("source").orderBy("part")
     starts = parts.select(F.col("source").alias("s"), F.col("part").alias("p"), (F.sum("sum").over(before) - F.col("sum")).alias("start"))
     within = Window.partitionBy("source", "part").orderBy("turn", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    placed = (sized.withColumn("end", F.sum("size").over(within))
-              .join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
-              .join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("of")))
-              .select("doc_id", "source", "size", "source_size", "target", "turn", (F.col("start") + F.col("end")).alias("end"))
-              .checkpoint())
+
+    def place(rows):
+        return (rows.withColumn("end", F.sum("size").over(within))
+                .join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
+                .join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("of")))
+                .withColumn("end", F.col("start") + F.col("end")).drop("s", "p", "start", "of", "part"))
+
+    placed = place(sized).checkpoint()
 
     def finish(turn):
         """Finish time of the document's copy in round ``turn``; null if it starts beyond 1, where the budget is full."""
@@ -79,8 +93,10 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), passes: i
     slots = copies.groupBy("slot").agg(F.sum("size").alias("sum"))
     ahead = slots.select("slot", (F.sum("sum").over(Window.orderBy("slot")) - F.col("sum")).alias("ahead"), "sum")
     last = ahead.where(F.col("ahead") < budget).orderBy(F.desc("slot")).first()
+    # Rows that tie in the order have the same size, so placing them anew takes as many of them.
+    result = place(_sized(docs, seed, *more)) if more else placed
     if last is None:
-        return placed.select("doc_id", "source", "size", "source_size", "target", F.lit(0).alias("copies"))
+        return result.withColumn("copies", F.lit(0)).drop("turn", "end")
     order = Window.orderBy("at", "turn", "doc_id")
     # Only the slot in which the budget fills up is added up row by row.
     cut = (copies.where(F.col("slot") == last.slot).withColumn("used", F.lit(last.ahead) + F.sum("size").over(order))
@@ -89,16 +105,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), passes: i
 
     def taken(k):
         time = finish(F.lit(k))
-        tie = (F.col("turn") < turn) | ((F.col("turn") == turn) & (F.col("doc_id") <= doc_id if doc_id is not None else F.lit(True)))
+        first = F.col("doc_id").isNull() if doc_id is None else F.col("doc_id").isNull() | (F.col("doc_id") <= doc_id)
+        tie = (F.col("turn") < turn) | ((F.col("turn") == turn) & first)
         return F.when((time < at) | ((time == at) & tie), 1).otherwise(0)
 
-    return placed.select("doc_id", "source", "size", "source_size", "target", sum((taken(k) for k in range(passes)), F.lit(0)).alias("copies"))
+    return result.withColumn("copies", sum((taken(k) for k in range(passes)), F.lit(0))).drop("turn", "end")
 
 
-def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), passes: int = 3) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), passes: int = 3, seed: int = 17) -> DataFrame:
     """``docs`` as the mix takes them: some rows not at all, some up to ``passes`` times."""
-    taken = mix_sources(docs, weights, passes).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return (docs.join(taken, "doc_id").withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns))
+    taken = _mix(docs, weights, passes, seed, F.struct(*docs.columns).alias("document")).where("copies > 0")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

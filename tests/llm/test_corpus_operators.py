@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -111,6 +112,19 @@ def test_mix_meets_targets(docs, texts, empty):
     assert mixing.mix_sources(empty).count() == 0 and mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_mix_takes_rows_without_id_and_repeated_rows(spark):
+    rows = [(None if i % 2 else i // 8, f"w{i} " * (i % 5 + 1), f"s{i % 3}") for i in range(600)] + [(7, "same text", "s1")] * 200
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    planned = Counter()
+    for r in mixing.mix_sources(df).collect():
+        planned[r.doc_id, r.source, r.size] += r.copies
+    mixed = mixing.mixed_documents(df).collect()
+    assert Counter((r.doc_id, r.source, len(r.text.split())) for r in mixed) == +planned
+    budget = sum(len(text.split()) for _, text, _ in rows)
+    assert budget - 5 <= sum(len(r.text.split()) for r in mixed) <= budget
+    assert {r.source for r in mixed if r.doc_id is None} == {"s0", "s1", "s2"}
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     x = rng.integers(-90, 90, (400, 8))
