@@ -31,6 +31,8 @@ from enrichflow.sources.tables import read_table
 
 PERMUTATIONS = 64
 ROWS_PER_BAND = 4
+#: Up to so many keys are sent to every task; for more of them the texts are shuffled.
+SENT_KEYS = 1_000_000
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, PERMUTATIONS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -53,10 +55,21 @@ def min_max_bands(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _key() -> Column:
+    """What tells documents apart: rows that repeat both id and text are one document."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
+def _sent(keys: DataFrame) -> DataFrame:
+    """``keys`` for a join with texts, which then stay where they are if the keys are few."""
+    keys = keys.checkpoint()
+    return F.broadcast(keys) if keys.count() <= SENT_KEYS else keys
+
+
 def _signatures(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0)
+            ids, keys = batch.column(0), batch.column(2)
             for first, data, offsets in text_chunks(batch.column(1)):
                 hashes, bounds = shingles(words(data, offsets), size)
                 n = len(bounds) - 1
@@ -69,8 +82,10 @@ def _signatures(size: int):
                 if len(full):
                     bands = min_max_bands(hashes, np.append(bounds[full], bounds[-1]))
                 lengths = np.where(counts > 0, bands.shape[1], 0)
+                # A document without shingles equals no other one.
+                prints[:, 0] = np.where(counts > 0, prints[:, 0], keys.slice(first, n).to_numpy().view(np.uint64))
                 yield pa.record_batch({
-                    "doc_id": ids.slice(first, n), "n_shingles": pa.array(counts),
+                    "doc_id": ids.slice(first, n), "key": keys.slice(first, n), "n_shingles": pa.array(counts),
                     "set_a": pa.array(prints[:, 0].view(np.int64)), "set_b": pa.array(prints[:, 1].view(np.int64)),
                     "bands": pa.ListArray.from_arrays(
                         pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)),
@@ -108,8 +123,8 @@ def _links(texts: DataFrame, groups: DataFrame, size: int, percent: int) -> Data
     banded = groups.select("id", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").count().where("count > 1")
     members = banded.join(shared, "bucket", "left_semi").checkpoint()
-    wanted = members.select("id").distinct()
-    sets = (texts.join(wanted, texts.doc_id == wanted.id, "left_semi")
+    wanted = groups.join(members.select("id").distinct(), "id", "left_semi").select("id", F.col("first.key").alias("key"))
+    sets = (texts.join(_sent(wanted), "key").select("id", "text")
             .mapInArrow(_shingle_sets(size), "id long, shingles array<long>")
             .dropDuplicates(["id"]).checkpoint())
     own = (sets.select("id", F.explode("shingles").alias("s")).groupBy("s")
@@ -150,8 +165,29 @@ def _links(texts: DataFrame, groups: DataFrame, size: int, percent: int) -> Data
     return links.union(_overlaps(rest, sets).where(near).select("a", "b"))
 
 
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The rows of :func:`near_duplicates` with the key of their document."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), _key().alias("key"))
+    signed = texts.mapInArrow(
+        _signatures(size),
+        "doc_id long, key long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint()
+    # The checkpoint fixes the ids, which only tell the groups apart.
+    groups = (signed.groupBy("set_a", "set_b")
+              .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first"),
+                   F.any_value("bands").alias("bands"))
+              .withColumn("id", F.monotonically_increasing_id()).checkpoint())
+    found = connected_components(_links(texts, groups, size, percent)).withColumnRenamed("node", "id")
+    placed = (groups.select("set_a", "set_b", "first", "id").join(found, "id", "left")
+              .withColumn("component", F.coalesce("component", "id")).checkpoint())
+    firsts = placed.groupBy("component").agg(F.min("first").alias("kept"))
+    named = placed.join(firsts, "component").select(
+        "set_a", "set_b", F.col("kept.doc_id").alias("component_id"), F.col("kept.key").alias("kept_key"))
+    return signed.join(named, ["set_a", "set_b"]).select(
+        "key", "doc_id", "n_shingles", "component_id", (F.col("key") == F.col("kept_key")).alias("kept"))
+
+
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: its shingle count, the group it belongs to and whether it stays.
+    """One row per row of ``docs``: its shingle count, the group it belongs to and whether it stays.
 
     Documents are linked if ``100 * |A & B| >= percent * |A | B|`` for their sets of
     shingles (A-Z in lower case, words separated by ASCII white space); a document with
@@ -159,32 +195,28 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     documents, directly or through others, form a group named by its smallest ``doc_id``,
     which is the one kept.
 
-    Null, empty and blank texts have no shingles and stand alone.  A null ``doc_id`` gives
-    a null component and is kept.  Rows that repeat a ``doc_id`` share its component.
-    Other columns of ``docs`` are ignored; an empty table gives no rows.
+    Null, empty and blank texts have no shingles and stand alone.  A null ``doc_id`` comes
+    after all others, so a group has a null name only if none of its documents has an id.
+    Rows that repeat a ``doc_id`` with another text are documents of their own; rows that
+    repeat both are one document and stay or go together.  Other columns of ``docs`` are
+    ignored; an empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = texts.mapInArrow(
-        _signatures(words_per_shingle),
-        "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint()
-    groups = (signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
-              .agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands")).checkpoint())
-    same = (signed.where("n_shingles > 0 and doc_id is not null").join(groups.drop("bands"), ["set_a", "set_b"])
-            .where("doc_id <> id").select(F.col("doc_id").alias("node"), "id"))
-    found = connected_components(_links(texts, groups, words_per_shingle, percent))
-    # Copies follow their representative, unless a repeated doc_id ties several groups together.
-    merged = connected_components(
-        same.select(F.col("node").alias("a"), F.col("id").alias("b"))
-        .union(found.where("node <> component").toDF("a", "b"))).toDF("doc_id", "component_id")
-    return (signed.join(merged, "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    return _grouped(docs, words_per_shingle, percent).drop("key")
 
 
 def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest id."""
-    dropped = near_duplicates(docs, words_per_shingle, percent).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of near duplicates, that of the smallest id.
+
+    Of rows that repeat both id and text, the one with the smallest other columns stays.
+    """
+    rows = _grouped(docs, words_per_shingle, percent).select("key", "kept").checkpoint()
+    repeated = rows.where("kept").groupBy("key").count().where("count > 1").select("key").checkpoint()
+    keyed = docs.select(F.struct(*docs.columns).alias("document"), _key().alias("key"))
+    gone = _sent(rows.where("not kept").select("key").union(repeated).distinct())
+    kept = keyed.join(gone, "key", "left_anti").select("document.*")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(keyed.join(repeated, "key", "left_semi").groupBy("key").agg(F.min("document").alias("document")).select("document.*"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,16 @@ def test_near_duplicates_equal_brute_force(docs, texts, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_of_repeated_and_missing_ids(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, one, "x"), *[(2, two, "x")] * 50, (2, two, "w"),  # a row listed many times
+            (3, one + " end", "x"), (3, three, "x"),              # one id with two texts, of which one is a copy
+            (None, three + " end", "x"), (None, "no other is like this", "x"), (4, None, "x"), (4, None, "x")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    kept = near_dedup.drop_near_duplicates(df).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, one, "x"), (2, two, "w"), (3, three, "x"), (None, "no other is like this", "x"), (4, None, "x")])
+
+
 def test_suffix_array_equals_sorting():
     rng = random.Random(8)
     for _ in range(500):
