@@ -95,13 +95,17 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_languages(labelled: DataFrame, sample_rows: int = 6_000, grams_per_language: int = 3_000) -> LanguageModel:
     """Learn the n-grams that most texts of a language hold from rows with ``text`` and ``lang``.
 
-    About ``sample_rows`` rows are read, chosen by a hash of the text so that reruns agree;
-    each language lists its ``grams_per_language`` most widespread n-grams, so what reaches
+    About ``sample_rows`` rows are read, as many of each language as far as it has them and 50
+    at least, chosen by a hash of the text so that reruns agree; each language lists its ``grams_per_language`` most widespread n-grams, so what reaches
     the driver is bounded.  Rows without text or language are ignored.
     """
-    usable = labelled.select("lang", "text").where("lang is not null and text is not null")
-    share = min(1.0, sample_rows / max(1, usable.count()))
-    chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    usable = (labelled.select("lang", "text").where("lang is not null and text is not null")
+              .withColumn("turn", F.pmod(F.xxhash64("text"), F.lit(1_000_000))))
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("rows"), F.min("turn").alias("least")).checkpoint()
+    each = max(50, sample_rows // max(1, sizes.count()))
+    # The text that comes first is always read, so no language is left out by chance.
+    ends = sizes.select("lang", F.greatest(F.lit(each * 1_000_000) / F.col("rows"), F.col("least") + 1).alias("end"))
+    chosen = usable.join(F.broadcast(ends), "lang").where("turn < end").select("lang", "text")
     counts = chosen.mapInArrow(_gram_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint()
     listed = {}
     for row in counts.select("lang").distinct().collect():

@@ -232,3 +232,9 @@ def test_unlettered_texts_have_no_language(spark):
     model = language_id.build_model({"en": np.array([1], np.uint64)})
     df = spark.createDataFrame([(1, None), (2, ""), (3, "12 %"), (4, "Жук"), (5, "a")], "doc_id long, text string")
     assert {r.doc_id: r.lang_pred for r in language_id.identify_languages(df, model).collect()} == {1: "und", 2: "und", 3: "und", 4: "en", 5: "en"}
+
+
+def test_rare_languages_are_learned(spark):
+    rows = [("en", f"the house number {i} stands by the river") for i in range(5000)] + [("fi", f"koira juoksee metsässä {i}") for i in range(3)]
+    df = spark.createDataFrame(rows, "lang string, text string")
+    assert language_id.fit_languages(df, sample_rows=100).languages == ["en", "fi"]
