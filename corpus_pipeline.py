@@ -19,7 +19,7 @@ from enrichflow.sources.tables import read_table
 
 
 def identify(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no known language: those without text or without a letter."""
+    """Drop documents in no known language: without text or letters, or in none that was learned."""
     return keep_identified(docs, fit_languages(docs))
 
 

@@ -23,6 +23,8 @@ GRAM = 5
 #: Masks are looked up at this many places per n-gram.
 LOOKUPS = 3
 UNKNOWN = "und"
+#: A text with fewer n-grams than this may lack known ones by chance.
+TELLING_GRAMS = 40
 
 _FOLD = lower(np.arange(256, dtype=np.uint8))
 _FOLD[PUNCTUATION] = 32
@@ -163,16 +165,24 @@ def _filter(model: LanguageModel, text: int, lang: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_chunks(batch.column(text)):
-                names, _ = _decide(model, data, offsets)
+                names, scores = _decide(model, data, offsets)
+                foreign = scores == 0
+                for i in np.flatnonzero(foreign):
+                    own = data[offsets[i]:offsets[i + 1]]
+                    foreign[i] = len(_grams(own, np.array([0, len(own)]))[0]) >= TELLING_GRAMS
                 part = batch.slice(first, len(names))
                 filled = part.column(lang).fill_null("").to_numpy(zero_copy_only=False)
                 known = pa.array(np.where(part.column(lang).is_null().to_numpy(zero_copy_only=False), names, filled), batch.schema.field(lang).type)
-                yield part.set_column(lang, batch.schema.field(lang), known).filter(pa.array(names != UNKNOWN))
+                yield part.set_column(lang, batch.schema.field(lang), known).filter(pa.array((names != UNKNOWN) & ~foreign))
     return run
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the rows whose language is ``und``; a null ``lang`` takes the language found."""
+    """``docs`` without the rows in no learned language; a null ``lang`` takes the language found.
+
+    Dropped are rows whose language is ``und``, and those of at least ``TELLING_GRAMS`` n-grams
+    in which no language has more hits than false positives explain.
+    """
     return docs.mapInArrow(_filter(model, docs.columns.index("text"), docs.columns.index("lang")), docs.schema)
 
 

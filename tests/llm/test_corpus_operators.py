@@ -238,3 +238,12 @@ def test_rare_languages_are_learned(spark):
     rows = [("en", f"the house number {i} stands by the river") for i in range(5000)] + [("fi", f"koira juoksee metsässä {i}") for i in range(3)]
     df = spark.createDataFrame(rows, "lang string, text string")
     assert language_id.fit_languages(df, sample_rows=100).languages == ["en", "fi"]
+
+
+def test_texts_in_no_learned_language_are_dropped(spark):
+    english = "the dog runs through the forest and barks at the moon all night"
+    model = language_id.fit_languages(spark.createDataFrame([("en", english)], "lang string, text string"))
+    rows = [(1, english, None), (2, "Собака бежит по лесу и всю ночь лает на луну", None), (3, "Собака бежит по лесу и всю ночь лает на луну", "ru"),
+            (4, "Re.", "en"), (5, "12 %", "en"), (6, english, "en")]
+    kept = language_id.keep_identified(spark.createDataFrame(rows, "doc_id long, text string, lang string"), model).collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(1, "en"), (4, "en"), (6, "en")]
