@@ -5,9 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from enrichflow.llm.whitening import (Spectrum, fit_whitening, identity_error, rank_one_update, usable_vectors,
-                                      whiten, whitened_embeddings)
-from enrichflow.sources.tables import read_table
+from enrichflow.llm.whitening import Spectrum, fit_whitening, identity_error, rank_one_update, usable_vectors, whiten
 
 
 def assert_same_matrix(found: Spectrum, rows: np.ndarray) -> None:
@@ -36,23 +34,18 @@ def test_equal_eigenvalues_and_untouched_directions():
     assert np.allclose(basis * values @ basis.T, np.diag([2.0, 2.0, 2.0, 5.0]) + np.outer(vector, vector))
 
 
-def test_embeddings_are_white(spark, odd_dir):
-    rows = [(r.vec_id, r.embedding) for r in read_table(spark, odd_dir, "embeddings").collect() if r.embedding is not None]
-    x = np.array([[int(np.floor(1024 * float(c))) + 100_000 for c in v] for _, v in rows])
-    variances, directions = np.linalg.eigh(np.cov(x.T.astype(float), bias=True))
-    got = whitened_embeddings(spark, odd_dir).collect()
-    assert len(got) == 8 * len(rows)
-    n, total = len(x), x.sum(0)
-    deviations = {vec_id: int(((n * row - total) ** 2).sum()) for (vec_id, _), row in zip(rows, x)}
-    assert {(r.n, r.deviation == deviations[r.vec_id]) for r in got} == {(n, True)}
-    assert max(r.identity_error for r in got) < 1e-9
-    for k in range(1, 9):
-        expected = (x - x.mean(0)) @ directions[:, -k] / np.sqrt(variances[-k])
-        by_id = {vec_id: e for (vec_id, _), e in zip(rows, expected)}
-        found = [(r.whitened, by_id[r.vec_id], r.explained) for r in got if r.component == k]
-        sign = np.sign(found[0][0] * found[0][1])
-        assert max(abs(w - sign * e) for w, e, _ in found) < 1e-7
-        assert abs(found[0][2] - variances[-k] / variances.sum()) < 1e-9
+def test_whitened_numbers_equal_a_dense_solution(spark):
+    rng = np.random.default_rng(2)
+    x = np.floor(rng.normal(size=(400, 12)) * np.linspace(5, 90, 12) + 1e6)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, vector array<double>").repartition(7)
+    model = fit_whitening(df, components=5)
+    variances, directions = np.linalg.eigh(np.cov(x.T, bias=True))
+    expected = (x - x.mean(0)) @ directions[:, :-6:-1] / np.sqrt(variances[:-6:-1])
+    found = whiten(df, model)
+    got = np.array([r.whitened for r in found.orderBy("vec_id").collect()])
+    assert np.abs(got * np.sign(got[0] * expected[0]) - expected).max() < 1e-8
+    assert np.allclose(model.variances, variances[:-6:-1]) and np.isclose(model.spread, variances.sum())
+    assert identity_error(found, 5) < 1e-10
 
 
 def test_odd_vectors_take_no_part(spark):
