@@ -6,14 +6,14 @@ the three rarest bigrams of all other words; one of the two look-ups between two
 always succeeds.
 
 The edit lies on one side of the unchanged bigram.  On the other side the words agree, and
-the bigram has the same position counted from that end.  The index therefore holds each
-bigram together with its word's start up to it, and with its word's end from it on, so that
-words which merely share a frequent bigram never meet.
+the bigram has the same position counted from that end.  Where that leaves few letters in
+common, the side with the edit is halved: one of its halves agrees as well.  The index holds
+all that has to agree as one key, so words that merely share a frequent bigram never meet.
+Those that do meet are compared letter by letter only if they use nearly the same letters.
 """
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Iterator
 
@@ -26,6 +26,7 @@ from enrichflow.sources.query import materialize
 
 #: Bigrams are counted in so many groups, whatever the alphabet.
 GRAM_GROUPS = 1 << 16
+_PRIME = (1 << 61) - 1
 
 
 def _group(gram: str) -> int:
@@ -55,31 +56,61 @@ def pivots(word: str, rare: list[int], counts: dict[int, int]) -> list[int]:
     return best[1]
 
 
-def _hashes(word: str, ends: set[int]) -> dict[int, int]:
-    """A 64-bit hash of ``word[:end]`` for every end."""
-    state, done, out = hashlib.blake2b(digest_size=8), 0, {}
-    for end in sorted(ends):
-        state.update(word[done:end].encode("utf-16-le", "surrogatepass"))
-        done = end
-        out[end] = int.from_bytes(state.copy().digest(), "little", signed=True)
+def _start_hashes(word: str) -> list[int]:
+    """A hash of ``word[:i]`` for every i."""
+    out = [1]
+    for letter in word:
+        out.append((out[-1] * 1_000_003 + ord(letter)) % _PRIME)
     return out
 
 
+def match_keys(at: int, size: int, starts: list[int], ends: list[int]) -> set[int]:
+    """What a near word must share if the bigram at ``at`` is unchanged, as hashes of which one agrees.
+
+    ``starts[i]`` and ``ends[i]`` stand for the first and last i of the word's ``size`` letters.
+    A near word may have one letter less, so both lengths of the edited side are tried.
+    """
+    keys = set()
+    for side, same, near, far in ((0, at + 2, starts, ends), (1, size - at, ends, starts)):
+        for edited in (size - same, size - same - 1):
+            if edited <= same:
+                keys.add(hash((side, near[same])))
+            else:
+                half = edited // 2
+                keys.add(hash((side + 2, same, edited, near[same + half])))
+                keys.add(hash((side + 4, same, edited, near[same], far[edited - half])))
+    return keys
+
+
+def letters_used(word: str) -> int:
+    """A bit per letter (modulo 64) that occurs an odd number of times; one edit flips two at most."""
+    bits = 0
+    for letter in word:
+        bits ^= 1 << (ord(letter) & 63)
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+_KEYS = "word string, letters long, key long, pivot boolean"
+
+
 def _keys(counts: dict[int, int]):
-    """Rows ``(word, key, pivot)``: what a word is indexed and looked up by."""
+    """A row for all that a word is indexed (and, if ``pivot``, looked up) by."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: tuple[list[str], list[int], list[bool]] = [], [], []
+            words, letters, keys, chosen = [], [], [], []
             for word in batch.column(0).to_pylist():
                 rare = rare_grams(word, counts)
-                chosen = set(pivots(word, rare, counts))
-                starts = _hashes(word, {i + 2 for i in rare})
-                ends = _hashes(word[::-1], {len(word) - i for i in rare})
-                for i in rare:
-                    for key in (starts[i + 2], ~ends[len(word) - i]):
-                        for column, value in zip(out, (word, key, i in chosen)):
-                            column.append(value)
-            yield pa.record_batch([pa.array(out[0], pa.string()), pa.array(out[1], pa.int64()), pa.array(out[2], pa.bool_())], ["word", "key", "pivot"])
+                starts, ends, pivot, other = _start_hashes(word), _start_hashes(word[::-1]), set(), set()
+                asked = pivots(word, rare, counts)
+                for at in rare:
+                    (pivot if at in asked else other).update(match_keys(at, len(word), starts, ends))
+                other -= pivot
+                words += [word] * (len(pivot) + len(other))
+                letters += [letters_used(word)] * (len(pivot) + len(other))
+                keys += [*pivot, *other]
+                chosen += [True] * len(pivot) + [False] * len(other)
+            yield pa.record_batch({"word": pa.array(words, pa.string()), "letters": pa.array(letters, pa.int64()),
+                                   "key": pa.array(keys, pa.int64()), "pivot": pa.array(chosen, pa.bool_())})
     return run
 
 
@@ -94,12 +125,12 @@ def near_words(words: DataFrame) -> DataFrame:
     grams = words.select("word", gram.alias("at")).select(F.expr("substring(word, at, 2)").alias("gram"))
     group = F.pmod(F.ascii(F.substring("gram", 1, 1)) * 257 + F.ascii(F.substring("gram", 2, 1)), F.lit(GRAM_GROUPS))
     counts = dict(grams.groupBy(group.alias("gram_group")).count().collect())  # at most GRAM_GROUPS rows
-    keys = materialize(words.select("word").mapInArrow(_keys(counts), "word string, key long, pivot boolean"), work_dir(words.sparkSession, "word_keys"))
-    asked = keys.where("pivot").select(F.col("word").alias("a"), "key")
-    met = asked.join(keys.select(F.col("word").alias("b"), "key"), "key").where("a <> b and abs(length(a) - length(b)) <= 1")
-    near = met.where(F.levenshtein("a", "b", 1) == 1).select(F.explode(F.array(
-        F.struct(F.col("a").alias("word"), F.col("b").alias("near")), F.struct(F.col("b").alias("word"), F.col("a").alias("near")))).alias("pair"))
-    return near.select("pair.*").distinct()
+    keys = materialize(words.select("word").mapInArrow(_keys(counts), _KEYS), work_dir(words.sparkSession, "word_keys"))
+    asked = keys.where("pivot").select(F.col("word").alias("a"), F.col("letters").alias("used"), "key")
+    met = asked.join(keys.select(F.col("word").alias("b"), "letters", "key"), "key").where("bit_count(used ^ letters) <= 2 and a <> b")
+    near = met.where(F.levenshtein("a", "b", 1) == 1).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    both = F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("near")), F.struct(F.col("b").alias("word"), F.col("a").alias("near")))
+    return near.select(F.inline(both))
 
 
 def spelling_forms(words: DataFrame, ratio: int = 10) -> DataFrame:
