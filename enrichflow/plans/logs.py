@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from enrichflow.functions.text import matches_any, message_template
 from enrichflow.functions.time import seconds_between, utc_date, utc_hour
 from pyspark.sql.window import Window
+from enrichflow.operators.asof import asof_join
 from enrichflow.operators.enrich import lookup, stored_side
 from enrichflow.operators.sketches import approx_distinct
 from enrichflow.plans.runs import (CURRENT_RUNS_CTE, LATEST_PER_LABEL_CTE, current_runs,
@@ -402,3 +403,22 @@ SELECT job_name, logger, count(*) AS lines, count(*) FILTER (WHERE severity = 'E
        count(*) FILTER (WHERE severity = 'ERROR') / count(*) AS error_share
 FROM labelled GROUP BY ALL
 """
+
+
+def log_lines_with_run_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct log line with the state its job was in at that time, null if none is known.
+
+    A state counts from its very start; of states that start together, the last listed one.
+    """
+    states = read_table(spark, data_dir, "job_runs").select("job_id", "state_start", "state", "listed_at")
+    lines = distinct_lines(_logs(spark, data_dir), ["ts", "job_id"])
+    found = asof_join(lines, states, ["job_id"], "ts", "state_start", order=["listed_at"])
+    return found.select("insert_id", "ts", "job_id", "state", "state_start")
+
+
+LOG_LINES_WITH_RUN_STATE_SQL = """
+WITH lines AS (SELECT DISTINCT ON (insert_id) insert_id, ts, job_id FROM job_logs),
+states AS (SELECT job_id, state_start, arg_max(state, listed_at) AS state FROM job_runs GROUP BY ALL)
+SELECT l.insert_id, l.ts, l.job_id, s.state, s.state_start
+FROM lines l ASOF LEFT JOIN states s ON l.job_id = s.job_id AND l.ts >= s.state_start
+"""

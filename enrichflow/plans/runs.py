@@ -19,7 +19,7 @@ from enrichflow.operators.enrich import stored_side
 from enrichflow.operators.latest import keep_latest
 from enrichflow.operators.sketches import approx_quantiles
 from enrichflow.session import work_dir
-from enrichflow.sinks.state import merge_latest
+from enrichflow.sinks.state import merge_latest, state_changes
 from enrichflow.sources.tables import read_table
 
 RUN_COLUMNS = ["job_id", "cluster_name", "job_name", "main_class", "state", "state_start",
@@ -341,3 +341,10 @@ SELECT h.cluster_name, make_timestamptz(h.hour * 3600000000) AS hour, count(*) A
        CAST(sum(b - a) AS DOUBLE) / 1e6 AS busy_seconds
 FROM hours h JOIN peaks p ON h.cluster_name IS NOT DISTINCT FROM p.cluster_name AND h.hour = p.hour GROUP BY h.cluster_name, h.hour
 """
+
+
+def run_changes(spark: SparkSession, state_root: str, old: int, new: int) -> DataFrame:
+    """What happened to jobs between two versions of their stored state: inserted and updated
+    ones with their ``old_state``, read from the changed parts of the table only."""
+    found = state_changes(spark, state_root, ["job_id"], old, new)
+    return found.select("job_id", "change", F.col("before.state").alias("old_state"), *RUN_COLUMNS[1:])

@@ -150,6 +150,26 @@ def merge_latest(updates: DataFrame, root: str, keys: Sequence[str], order: str
     return _commit_buckets(changes, root, keys, holders, changed)
 
 
+def state_changes(spark: SparkSession, root: str, keys: Sequence[str], old: int, new: int) -> DataFrame:
+    """Rows of version ``new`` of a merged table that version ``old`` lacks or holds differently.
+
+    Adds ``change`` (``inserted`` or ``updated``) and ``before``, the old row as a struct (null if
+    inserted); nulls count as equal.  Buckets that both versions share are not read.  Merges
+    delete no key, so putting the result into the old version gives the new one.
+    """
+    before, after = _holders(spark, root, old), _holders(spark, root, new)
+    if len(before) == len(after):
+        changed = [b for b in after if after[b] != before[b]]
+        before, after = ({b: held[b] for b in changed} for held in (before, after))
+    columns = spark.read.parquet(f"{root}/v={new}/data").drop("__bucket").schema
+    empty = spark.createDataFrame([], columns)
+    now, then = (_read_buckets(spark, root, held, columns) if any(held.values()) else empty for held in (after, before))
+    then = then.select(*[F.col(k).alias(f"__old_{k}") for k in keys], F.struct(*columns.names).alias("before"))
+    both = now.join(then, _null_safe_match(now, then, keys, "__old_"), "left")
+    change = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
+    return both.where(~F.struct(*columns.names).eqNullSafe(F.col("before"))).select(*columns.names, change.alias("change"), "before")
+
+
 def _parts(spark: SparkSession, root: str) -> list[str]:
     return [f"{root}/{name}" for name in fs.list_names(spark, root)
             if name.startswith("part=") and fs.exists(spark, f"{root}/{name}/_SUCCESS")]

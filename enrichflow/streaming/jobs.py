@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -37,6 +37,10 @@ from enrichflow.sources.query import materialize
 #: Width of the error-count windows and the lateness allowed before a window closes.
 WINDOW = "10 minutes"
 WATERMARK = "10 minutes"
+#: The longest silence within a burst of errors.
+BURST_GAP = "10 minutes"
+#: A started job should log something within this time.
+SILENCE = "60 seconds"
 
 
 def _distinct_log_lines(logs: DataFrame) -> DataFrame:
@@ -150,6 +154,29 @@ def late_dropping_error_windows(logs: DataFrame) -> DataFrame:
                           F.col("window.end").alias("window_end"), "cluster_name", "errors")
 
 
+def error_bursts(logs: DataFrame, gap: str = BURST_GAP) -> DataFrame:
+    """Error lines of each cluster in bursts: series in which no line is more than ``gap`` after the one before.
+
+    Bursts are session windows kept in the stream's state, however old: a late line extends a
+    burst or joins two.  The state also holds the ids of error lines and of each burst's jobs.
+    """
+    errors = logs.where(F.col("severity") == "ERROR").select("insert_id", "ts", "cluster_name", "job_id")
+    # A line exactly at the end of a window still joins it.
+    session = F.session_window("ts", gap)
+    found = _distinct_log_lines(errors).groupBy(session, "cluster_name").agg(
+        F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"), F.count(F.lit(1)).alias("errors"),
+        F.size(F.collect_set("job_id")).cast("long").alias("jobs"))
+    return found.select("cluster_name", "started_at", "ended_at", "errors", "jobs")
+
+
+def run_error_bursts(logs: DataFrame, checkpoint: str, out_root: str, available_now: bool = True) -> StreamingQuery:
+    """Maintain the bursts; each micro-batch publishes the full table."""
+    _claim(logs.sparkSession, checkpoint, out_root)
+    writer = (error_bursts(logs).writeStream.outputMode("complete")
+              .option("checkpointLocation", checkpoint).foreachBatch(_versioned_writer(out_root)))
+    return _finish(_trigger(writer, available_now).start(), available_now)
+
+
 def run_late_dropping_error_windows(logs: DataFrame, checkpoint: str, out_path: str,
                                     available_now: bool = True) -> StreamingQuery:
     """Append each closed window to Parquet files at ``out_path`` (exactly once); log how
@@ -342,3 +369,50 @@ __all__ = ["read_stream", "number_counters", "run_number_counters", "error_windo
            "dropped_by_watermark", "tail_search", "run_tail_search", "run_state_upsert",
            "run_landing_dedup", "read_landing_dedup", "landing_files_stream",
            "run_landing_enrich_load", "read_stream_loads", "read_latest_version"]
+
+
+# Jobs and their log lines together ----------------------------------------------
+
+def silent_starts(runs: DataFrame, logs: DataFrame, within: str = SILENCE) -> DataFrame:
+    """Starts of jobs with the log lines that follow ``within`` that time, or with a null ``ts`` if none came.
+
+    Rows that reached the listing or the log more than a day before or after their own time are
+    ignored.  All others lie less than two days behind the newest one seen, so that is how long
+    a start waits for its lines, in both streams.
+    """
+    def on_time(arrived: str, at: str) -> Column:
+        return F.expr(f"{arrived} between {at} - interval 24 hours and {at} + interval 24 hours")
+    starts = runs.where(on_time("listed_at", "state_start") & (F.col("state") == "RUNNING")).select(
+        "job_id", F.col("state_start").alias("started_at"), "cluster_name", "job_name", "listed_at").withWatermark("started_at", "48 hours")
+    lines = logs.where(on_time("received_at", "ts") & F.col("job_id").isNotNull()).select(
+        F.col("job_id").alias("line_job"), "ts").withWatermark("ts", "48 hours")
+    return starts.join(lines, F.expr(f"job_id = line_job and ts >= started_at and ts <= started_at + interval {within}"), "left_outer")
+
+
+def run_silent_starts(runs: DataFrame, logs: DataFrame, checkpoint: str, out_root: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Report each job start without a log line in its first minute once, as soon as that is certain.
+
+    Starts of the last two days stay undecided until newer rows arrive.  At the end of both
+    streams :func:`closing_rows` decide them.
+    """
+    _claim(runs.sparkSession, checkpoint, out_root)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # All rows of one start become certain in the same batch; the first listed one describes it.
+        silent = batch.where("ts is null and job_id <> ''").groupBy("job_id", "started_at").agg(
+            F.min(F.struct("listed_at", "cluster_name", "job_name")).alias("first"))
+        silent.select("job_id", "started_at", "first.cluster_name", "first.job_name").write.mode("overwrite").parquet(f"{out_root}/v={batch_id}")
+    writer = silent_starts(runs, logs).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _finish(_trigger(writer, available_now).start(), available_now)
+
+
+def closing_rows(spark: SparkSession, runs: StructType, logs: StructType, at: datetime) -> tuple[DataFrame, DataFrame]:
+    """A row for each stream of :func:`run_silent_starts` that names no job and only moves its clock to ``at``."""
+    values = {"job_id": "", "state": "RUNNING", **dict.fromkeys(("state_start", "listed_at", "ts", "received_at"), at)}
+    return tuple(spark.createDataFrame([tuple(values.get(name) for name in schema.names)], schema) for schema in (runs, logs))
+
+
+def read_silent_starts(spark: SparkSession, out_root: str) -> DataFrame:
+    """All silent starts reported so far."""
+    return spark.read.schema("job_id string, started_at timestamp, cluster_name string, job_name string").parquet(f"{out_root}/v=*")

@@ -7,37 +7,33 @@ from hypothesis import strategies as st
 
 from enrichflow.operators.enrich import broadcast_join, build_lookup, hit_flag, lookup, lookup_values
 
-# People and places below are made up for the test.
-PEOPLE = [("Mirela", "Varnholm"), ("Tovik", "Estrela"), ("Osanne", "Quillby")]
-PLACES = [("Estrela", "Norland"), ("Varnholm", "Westmark")]
+# Staff lists made up for the test: three people share a town, one town has nobody, one is not listed.
+STAFF = "name string, town string"
+REGIONS = "town string, region string"
 
 
 def test_left_join_null_safe_and_duplicates(spark):
-    people = spark.createDataFrame(PEOPLE + [("Nobody", None)], "name string, city string")
-    places = spark.createDataFrame(PLACES + [("Varnholm", "Westmark2"), (None, "Nowhere")],
-                                   "city string, country string")
-    out = broadcast_join(people, places, "city", how="left", null_safe=True)
-    assert out.columns == ["name", "city", "country"]
-    rows = sorted(tuple(r) for r in out.collect())
-    assert rows == sorted([("Mirela", "Varnholm", "Westmark"), ("Mirela", "Varnholm", "Westmark2"),
-                           ("Tovik", "Estrela", "Norland"), ("Osanne", "Quillby", None),
-                           ("Nobody", None, "Nowhere")])
+    staff = spark.createDataFrame([("Ines", "Oakport"), ("Rolf", "Oakport"), ("Juno", "Oakport"), ("Sem", "Farside"), ("Kai", None)], STAFF)
+    regions = spark.createDataFrame([("Emptyham", "South"), ("Oakport", "East"), (None, "Remote"), ("Oakport", "Coast")], REGIONS)
+    out = broadcast_join(staff, regions, "town", how="left", null_safe=True)
+    assert out.columns == ["name", "town", "region"]
+    shared = {(name, "Oakport", region) for name in ("Ines", "Rolf", "Juno") for region in ("East", "Coast")}
+    rows = [tuple(r) for r in out.collect()]
+    assert len(rows) == 8 and set(rows) == shared | {("Sem", "Farside", None), ("Kai", None, "Remote")}
 
 
 def test_inner_using_join_drops_null_keys_and_puts_key_first(spark):
-    people = spark.createDataFrame(PEOPLE + [("Nobody", None)], "name string, city string")
-    places = spark.createDataFrame(PLACES + [(None, "Nowhere")], "city string, country string")
-    out = broadcast_join(people, places, "city", how="inner", null_safe=False)
-    assert out.columns == ["city", "name", "country"]
-    assert sorted(tuple(r) for r in out.collect()) == [("Estrela", "Tovik", "Norland"),
-                                                       ("Varnholm", "Mirela", "Westmark")]
+    staff = spark.createDataFrame([("Kai", None), ("Pia", "Lowfield"), ("Sem", "Farside"), ("Uma", "Lowfield")], STAFF)
+    regions = spark.createDataFrame([(None, "Remote"), ("Lowfield", "South"), ("Emptyham", "South")], REGIONS)
+    out = broadcast_join(staff, regions, "town", how="inner", null_safe=False)
+    assert out.columns == ["town", "name", "region"]
+    assert {tuple(r) for r in out.collect()} == {("Lowfield", "Pia", "South"), ("Lowfield", "Uma", "South")}
 
 
 def test_literal_map_lookup_defaults_absent_keys(spark):
-    people = spark.createDataFrame(PEOPLE, "name string, city string")
-    out = lookup_values(spark, people, "city", dict(PLACES), "country")
-    assert sorted(tuple(r) for r in out.collect()) == [
-        ("Mirela", "Varnholm", "Westmark"), ("Osanne", "Quillby", "UNKNOWN"), ("Tovik", "Estrela", "Norland")]
+    staff = spark.createDataFrame([(f"worker {i}", town) for i, town in enumerate(["Lowfield", "Farside", "Lowfield", None])], STAFF)
+    out = lookup_values(spark, staff, "town", {"Lowfield": "South", "Emptyham": "South"}, "region")
+    assert [r.region for r in out.orderBy("name").collect()] == ["South", "UNKNOWN", "South", "UNKNOWN"]
 
 
 def test_last_row_wins_and_stored_null_is_not_defaulted(spark):

@@ -36,6 +36,7 @@ CASES = [
     (logs.log_archive_by_day, logs.LOG_ARCHIVE_BY_DAY_SQL),
     (logs.run_log_gaps, logs.RUN_LOG_GAPS_SQL),
     (logs.logger_errors_by_label, logs.LOGGER_ERRORS_BY_LABEL_SQL),
+    (logs.log_lines_with_run_state, logs.LOG_LINES_WITH_RUN_STATE_SQL),
     (people.people_country_join, people.PEOPLE_COUNTRY_JOIN_SQL),
     (people.people_country_inner_join, people.PEOPLE_COUNTRY_INNER_JOIN_SQL),
     (people.people_country_lookup, people.PEOPLE_COUNTRY_LOOKUP_SQL),

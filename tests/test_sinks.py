@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from enrichflow.session import work_dir
-from enrichflow.sinks.state import insert_new, merge_latest, read_state
+from enrichflow.sinks.state import insert_new, merge_latest, read_state, state_changes
 from enrichflow.sinks.tables import append_table, overwrite_table, staged_append
 
 # Rows in these tests are made up for the test.
@@ -184,3 +184,16 @@ def test_append_adds_columns_that_the_table_lacks(spark):
     newer = spark.createDataFrame([(1, "b")], "size int, name string")
     staged_append(newer, table, f"{work}/staging", add_columns=True)
     assert sorted(tuple(r) for r in spark.table(table).select("name", "size").collect()) == [("a", None), ("b", 1)]
+
+
+def test_changes_between_versions_read_changed_buckets_only(spark):
+    root = work_dir(spark, "test_state_changes")
+    schema = "k string, v int, at int"
+    first = [(f"k{i}", i, 1) for i in range(40)] + [(None, 0, 1)]
+    merge_latest(spark.createDataFrame(first, schema), root, ["k"], "at")
+    merge_latest(spark.createDataFrame([("k3", None, 2), (None, 5, 2), ("new", 1, 1), ("k4", 9, 0)], schema), root, ["k"], "at")
+    changes = state_changes(spark, root, ["k"], 1, 2)
+    got = {(r.k, r.v, r.change, r.before and r.before.v) for r in changes.collect()}
+    assert got == {("k3", None, "updated", 3), (None, 5, "updated", 0), ("new", 1, "inserted", None)}
+    assert len({path.rsplit("/", 2)[1] for path in changes.inputFiles()}) <= 3
+    assert state_changes(spark, root, ["k"], 2, 2).count() == 0

@@ -179,3 +179,45 @@ def test_output_of_another_checkpoint_is_refused(spark):
     with pytest.raises(ValueError, match="another checkpoint"):
         jobs.run_landing_dedup(jobs.read_stream(spark, watched, schema), f"{work}/new", out)
     assert jobs.read_landing_dedup(spark, out).count() == 1
+
+
+def test_late_lines_join_bursts(spark):
+    work = work_dir(spark, "test_bursts")
+    schema = "insert_id string, ts timestamp, cluster_name string, severity string, job_id string"
+
+    def at(minutes, extra=0):
+        return T0 + dt.timedelta(minutes=minutes, microseconds=extra)
+
+    def bursts(*lines):
+        _drop(spark, [(name, ts, "c", severity, job) for name, ts, severity, job in lines], schema, f"{work}/in")
+        jobs.run_error_bursts(jobs.read_stream(spark, f"{work}/in", spark.createDataFrame([], schema).schema), f"{work}/ck", f"{work}/out")
+        found = jobs.read_latest_version(spark, f"{work}/out").orderBy("started_at").collect()
+        return [((r.started_at - T0.replace(tzinfo=None)).total_seconds() / 60, r.errors, r.jobs) for r in found]
+    # Exactly ten minutes apart is one burst, a microsecond more is two.
+    assert bursts(("a", at(0), "ERROR", "j"), ("b", at(10), "ERROR", None), ("c", at(20, 1), "ERROR", "j"), ("d", at(15), "WARN", "j")) == [
+        (0, 2, 1), (pytest.approx(20), 1, 1)]
+    assert bursts(("e", at(900), "ERROR", "k"), ("a", at(0), "ERROR", "j")) == [(0, 2, 1), (pytest.approx(20), 1, 1), (900, 1, 1)]
+    assert bursts(("f", at(15), "ERROR", "k")) == [(0, 4, 2), (900, 1, 1)]
+
+
+def test_silent_starts_are_reported_once(spark):
+    work = work_dir(spark, "test_silent")
+    runs = "job_id string, state string, state_start timestamp, listed_at timestamp, cluster_name string, job_name string"
+    logs = "job_id string, ts timestamp, received_at timestamp"
+    hour, schemas = dt.timedelta(hours=1), [spark.createDataFrame([], s).schema for s in (runs, logs)]
+
+    def advance():
+        streams = [jobs.read_stream(spark, f"{work}/{name}", schema) for name, schema in zip(("runs", "logs"), schemas)]
+        jobs.run_silent_starts(*streams, f"{work}/ck", f"{work}/out")
+        return sorted((r.job_id, r.job_name) for r in jobs.read_silent_starts(spark, f"{work}/out").collect())
+    minute = dt.timedelta(seconds=60)
+    _drop(spark, [(j, "RUNNING", T0, T0 + k * hour, "c", f"{j}{k}") for j in ("silent", "loud", "late", "slow") for k in (1, 0, 1)]
+          + [("old", "RUNNING", T0, T0 + 25 * hour, "c", "x"), ("ended", "DONE", T0, T0, "c", "x")], runs, f"{work}/runs")
+    _drop(spark, [("loud", T0 + minute, T0 + hour), ("slow", T0 + minute + dt.timedelta(microseconds=1), T0 + hour), (None, T0, T0)], logs, f"{work}/logs")
+    assert advance() == []
+    _drop(spark, [("late", T0, T0 + 23 * hour)], logs, f"{work}/logs")
+    assert advance() == []
+    for name, rows, schema in zip(("runs", "logs"), jobs.closing_rows(spark, *schemas, T0 + 100 * hour), (runs, logs)):
+        _drop(spark, [tuple(r) for r in rows.collect()], schema, f"{work}/{name}")
+    assert advance() == [("silent", "silent0"), ("slow", "slow0")]
+    assert advance() == [("silent", "silent0"), ("slow", "slow0")]
