@@ -181,8 +181,11 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` without the rows in no learned language; a null ``lang`` takes the language found.
 
     Dropped are rows whose language is ``und``, and those of at least ``TELLING_GRAMS`` n-grams
-    in which no language has more hits than false positives explain.
+    in which no language has more hits than false positives explain.  A model that learned no
+    language, as from a corpus without labels, can reject nothing: all rows stay as they are.
     """
+    if not model.languages:
+        return docs
     return docs.mapInArrow(_filter(model, docs.columns.index("text"), docs.columns.index("lang")), docs.schema)
 
 

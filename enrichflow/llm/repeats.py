@@ -136,7 +136,15 @@ def _unpack(packed: pa.Array | pa.ChunkedArray, size: pa.Array | pa.ChunkedArray
     return [pa.decompress(p, n, "zstd", asbytes=True) if n else b"" for p, n in zip(packed.to_pylist(), size.to_pylist())]
 
 
-_MARKED = "doc_id long, print long, gone binary, open array<struct<anchor: long, start: long, piece: binary>>"
+_MARKED = "doc_id long, version int, print long, gone binary, open array<struct<anchor: long, start: long, piece: binary>>"
+
+
+def _versions(ids: np.ndarray) -> np.ndarray:
+    """Numbers from 0 for the texts that share an id."""
+    order = np.argsort(ids, kind="stable")
+    out = np.zeros(len(ids), np.int32)
+    out[order] = np.arange(len(ids)) - np.searchsorted(ids[order], ids[order])
+    return out
 
 
 def _mark(length: int):
@@ -165,7 +173,7 @@ def _mark(length: int):
                 out["gone"].append(np.packbits(cover[a:b]).tobytes() if cover[a:b].any() else None)
                 out["open"].append(asked[rows[i]:rows[i + 1]])
         pair = pa.struct([("anchor", pa.int64()), ("start", pa.int64()), ("piece", pa.binary())])
-        return pa.table({"doc_id": texts["doc_id"].combine_chunks(), "print": texts["print"].combine_chunks(), "gone": pa.array(out["gone"], pa.binary()), "open": pa.array(out["open"], pa.list_(pair))})
+        return pa.table({"doc_id": texts["doc_id"].combine_chunks(), "version": pa.array(_versions(texts["doc_id"].to_numpy())), "print": texts["print"].combine_chunks(), "gone": pa.array(out["gone"], pa.binary()), "open": pa.array(out["open"], pa.list_(pair))})
     return run
 
 
@@ -243,7 +251,7 @@ def _sort(length: int):
         met = [pieces[i][a:b] for i, a, b in zip(which.tolist(), first.tolist(), last.tolist())]
         piece, start, end = shared_strings(met, ids[which], length)
         begin = at[which[piece]] + first[piece]
-        return pa.table({"doc_id": ids[which[piece]], "start": begin + start, "end": begin + end})
+        return pa.table({"doc_id": ids[which[piece]], "version": table["version"].to_numpy()[which[piece]], "start": begin + start, "end": begin + end})
     return run
 
 
@@ -270,7 +278,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     is judged on the texts as given: a byte covered by any string of ``length`` bytes that also
     starts in a document with a smaller ``doc_id``.  ``n_spans`` counts the gaps.  A document's
     own repeats stay.  Null texts count as empty; texts shorter than ``length`` stay whole, and
-    so do rows with a null id, which no other row is compared with.
+    so do rows with a null id, which no other row is compared with.  Texts that share an id are
+    judged one by one, and not against each other.
     """
     spark = docs.sparkSession
     blocks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -282,11 +291,11 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     ways = texts.select("doc_id", F.xxhash64("text").alias("print"), "text").mapInArrow(_pack(blocks), packed)
     marked = (ways.where("doc_id is not null").groupBy("part").cogroup(told.groupBy("part"))
               .applyInArrow(_mark(length), _MARKED).checkpoint())
-    pieces = marked.select("doc_id", F.explode("open").alias("o")).select(
-        "doc_id", F.pmod("o.anchor", F.lit(4 * blocks)).alias("group"), "o.start", "o.piece")
-    more = (pieces.groupBy("group").applyInArrow(_sort(length), "doc_id long, start long, end long")
-            .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("more")))
-    gone = marked.select("doc_id", "print", "gone").dropDuplicates(["doc_id", "print"]).join(more, "doc_id", "left").where("gone is not null or more is not null")
+    pieces = marked.select("doc_id", "version", F.explode("open").alias("o")).select(
+        "doc_id", "version", F.pmod("o.anchor", F.lit(4 * blocks)).alias("group"), "o.start", "o.piece")
+    more = (pieces.groupBy("group").applyInArrow(_sort(length), "doc_id long, version int, start long, end long")
+            .groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "end")).alias("more")))
+    gone = marked.select("doc_id", "version", "print", "gone").dropDuplicates(["doc_id", "print"]).join(more, ["doc_id", "version"], "left").drop("version").where("gone is not null or more is not null")
     return ways.join(gone, ["doc_id", "print"], "left").select("doc_id", "packed", "size", "gone", "more").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichflow.llm.tokens import encoder, piece_starts, read_definition
+from enrichflow.llm.tokens import encoder, largest_id, piece_starts, read_definition
 from enrichflow.sources.tables import read_table
 
 #: Documents are packed in groups of about this many tokens, which bounds a task's memory.
@@ -114,8 +114,9 @@ def _packed(definition: str, capacity: int, end_id: int, kind: str):
 def token_matrix(docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048, end_id: int = 50256) -> DataFrame:
     """One row of a packed id matrix per row.
 
-    * ``ids``: ``capacity`` little-endian ids of 2 bytes, filled up with ``end_id``.
-    * ``positions``: as many numbers of 2 bytes that start again from 0 with every segment.
+    * ``ids``: ``capacity`` little-endian ids, filled up with ``end_id``.  They take 2 bytes
+      each, or 4 if the tokenizer has an id (or ``capacity`` is) beyond 65,535.
+    * ``positions``: as many numbers of that size that start again from 0 with every segment.
     * ``cumulative_lengths``: 0, then the end of each segment, as attention kernels for
       variable lengths take them.
     * ``segments``: the document of each segment and where in its ids it starts.
@@ -125,8 +126,9 @@ def token_matrix(docs: DataFrame, tokenizer: str | None = None, capacity: int =
     the same input split, so nothing is shuffled.  No rows give no rows.
     """
     definition = read_definition(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    kind = "<u2" if max(largest_id(definition), end_id, capacity) < 1 << 16 else "<u4"
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        _packed(definition, capacity, end_id, "<u2"), SCHEMA)
+        _packed(definition, capacity, end_id, kind), SCHEMA)
 
 
 def document_token_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

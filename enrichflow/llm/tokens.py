@@ -47,6 +47,11 @@ def encoder(definition: str) -> Callable[[str], np.ndarray]:
     return lambda text: fast.encode_to_numpy(text, allowed_special="all")
 
 
+def largest_id(definition: str) -> int:
+    """The largest id that a tokenizer file can give."""
+    return max(Tokenizer.from_str(definition).get_vocab().values(), default=0)
+
+
 def piece_starts(length: int, longest: int) -> range | list[int]:
     """Where to cut ``length`` ids into pieces of ``longest``; only the first may be shorter."""
     return [0, *range(length % longest or longest, length, longest)]
