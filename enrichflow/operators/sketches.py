@@ -19,13 +19,18 @@ DEFAULT_LG_K = 14
 DEFAULT_ACCURACY = 10_000
 
 
+def distinct_sketch(col: Column | str, lg_k: int = DEFAULT_LG_K) -> Column:
+    """A mergeable sketch of the distinct non-null values, to be stored."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), lg_k)
+
+
 def approx_distinct(col: Column | str, lg_k: int = DEFAULT_LG_K) -> Column:
     """Approximate number of distinct non-null values (a long).
 
     The sketch takes hashes of the values, since it would skip empty strings.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), lg_k))
+    return F.hll_sketch_estimate(distinct_sketch(col, lg_k))
 
 
 def approx_quantiles(col: Column | str, quantiles: Sequence[float],

@@ -348,3 +348,39 @@ def run_changes(spark: SparkSession, state_root: str, old: int, new: int) -> Dat
     ones with their ``old_state``, read from the changed parts of the table only."""
     found = state_changes(spark, state_root, ["job_id"], old, new)
     return found.select("job_id", "change", F.col("before.state").alias("old_state"), *RUN_COLUMNS[1:])
+
+
+def run_time_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job label, the share of runs that last longer than each time at which any ended.
+
+    Runs that have not ended count as running until the last listing, and leave the estimate
+    after that (the product-limit estimate), so long runs still going do not bend it.  A label's rows are reduced
+    to one per whole second before they are put in order.
+    """
+    listing = read_table(spark, data_dir, "job_runs")
+    started = listing.where("state = 'RUNNING'").groupBy("job_id").agg(F.min("state_start").alias("start"))
+    labels = current_runs(listing).where("job_name is not null").select("job_id", "job_name")
+    last = listing.agg(F.max("listed_at")).first()[0]
+    runs = started.join(labels, "job_id").join(durations(listing).select("job_id", "ended_at"), "job_id", "left")
+    micros = F.unix_micros(F.coalesce("ended_at", F.lit(last).cast("timestamp"))) - F.unix_micros("start")
+    times = runs.where(micros >= 0).groupBy("job_name", F.floor(micros / 1_000_000).alias("seconds")).agg(
+        F.count(F.lit(1)).alias("runs"), F.count("ended_at").alias("ended"))
+    order = Window.partitionBy("job_name").orderBy("seconds")
+    at_risk = times.withColumn("at_risk", F.sum("runs").over(order.rowsBetween(0, Window.unboundedFollowing))).where("ended > 0")
+    return at_risk.select("job_name", "seconds", "at_risk", "ended",
+                          F.product(1 - F.col("ended") / F.col("at_risk")).over(order).alias("survival"))
+
+
+RUN_TIME_SURVIVAL_SQL = f"""
+WITH {CURRENT_RUNS_CTE}, {DURATIONS_CTE},
+runs AS (
+  SELECT c.job_name, d.ended_at,
+         epoch_us(coalesce(d.ended_at, (SELECT max(listed_at) FROM job_runs))) - epoch_us(s.start) AS micros
+  FROM (SELECT job_id, min(state_start) AS start FROM job_runs WHERE state = 'RUNNING' GROUP BY 1) s
+  JOIN current_runs c ON s.job_id = c.job_id LEFT JOIN durations d ON s.job_id = d.job_id WHERE c.job_name IS NOT NULL),
+times AS (SELECT job_name, micros // 1000000 AS seconds, count(*) AS runs, count(ended_at) AS ended FROM runs WHERE micros >= 0 GROUP BY ALL),
+risks AS (SELECT *, sum(runs) OVER (PARTITION BY job_name ORDER BY seconds DESC)::BIGINT AS at_risk FROM times)
+SELECT job_name, seconds, at_risk, ended,
+       product(1 - ended / at_risk) OVER (PARTITION BY job_name ORDER BY seconds) AS survival
+FROM risks WHERE ended > 0
+"""

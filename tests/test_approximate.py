@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from enrichflow.plans import landing, logs, models, runs
+from enrichflow.plans import daily_names, landing, logs, models, runs
+from enrichflow.session import work_dir
 from tests.compare import duckdb_rows
 
 
@@ -162,3 +164,21 @@ def test_empty_strings_count_as_a_value(spark):
     from enrichflow.operators.sketches import approx_distinct
     df = spark.createDataFrame([("",), ("a",), ("b",), ("a",), (None,)], "s string")
     assert df.agg(approx_distinct("s")).first()[0] == 3
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_names_in_ranges_of_days(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    exact = {(day, days): n for day, days, n in duckdb_rows(data_dir, daily_names.NAMES_LANDED_IN_RANGE_SQL)[1]}
+    got = {(r.last_day, r.days): r.names for r in daily_names.names_landed_in_range(spark, data_dir).collect()}
+    assert set(got) == set(exact) and all(_close(got[k], exact[k]) for k in exact)
+
+
+def test_daily_names_stored_in_parts_and_twice(spark):
+    root = work_dir(spark, "test_daily_names")
+    days = [datetime(2026, 10, d, 23, tzinfo=timezone.utc) for d in (1, 2, 9)]
+    rows = [("a", days[0]), ("b", days[0]), (None, days[1]), ("", days[1]), ("a", days[2])]
+    for part in (rows[:1], rows, rows[1:]):
+        daily_names.store_daily_names(spark.createDataFrame(part, "name string, landed_at timestamp"), root)
+    got = {(r.last_day.day, r.days): r.names for r in daily_names.names_landed(spark, root, lengths=(1, 8)).collect()}
+    assert got == {(1, 1): 2, (2, 1): 1, (9, 1): 1, (1, 8): 2, (2, 8): 3, (9, 8): 2}

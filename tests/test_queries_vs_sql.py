@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from enrichflow.plans import landing, logs, numbers, people, runs, warehouse
+from enrichflow.plans import landing, logs, numbers, people, precursors, runs, warehouse
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -21,6 +21,8 @@ CASES = [
     (runs.latest_run_per_label, runs.LATEST_RUN_PER_LABEL_SQL),
     (runs.stalled_runs, runs.STALLED_RUNS_SQL),
     (runs.label_outages, runs.LABEL_OUTAGES_SQL),
+    (runs.run_time_survival, runs.RUN_TIME_SURVIVAL_SQL),
+    (precursors.failure_precursors, precursors.FAILURE_PRECURSORS_SQL),
     (runs.cluster_load_by_hour, runs.CLUSTER_LOAD_BY_HOUR_SQL),
     (logs.log_dedup, logs.LOG_DEDUP_SQL),
     (logs.log_counts_per_run, logs.LOG_COUNTS_PER_RUN_SQL),
