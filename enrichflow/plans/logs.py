@@ -25,6 +25,7 @@ from enrichflow.plans.runs import (CURRENT_RUNS_CTE, LATEST_PER_LABEL_CTE, curre
                                    latest_per_label)
 from enrichflow.session import work_dir
 from enrichflow.sinks import fs
+from enrichflow.sinks.tables import from_partition, to_partition
 from enrichflow.sources.tables import read_table
 
 LOG_COLUMNS = ["insert_id", "ts", "received_at", "resource_type", "cluster_name", "job_id",
@@ -301,6 +302,8 @@ def archive_log_lines(lines: DataFrame, archive_root: str) -> None:
     partition filters on the archive scan.
     """
     spark = lines.sparkSession
+    # An empty cluster name would come back as null from the folder that is named after it.
+    lines = lines.withColumn("cluster_name", to_partition(F.col("cluster_name")))
     batch = distinct_lines(lines).withColumn("day", utc_date("ts"))
     schema = batch.schema
     if fs.exists(spark, archive_root):
@@ -320,7 +323,7 @@ def archive_log_lines(lines: DataFrame, archive_root: str) -> None:
 def archive_partition_counts(spark: SparkSession, archive_root: str) -> DataFrame:
     """Lines stored per (cluster_name, day) partition of the log archive."""
     stored = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_root)
-    return stored.groupBy("cluster_name", "day").agg(F.count(F.lit(1)).alias("lines"))
+    return stored.groupBy(from_partition(F.col("cluster_name")).alias("cluster_name"), "day").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def log_archive_by_day(spark: SparkSession, data_dir: str, archive_root: str | None = None) -> DataFrame:

@@ -22,17 +22,8 @@ from enrichflow.operators.latest import keep_latest
 from enrichflow.sinks import fs
 
 
-#: Buckets of a new merged table, by a hash of the key.
-BUCKETS = 16
-
-
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    found = []
-    for name in fs.list_names(spark, root):
-        if name.startswith("v=") and name[2:].isdigit() and any(
-                fs.exists(spark, f"{root}/{name}/{marker}") for marker in ("_SUCCESS", "buckets.json")):
-            found.append(int(name[2:]))
-    return sorted(found)
+#: A merged table gets twice as many buckets whenever they hold more than this on average.
+BUCKET_BYTES = 128 * 1024 * 1024
 
 
 def _next_number(spark: SparkSession, root: str, prefix: str) -> int:
@@ -42,8 +33,10 @@ def _next_number(spark: SparkSession, root: str, prefix: str) -> int:
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
-    versions = _versions(spark, root)
-    return versions[-1] if versions else None
+    """The latest complete version; older ones are not looked at."""
+    numbers = (int(name[2:]) for name in fs.list_names(spark, root) if name.startswith("v=") and name[2:].isdigit())
+    return next((n for n in sorted(numbers, reverse=True) if any(
+        fs.exists(spark, f"{root}/v={n}/{marker}") for marker in ("buckets.json", "_SUCCESS"))), None)
 
 
 def read_state(spark: SparkSession, root: str) -> DataFrame | None:
@@ -71,6 +64,15 @@ def _bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k).cast("string") for k in keys]), F.lit(buckets)).cast("int")
 
 
+def _wanted_buckets(spark: SparkSession, root: str, holders: dict[int, int], bucket_bytes: int) -> int:
+    """How many buckets suit the table's present size; never fewer than it has."""
+    held = sum(fs.size(spark, f"{root}/v={v}/data/__bucket={b}") for b, v in holders.items() if v)
+    wanted = len(holders)
+    while held > wanted * bucket_bytes:
+        wanted *= 2
+    return wanted
+
+
 def _distinct_buckets(df: DataFrame, keys: Sequence[str], buckets: int) -> list[int]:
     return [r[0] for r in df.select(_bucket(keys, buckets)).distinct().collect()]
 
@@ -97,7 +99,7 @@ def _null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str], pre
 
 
 def merge_latest(updates: DataFrame, root: str, keys: Sequence[str], order: str | Sequence[str],
-                 columns: Sequence[str] | None = None, buckets: int = BUCKETS) -> DataFrame:
+                 columns: Sequence[str] | None = None, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Upsert ``updates`` into the state table: per key keep the row with the greatest ``order``.
 
     Known keys are updated only by a strictly newer row (an older or repeated
@@ -108,8 +110,9 @@ def merge_latest(updates: DataFrame, root: str, keys: Sequence[str], order: str
     The reduced batch is stored first.  Only the buckets it touches are read: once to drop
     incoming rows that are not newer than the stored ones, and once more to rewrite those
     whose keys change; as Spark knows the batch's size, it broadcasts a small one and leaves
-    the state unshuffled.  ``buckets`` counts for a new table only: give a very large one
-    more.  Returns the current state; an empty batch on no state is returned as it is.
+    the state unshuffled.  A table starts with one bucket and is dealt out anew over more
+    whenever they hold over ``bucket_bytes`` on average, so a merge rewrites about that much
+    per touched bucket at any size.  Returns the current state; an empty batch on no state is returned as it is.
     """
     spark = updates.sparkSession
     keys = list(keys)
@@ -119,7 +122,7 @@ def merge_latest(updates: DataFrame, root: str, keys: Sequence[str], order: str
     rest = [c for c in value_cols if c not in order]
     latest = stored_side(keep_latest(updates.select(*columns), keys, order, value_cols).select(*columns))
     version = current_version(spark, root)
-    holders = dict.fromkeys(range(buckets), 0) if version is None else _holders(spark, root, version)
+    holders = {0: 0} if version is None else _holders(spark, root, version)
     touched = _distinct_buckets(latest, keys, len(holders))
     stored_in = {b: holders[b] for b in touched if holders[b]}
     if not touched:
@@ -141,12 +144,18 @@ def merge_latest(updates: DataFrame, root: str, keys: Sequence[str], order: str
     changed = _distinct_buckets(changes, keys, len(holders))
     if not changed:
         return _read_buckets(spark, root, holders, latest.schema)
+    wanted = _wanted_buckets(spark, root, holders, bucket_bytes)
+    if wanted > len(holders):
+        changed = list(holders)
     rewritten = {b: holders[b] for b in changed if holders[b]}
     if rewritten:
         state = _read_buckets(spark, root, rewritten, latest.schema)
         replaced = changes.select(*[F.col(k).alias(f"__new_{k}") for k in keys])
         kept = state.join(replaced, _null_safe_match(state, replaced, keys, "__new_"), "left_anti")
         changes = kept.unionByName(changes)
+    if wanted > len(holders):
+        holders = dict.fromkeys(range(wanted), 0)
+        changed = _distinct_buckets(changes, keys, wanted)
     return _commit_buckets(changes, root, keys, holders, changed)
 
 

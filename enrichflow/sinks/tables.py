@@ -13,7 +13,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _table_exists(spark: SparkSession, table: str) -> bool:
@@ -59,9 +60,30 @@ def staged_append(df: DataFrame, table: str, staging_dir: str,
     return staged
 
 
+#: Marks partition values that are empty: Spark stores an empty string as null.
+_EMPTY = "__empty__"
+
+
+def to_partition(value: Column) -> Column:
+    """A string partition value as stored; only empty ones (and any that look like their mark) differ."""
+    return F.when((value == "") | value.startswith(_EMPTY), F.concat(F.lit(_EMPTY), value)).otherwise(value)
+
+
+def from_partition(value: Column) -> Column:
+    """The string that :func:`to_partition` stored."""
+    return F.when(value.startswith(_EMPTY), F.substring(value, len(_EMPTY) + 1, 2**31 - 1)).otherwise(value)
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                     fmt: str = "parquet") -> DataFrame:
-    """Replace the table at ``path`` with ``df`` (a rerun replaces, never adds); read it back."""
+    """Replace the table at ``path`` with ``df`` (a rerun replaces, never adds); read it back.
+
+    Empty strings in partition columns are stored under a mark of their own (:func:`to_partition`),
+    as Spark would return them as null.
+    """
+    schema, texts = df.schema, [c for c in partition_by if dict(df.dtypes)[c] == "string"]
+    for name in texts:
+        df = df.withColumn(name, to_partition(F.col(name)))
     if partition_by:
         # Rows of one partition value go to few tasks (a few files per folder);
         # adaptive execution splits a value that holds too many rows.
@@ -71,5 +93,5 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     # Read back with the written schema so partition values keep their types.
-    stored = df.sparkSession.read.schema(df.schema).format(fmt).load(path)
-    return stored.select(*df.columns)
+    stored = df.sparkSession.read.schema(schema).format(fmt).load(path)
+    return stored.select(*[from_partition(F.col(c)).alias(c) if c in texts else c for c in schema.names])

@@ -7,9 +7,11 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from enrichflow.plans.logs import archive_log_lines, archive_partition_counts
 from enrichflow.session import work_dir
 from enrichflow.sinks.state import insert_new, merge_latest, read_state, state_changes
 from enrichflow.sinks.tables import append_table, overwrite_table, staged_append
+from enrichflow.sources.tables import read_table
 
 # Rows in these tests are made up for the test.
 
@@ -191,9 +193,38 @@ def test_changes_between_versions_read_changed_buckets_only(spark):
     schema = "k string, v int, at int"
     first = [(f"k{i}", i, 1) for i in range(40)] + [(None, 0, 1)]
     merge_latest(spark.createDataFrame(first, schema), root, ["k"], "at")
-    merge_latest(spark.createDataFrame([("k3", None, 2), (None, 5, 2), ("new", 1, 1), ("k4", 9, 0)], schema), root, ["k"], "at")
-    changes = state_changes(spark, root, ["k"], 1, 2)
+    merge_latest(spark.createDataFrame([("k5", 6, 2)], schema), root, ["k"], "at", bucket_bytes=100)
+    merge_latest(spark.createDataFrame([("k3", None, 2), (None, 5, 2), ("new", 1, 1), ("k4", 9, 0)], schema), root, ["k"], "at", bucket_bytes=10**9)
+    changes = state_changes(spark, root, ["k"], 2, 3)
     got = {(r.k, r.v, r.change, r.before and r.before.v) for r in changes.collect()}
     assert got == {("k3", None, "updated", 3), (None, 5, "updated", 0), ("new", 1, "inserted", None)}
     assert len({path.rsplit("/", 2)[1] for path in changes.inputFiles()}) <= 3
-    assert state_changes(spark, root, ["k"], 2, 2).count() == 0
+    assert state_changes(spark, root, ["k"], 3, 3).count() == 0
+    # The number of buckets changed between these two, so all are compared.
+    assert [(r.k, r.before.v) for r in state_changes(spark, root, ["k"], 1, 2).collect()] == [("k5", 5)]
+
+
+def test_merged_tables_get_more_buckets_as_they_grow(spark):
+    root, schema = work_dir(spark, "test_buckets"), "k int, v int, at int"
+    for first in (0, 500, 1000):
+        state = merge_latest(spark.range(first, first + 700).selectExpr("int(id) k", f"{first} v", f"{first} at"), root, ["k"], "at", bucket_bytes=2000)
+    assert {r.k: r.v for r in state.collect()} == {k: max(first for first in (0, 500, 1000) if first <= k < first + 700) for k in range(1700)}
+    buckets = {path.rsplit("/", 2)[1] for path in state.inputFiles()}
+    assert len(buckets) > 2
+    state = merge_latest(spark.createDataFrame([(3, 9, 9)], schema), root, ["k"], "at")
+    assert state.count() == 1700 and state.where("k = 3").first().v == 9
+
+
+def test_empty_partition_values_come_back(spark):
+    rows = [("", 1), (None, 2), ("__empty__", 3), ("a b/c", 4)]
+    stored = overwrite_table(spark.createDataFrame(rows, "country string, n int"), work_dir(spark, "test_partitions"), ["country"])
+    assert sorted(map(tuple, stored.collect()), key=lambda r: r[1]) == rows
+
+
+def test_lines_of_a_cluster_without_name_are_archived_once(spark, odd_dir):
+    log = read_table(spark, odd_dir, "job_logs").limit(50).withColumn("cluster_name", F.lit(""))
+    root = work_dir(spark, "test_archive")
+    for _ in range(2):
+        archive_log_lines(log, root)
+    counts = archive_partition_counts(spark, root).collect()
+    assert {r.cluster_name for r in counts} == {""} and sum(r.lines for r in counts) == log.select("insert_id").distinct().count()
