@@ -9,9 +9,9 @@ Work inside a bucket stays far below all pairs, however large the bucket:
 1. Documents with equal shingle sets are one representative from the start.
 2. Every member is compared with one leader of its bucket, the member that has the fewest
    shingles seen in no other candidate: the one nearest to what a group of copies shares.
-3. Members that the leaders did not bring together are compared only if the sizes of their
-   sets and of their overlaps with the leader leave a similarity above the threshold
-   possible.  This bound is exact, so no link is lost by it.
+3. Members that the leaders did not bring together are compared only if they share one of
+   their rarest shingles.  Similar sets always do, so no link is lost by it, and documents
+   that have nothing but frequent passages in common are not compared.
 
 Every link is confirmed on the full sets.
 """
@@ -118,6 +118,32 @@ def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         F.size(F.array_intersect("of_a", "of_b")).alias("common"))
 
 
+def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``sets`` (id, component, shingles) in different components that may be similar.
+
+    With each set's shingles ordered from rare to frequent, two similar sets share one of the
+    first ones: the larger set among its first ``100 - percent`` percent, the smaller one among
+    about half as many.  No similar pair is left out, and sets that share only what very many
+    others hold as well do not meet.
+    """
+    held = sets.select("id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("s")).checkpoint()
+    shared = held.groupBy("s").agg(F.count("*").alias("n")).where("n > 1")
+    # Shingles of a single set come first in its order, but nothing can meet there.
+    first = (held.join(shared, "s").groupBy("id", "component", "size")
+             .agg(F.array_sort(F.collect_list(F.struct("n", "s"))).alias("ordered"))
+             .select("id", "component", "size", (F.col("size") - F.size("ordered")).alias("alone"), F.posexplode("ordered"))
+             .select("id", "component", "size", "col.s", (F.col("alone") + F.col("pos")).alias("before"))
+             .where(100 * F.col("before") <= (100 - percent) * F.col("size")).checkpoint())
+    x = first.where((100 + percent) * F.col("before") <= (100 - percent) * F.col("size")).alias("x")
+    y = first.alias("y")
+    most = F.least(F.col("x.size") - F.col("x.before"), F.col("y.size") - F.col("y.before"))
+    return (x.join(y, (F.col("x.s") == F.col("y.s")) & (F.col("x.component") != F.col("y.component"))
+                   & (F.struct("x.size", "x.id") < F.struct("y.size", "y.id"))
+                   # The first shingle that a pair shares leaves room for so many more.
+                   & _similar(most, F.col("x.size"), F.col("y.size"), percent))
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+
+
 def _links(texts: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all representatives which similar pairs connect."""
     banded = groups.select("id", F.explode("bands").alias("bucket"))
@@ -145,23 +171,13 @@ def _links(texts: DataFrame, groups: DataFrame, size: int, percent: int) -> Data
 
     placed = (led.join(found.withColumnRenamed("node", "id"), "id", "left")
               .withColumn("component", F.coalesce("component", "id")))
-    parts = placed.groupBy("bucket", "component").count()
-    main = (parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.max(F.struct("count", "component")).alias("top"))
-            .where("parts > 1").select("bucket", F.col("top.component").alias("main")))
-    open_ = (placed.join(main, "bucket")
-             .join(star.select(F.col("a").alias("id"), F.col("b").alias("leader"), "common"), ["id", "leader"], "left")
-             .withColumn("common", F.coalesce("common", "size"))
-             .withColumn("beside", F.col("seen") - F.col("common"))
-             .join(groups.select("id", "bands"), "id")
-             .select("bucket", "id", "component", "main", "size", "common", "beside", "bands").checkpoint())
-    x, y = open_.where("component <> main").alias("x"), open_.alias("y")
-    most = F.least("x.common", "y.common") + F.greatest(F.lit(0), F.least("x.beside", "y.beside"))
-    rest = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
-                   & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
-                   & _similar(most, F.col("x.size"), F.col("y.size"), percent)
-                   # A pair that meets in several buckets is taken in the first of them.
-                   & (F.col("x.bucket") == F.array_intersect("x.bands", "y.bands")[0]))
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
+    split = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("split")).where("split")
+    open_ = placed.join(split, "bucket", "left_semi").select("id", "component").distinct()
+    bands = groups.select("id", "bands")
+    rest = (_candidates(open_.join(sets, "id"), percent)
+            .join(bands.select(F.col("id").alias("a"), F.col("bands").alias("of_a")), "a")
+            .join(bands.select(F.col("id").alias("b"), F.col("bands").alias("of_b")), "b")
+            .where(F.arrays_overlap("of_a", "of_b")).select("a", "b"))
     return links.union(_overlaps(rest, sets).where(near).select("a", "b"))
 
 
