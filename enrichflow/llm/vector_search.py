@@ -1,8 +1,9 @@
 """Exact top-k search by inner product with a vector-approximation file.
 
-Every block of vectors is stored twice: as small quantised cells and exactly.  A search scans
-the cells, which bound each score from above, then reads exact vectors in order of their
-bounds until the k-th best score found is above every bound left.
+The file holds a byte per component: the cell that the value lies in.  A search scans these
+cells only.  They bound each score from both sides, and a vector whose upper bound is below
+the k-th best lower bound of a query cannot be among its results.  Exact vectors are read for
+the few that remain.
 """
 
 from __future__ import annotations
@@ -18,71 +19,87 @@ from enrichflow.sources.tables import read_table
 
 #: Vectors and queries meet in blocks of about this many rows.
 BLOCK_ROWS = 4096
-#: Cells per dimension.
-CELLS = 64
-#: Exact vectors are read this many at a time.
-READ_ROWS = 32
+#: Cells per dimension, as many as a byte can name.
+CELLS = 256
 
-_BLOCK = "dims int, block int, ids binary, low binary, width binary, cells binary, vectors binary"
+_BLOCK = "dims int, block int, ids binary, low binary, width binary, cells binary"
+_QUERIES = "dims int, block int, ids binary, vectors binary"
 
 
-def _encode(table: pa.Table) -> pa.Table:
-    """One row for a block of vectors: ids, cells (a byte each) with their bounds, exact integers."""
-    dims, block = table["dims"][0].as_py(), table["block"][0].as_py()
+def _matrix(table: pa.Table) -> np.ndarray:
     vectors = table["vector"].combine_chunks()
     vectors = pa.concat_arrays(vectors.chunks) if isinstance(vectors, pa.ChunkedArray) else vectors
-    exact = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(table.num_rows, -1)
+
+
+def _block(table: pa.Table, **columns: np.ndarray) -> pa.Table:
+    """One row that stands for all of ``table``."""
+    return pa.table({"dims": table["dims"][:1], "block": table["block"][:1], "ids": [table["vec_id"].to_numpy().tobytes()],
+                     **{name: [values.tobytes()] for name, values in columns.items()}})
+
+
+def _encode(table: pa.Table) -> pa.Table:
+    """The cells of a block of vectors and where they lie."""
+    exact = _matrix(table)
     low = exact.min(0)
-    width = np.maximum(1, -(-(exact.max(0) - low + 1) // CELLS))
-    cells = ((exact - low) // width).astype(np.uint8)
-    ids = table["vec_id"].to_numpy()
-    return pa.table({"dims": pa.array([dims], pa.int32()), "block": pa.array([block], pa.int32()),
-                     **{name: [value.tobytes()] for name, value in (("ids", ids), ("low", low), ("width", width), ("cells", cells), ("vectors", exact))}})
-
-
-def _best(ids, low, width, cells, vectors, query_id, query, upper, k) -> list[tuple[int, int]]:
-    """The ``k`` best (score, vec_id) of one block for one query, ties to the smaller id."""
-    upper = np.where(ids == query_id, -np.inf, upper)
-    order = np.argsort(-upper, kind="stable")
-    scores, found = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for at in range(0, len(order), READ_ROWS):
-        rows = order[at:at + READ_ROWS]
-        rows = rows[upper[rows] > -np.inf]
-        if not len(rows) or (len(scores) == k and upper[rows[0]] < scores[-1]):
-            break
-        scores, found = np.concatenate([scores, vectors[rows] @ query]), np.concatenate([found, ids[rows]])
-        top = np.lexsort((found, -scores))[:k]
-        scores, found = scores[top], found[top]
-    return list(zip(scores.tolist(), found.tolist()))
-
-
-def _search(k: int):
+    width = (exact.max(0) - low) // CELLS + 1
+    return _block(table, low=low, width=width, cells=((exact - low) // width).astype(np.uint8))
+
+
+def _keep(table: pa.Table) -> pa.Table:
+    return _block(table, vectors=_matrix(table))
+
+
+def _scan(k: int):
+    """Per query and block, the vectors that can be among the ``k`` best of the block, with bounds of their scores."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                part = {name: np.frombuffer(row[name], np.uint8 if name == "cells" else np.int64)
-                        for name in ("ids", "low", "width", "cells", "vectors", "query_ids", "queries")}
-                for name in ("cells", "vectors", "queries"):
-                    part[name] = part[name].reshape(-1, row["dims"])
-                query_ids, queries = part.pop("query_ids"), part.pop("queries")
-                step = queries * part["width"]
-                # A cell's largest score is at its upper edge where the query is positive, else at its lower one.
-                edge = queries @ part["low"] + (np.maximum(queries, 0) * (part["width"] - 1)).sum(1)
-                out: dict[str, list[int]] = {"query_id": [], "vec_id": [], "score": []}
+                ids, low, width, query_ids, queries = (
+                    np.frombuffer(row[name], np.int64) for name in ("ids", "low", "width", "query_ids", "queries"))
+                cells = np.frombuffer(row["cells"], np.uint8).reshape(len(ids), -1).T.astype(float)
+                queries = queries.reshape(len(query_ids), -1).astype(float)
                 for first in range(0, len(queries), 256):
-                    upper = step[first:first + 256].astype(float) @ part["cells"].T.astype(float)
-                    # A float holds whole numbers up to 2**53; above, a little slack keeps the bound a bound.
-                    upper += edge[first:first + 256, None]
-                    upper += np.abs(upper) * 1e-12
-                    for i, bounds in enumerate(upper, first):
-                        for score, vec_id in _best(**part, query_id=query_ids[i], query=queries[i], upper=bounds, k=k):
-                            out["query_id"].append(int(query_ids[i]))
-                            out["vec_id"].append(vec_id)
-                            out["score"].append(score)
-                yield pa.record_batch({name: pa.array(values, pa.int64()) for name, values in out.items()})
+                    asked, names = queries[first:first + 256], query_ids[first:first + 256]
+                    least = (asked * width) @ cells + (asked @ low + (np.minimum(asked, 0) * (width - 1)).sum(1))[:, None]
+                    # What the position inside the cells can add, and room for rounding.
+                    size = np.abs(asked) @ (np.abs(low) + width * CELLS)
+                    room, slack = np.abs(asked) @ (width - 1), size * len(width) * 1e-15
+                    least[names[:, None] == ids] = -np.inf
+                    best = np.partition(least, -k, 1)[:, -k] if len(ids) >= k else np.full(len(asked), -np.inf)
+                    of, at = np.nonzero((least >= (best - room - 2 * slack)[:, None]) & (least > -np.inf))
+                    yield pa.record_batch({
+                        "query_id": pa.array(names[of]), "vec_id": pa.array(ids[at]),
+                        "least": pa.array(least[of, at] - slack[of]), "most": pa.array(least[of, at] + room[of] + slack[of])})
     return run
 
 
+def _usable(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector")).where(
+        "vec_id is not null and size(vector) > 0 and not exists(vector, x -> x is null)")
+
+
+def candidates(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """``(query_id, vec_id)``: all that can be among the ``k`` best of a query, judged by cells alone."""
+    def blocks(rows: DataFrame, write, schema: str) -> DataFrame:
+        count = max(1, -(-rows.count() // BLOCK_ROWS))
+        return rows.select("vec_id", "vector", F.size("vector").alias("dims"),
+                           F.pmod(F.xxhash64("vec_id", "vector"), F.lit(count)).cast("int").alias("block")
+                           ).groupBy("dims", "block").applyInArrow(write, schema)
+
+    stored = blocks(vectors, _encode, _BLOCK).checkpoint()
+    asked = blocks(queries, _keep, _QUERIES).select("dims", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
+    # Each block of queries visits every block of cells of its length.
+    visits = asked.join(stored.select("dims", "block"), "dims")
+    bounded = visits.join(stored, ["dims", "block"]).mapInArrow(
+        _scan(k), "query_id long, vec_id long, least double, most double").checkpoint()
+    # With fewer than k others, all of them are results.
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("least")))
+    reached = (bounded.withColumn("place", place).where(F.col("place") <= k).groupBy("query_id")
+               .agg(F.when(F.count("*") == k, F.min("least")).alias("reached")))
+    return bounded.join(reached, "query_id").where("reached is null or most >= reached").select("query_id", "vec_id").distinct()
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` largest inner products of each query, exactly.
 
@@ -92,23 +109,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     repeat an id, all can be found and one is searched for.  Fewer than ``k`` others give
     fewer rows.
     """
-    def usable(rows: DataFrame) -> DataFrame:
-        return rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector")).where(
-            "vec_id is not null and size(vector) > 0 and not exists(vector, x -> x is null)")
-
-    def blocks(rows: DataFrame) -> DataFrame:
-        count = max(1, -(-rows.count() // BLOCK_ROWS))
-        return rows.select("vec_id", "vector", F.size("vector").alias("dims"),
-                           F.pmod(F.xxhash64("vec_id", "vector"), F.lit(count)).cast("int").alias("block")
-                           ).groupBy("dims", "block").applyInArrow(_encode, _BLOCK)
-
-    stored = blocks(usable(vectors)).checkpoint()
-    asked = blocks(usable(queries).dropDuplicates(["vec_id"])).select("dims", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
-    # Each block of queries visits every block of vectors of its length.
-    visits = asked.join(stored.select("dims", "block"), "dims")
-    found = visits.join(stored, ["dims", "block"]).mapInArrow(_search(k), "query_id long, vec_id long, score long")
+    stored = _usable(vectors)
+    # The checkpoint fixes which of the rows that repeat an id is searched for.
+    asked = _usable(queries).dropDuplicates(["vec_id"]).checkpoint()
+    scored = (candidates(stored, asked, k).join(stored, "vec_id")
+              .join(asked.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")), "query_id")
+              .where(F.size("vector") == F.size("query"))
+              .select("query_id", "vec_id", F.aggregate(F.zip_with("vector", "query", lambda v, q: v * q), F.lit(0).cast("long"), lambda total, v: total + v).alias("score")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,18 +135,27 @@ def test_mix_takes_rows_without_id_and_repeated_rows(spark):
     assert {r.source for r in mixed if r.doc_id is None} == {"s0", "s1", "s2"}
 
 
-def test_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize("largest", [90, 40_000])
+def test_top_k_equals_brute_force(spark, largest):
     rng = np.random.default_rng(2)
-    x = rng.integers(-90, 90, (400, 8))
+    x = rng.integers(-largest, largest, (400, 8))
     x[7] = x[9]
-    df = spark.createDataFrame([*[(i, v.tolist()) for i, v in enumerate(x)], (900, None), (950, [1, None])], "vec_id long, vector array<long>")
-    got = sorted(map(tuple, vector_search.top_k(df, df.where("vec_id % 50 = 0"), 5).collect()))
-    expected = []
+    rows = [*[(i, v.tolist()) for i, v in enumerate(x)], (9, x[9].tolist()), (900, None), (950, [1, None]), (None, [1] * 8)]
+    short = [(1000, [3, 4]), (1001, [1, 1]), (1003, [2, 0])]  # fewer of this length than are asked for
+    df = spark.createDataFrame(rows + short, "vec_id long, vector array<long>")
+    queries = df.where("vec_id % 50 = 0")
+    got = sorted(map(tuple, vector_search.top_k(df, queries, 5).collect()))
+    ids = np.append(np.arange(400), 9)
+    stored = np.vstack([x, x[9]])
+    expected = [(1000, 1, 1001, 7), (1000, 2, 1003, 6)]
     for q in range(0, 400, 50):
-        scores = x @ x[q]
-        order = [i for i in np.lexsort((np.arange(400), -scores)) if i != q][:5]
-        expected += [(q, rank, int(i), int(scores[i])) for rank, i in enumerate(order, 1)]
-    assert got == expected
+        scores = stored @ x[q]
+        order = [i for i in np.lexsort((ids, -scores)) if ids[i] != q][:5]
+        expected += [(q, rank, int(ids[i]), int(scores[i])) for rank, i in enumerate(order, 1)]
+    assert got == sorted(expected)
+    whole = df.where("vec_id < 400")
+    assert vector_search.candidates(whole, whole.where("vec_id % 50 = 0"), 5).count() < 8 * 12  # of 8 * 399
+    assert vector_search.top_k(df.where("false"), queries).count() == vector_search.top_k(df, df.where("false")).count() == 0
 
 
 def weighted_jaccard(a, b):
