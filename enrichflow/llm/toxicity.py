@@ -58,10 +58,40 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(self.bias + sums(self.weights[rows], bounds) + pairs.sum(1) / 2, -30, 30)))
 
 
+def _dense(slots: np.ndarray, text: np.ndarray, of_slot: np.ndarray, n: int, width: int) -> np.ndarray:
+    """A row per text that marks its terms among the ``width`` chosen ones."""
+    x = np.zeros((n, max(1, width)), np.float32)
+    rows = of_slot[slots]
+    x[text[rows >= 0], rows[rows >= 0]] = 1
+    return x
+
+
+def _in_pairs(toxic: np.ndarray, slots: np.ndarray, text: np.ndarray, seen: np.ndarray, frequent: int = 2048) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent slots and, for each, how much its best pair tells beyond both terms alone.
+
+    The measure is in standard deviations of a pair without such an effect.
+    """
+    slots_of = np.argsort(-seen, kind="stable")[:frequent]
+    slots_of = slots_of[seen[slots_of] > 0]
+    of_slot = np.full(SLOTS, -1, np.int64)
+    of_slot[slots_of] = np.arange(len(slots_of))
+    x = _dense(slots, text, of_slot, len(toxic), len(slots_of))
+    together, toxic_together = x.T @ x, x[toxic].T @ x[toxic]
+    rate, alone = toxic.mean(), np.diag(toxic_together) / np.diag(together)
+    beyond = np.abs(toxic_together - together * (alone[:, None] + alone - rate)) / np.sqrt(rate * (1 - rate) * together + 1)
+    np.fill_diagonal(beyond, 0)
+    return slots_of, beyond.max(1)
+
+
 def train(labels: np.ndarray, slots: np.ndarray, bounds: np.ndarray, terms: int = 768, factors: int = 4,
-          steps: int = 250, decay: float = 2e-5, surprise_least: float = 2.5, seed: int = 11) -> FactorizationMachine:
-    """Fit on texts given as distinct term slots; the ``terms`` slots that tell the labels apart best
-    count, if they do so by ``surprise_least`` standard deviations."""
+          steps: int = 250, decay: float = 2e-5, surprise_least: float = 2.5, pair_surprise_least: float = 7.0,
+          seed: int = 11) -> FactorizationMachine:
+    """Fit on texts given as distinct term slots.
+
+    Up to ``terms`` slots count: those that tell the labels apart by ``surprise_least`` standard
+    deviations, or that do so in a pair with another one by ``pair_surprise_least`` more than both
+    alone.  Pairs need the higher bar because there are millions of them.
+    """
     n, toxic = len(labels), labels.astype(bool)
     rate = toxic.mean() if n else 0.0
     of_slot = np.full(SLOTS, -1, np.int64)
@@ -72,12 +102,13 @@ def train(labels: np.ndarray, slots: np.ndarray, bounds: np.ndarray, terms: int
     with_label = np.bincount(slots[toxic[text]], minlength=SLOTS)
     # Distance from the count that chance would give, in standard deviations.
     surprise = np.abs(with_label - rate * seen) / np.sqrt(rate * (1 - rate) * seen + 1)
-    chosen = np.argsort(-surprise, kind="stable")[:terms]
-    chosen = chosen[surprise[chosen] >= surprise_least]
+    strength = surprise / surprise_least
+    paired, beyond = _in_pairs(toxic, slots, text, seen)
+    strength[paired] = np.maximum(strength[paired], beyond / pair_surprise_least)
+    chosen = np.argsort(-strength, kind="stable")[:terms]
+    chosen = chosen[strength[chosen] >= 1]
     of_slot[chosen] = np.arange(len(chosen))
-    x = np.zeros((n, max(1, len(chosen))), np.float32)
-    rows = of_slot[slots]
-    x[text[rows >= 0], rows[rows >= 0]] = 1
+    x = _dense(slots, text, of_slot, n, len(chosen))
     rng = np.random.default_rng(seed)
     w = np.concatenate([np.zeros((x.shape[1], 1)), rng.normal(0, 0.02, (x.shape[1], factors))], 1).astype(np.float32)
     bias = np.log(rate / (1 - rate))

@@ -228,13 +228,14 @@ def test_pairs_of_terms_count():
     labels, slots, bounds = [], [], [0]
     for _ in range(2000):
         a, b = rng.random(2) < 0.5
-        own = [s for s, has in ((5, a), (9, b)) if has] + [20 + int(rng.integers(50))]
+        own = [s for s, has in ((5, a), (9, b)) if has] + sorted(set((20 + rng.integers(0, 50, 8)).tolist()))
         slots += own
         bounds.append(len(slots))
         labels.append(int(a == b))
-    model = toxicity.train(np.array(labels), np.array(slots), np.array(bounds), surprise_least=0.0, steps=600)
+    model = toxicity.train(np.array(labels), np.array(slots), np.array(bounds))
     rows = model.of_slot[np.array(slots)]
-    assert np.mean((model.scores(rows, np.array(bounds)) > 0.5) == np.array(labels)) > 0.95
+    counted = np.concatenate([[0], np.cumsum(rows >= 0)])[np.array(bounds)]
+    assert np.mean((model.scores(rows[rows >= 0], counted) > 0.5) == np.array(labels)) > 0.95
 
 
 def test_unlettered_texts_have_no_language(spark):
