@@ -126,11 +126,11 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     about half as many.  No similar pair is left out, and sets that share only what very many
     others hold as well do not meet.
     """
-    held = sets.select("id", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("s")).checkpoint()
+    held = sets.select("id", F.explode("shingles").alias("s"))
     shared = held.groupBy("s").agg(F.count("*").alias("n")).where("n > 1")
     # Shingles of a single set come first in its order, but nothing can meet there.
-    first = (held.join(shared, "s").groupBy("id", "component", "size")
-             .agg(F.array_sort(F.collect_list(F.struct("n", "s"))).alias("ordered"))
+    ordered = held.join(shared, "s").groupBy("id").agg(F.array_sort(F.collect_list(F.struct("n", "s"))).alias("ordered"))
+    first = (ordered.join(sets.select("id", "component", F.size("shingles").alias("size")), "id")
              .select("id", "component", "size", (F.col("size") - F.size("ordered")).alias("alone"), F.posexplode("ordered"))
              .select("id", "component", "size", "col.s", (F.col("alone") + F.col("pos")).alias("before"))
              .where(100 * F.col("before") <= (100 - percent) * F.col("size")).checkpoint())
