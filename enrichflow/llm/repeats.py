@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,14 +79,18 @@ def _anchor_blocks(length: int, blocks: int):
                 columns = [c[order] for c in ((values >> np.uint64(32)).astype(np.uint32), whole, ids[text])]
                 full = np.flatnonzero(np.diff(cuts))
                 yield pa.record_batch({"block": pa.array(full.astype(np.int32)), **{
-                    name: pa.array([_steps(column[cuts[b]:cuts[b + 1]], name).tobytes() for b in full], pa.binary())
-                    for name, column in zip(("anchors", "surroundings", "ids"), columns)}})
+                    name: pa.array([pack(column[cuts[b]:cuts[b + 1]]) for b in full], pa.binary())
+                    for name, column, pack in zip(("anchors", "surroundings", "ids"), columns, (np.ndarray.tobytes, np.ndarray.tobytes, _pack_ids))}})
     return run
 
 
-def _steps(column: np.ndarray, name: str) -> np.ndarray:
-    """Ids as differences, which are small and compress well on their way."""
-    return np.diff(column, prepend=0) if name == "ids" else column
+def _pack_ids(ids: np.ndarray) -> bytes:
+    """Ids as compressed differences: anchors of one text follow one another, so most are 0."""
+    return pa.compress(np.diff(ids, prepend=0).tobytes(), "zstd", asbytes=True)
+
+
+def _unpack_ids(packed: bytes, count: int) -> np.ndarray:
+    return np.cumsum(np.frombuffer(pa.decompress(packed, 8 * count, "zstd", asbytes=True), np.int64))
 
 
 def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
@@ -97,7 +102,8 @@ def _compare(blocks: int):
     def run(table: pa.Table) -> pa.Table:
         # Half of an anchor's hash can mistake a few anchors for shared; their surroundings tell them apart.
         anchor, whole = _joined(table["anchors"], np.uint32), _joined(table["surroundings"], np.uint64)
-        ids = np.concatenate([np.cumsum(np.frombuffer(steps, np.int64)) for steps in table["ids"].to_pylist()])
+        ids = np.concatenate([_unpack_ids(packed, n // 4) for packed, n in zip(
+            table["ids"].to_pylist(), pc.binary_length(table["anchors"]).to_pylist())])
         order = np.lexsort((ids, whole, anchor))
         anchor, whole, ids = anchor[order], whole[order], ids[order]
         new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
@@ -205,7 +211,7 @@ def shared_strings(texts: list[bytes], ids: np.ndarray, length: int) -> tuple[np
     holders, places = _holders(texts, length)
     ends = np.cumsum([len(t) + 1 for t in holders])
     joined = np.frombuffer(b"\xff".join(holders) + b"\xff", np.uint8)  # 0xFF is in no UTF-8 text
-    order = np.array(suffix_array(joined.tolist()))
+    order = np.array(suffix_array(joined))
     order = order[order + length < ends[np.searchsorted(ends, order, "right")]]
     same = np.ones(len(order) - 1, bool)
     for k in range(length):

@@ -1,77 +1,46 @@
-"""Linear suffix sorting by grouping suffixes on their longest Lyndon prefix."""
+"""Suffix sorting by doubling the length of the prefixes compared, on whole arrays."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 
-def suffix_array(text: Sequence[int]) -> list[int]:
-    """Start positions of all suffixes of ``text`` in lexicographic order.
 
-    First, suffixes are grouped by their longest Lyndon prefix.  Groups start as equal first
-    symbols and are taken from the greatest down.  Each member hands its group's prefix to the
-    nearest suffix before it in a lower group, which moves to a new group above its old one;
-    the more often in a row it receives the same prefix, the higher.
+def _starts(keys: np.ndarray) -> np.ndarray:
+    """Where a new value starts in sorted ``keys``."""
+    return np.concatenate([[True], keys[1:] != keys[:-1]])
 
-    Then one ascending pass puts every suffix in place: within a group the order is that of
-    the next smaller suffixes, which have their place by then.  Nothing is renamed or sorted
-    recursively.
-    """
-    n = len(text)
-    order = sorted(range(n), key=text.__getitem__)
-    place, group, size = [0] * n, [0] * n, [0] * n
-    start = 0
-    for at, i in enumerate(order):
-        if text[i] != text[order[start]]:
-            start = at
-        place[i], group[i] = at, start
-        size[start] += 1
 
-    before = [-1] * n  # the nearest earlier suffix of a lower group
-    end = n
-    while end:
-        start = group[order[end - 1]]
-        received: dict[int, int] = {}
-        for i in sorted(order[start:end]) if end - start > 1 else order[start:end]:
-            p = i - 1
-            while p >= 0 and group[p] >= start:
-                p = before[p]
-            before[i] = p
-            if p >= 0:
-                received[p] = received.get(p, 0) + 1
-        by_times: dict[int, list[int]] = {}
-        if len(received) == sum(received.values()):
-            by_times[1] = list(received)
-        else:
-            for p, times in received.items():
-                by_times.setdefault(times, []).append(p)
-        for times in sorted(by_times, reverse=True):
-            moved: dict[int, list[int]] = {}
-            for p in by_times[times]:
-                moved.setdefault(group[p], []).append(p)
-            for old, suffixes in moved.items():
-                top = old + size[old]
-                new = top - len(suffixes)
-                if new == old:
-                    continue
-                for p in suffixes:
-                    top -= 1
-                    other, free = order[top], place[p]
-                    order[free], place[other] = other, free
-                    order[top], place[p] = p, top
-                    group[p] = new
-                size[old] -= len(suffixes)
-                size[new] = len(suffixes)
-        end = start
+def suffix_array(text: Sequence[int] | np.ndarray) -> list[int]:
+    """Start positions of all suffixes of ``text`` in lexicographic order.
 
-    placed = [False] * n
-    free = list(range(n))  # next free place of the group that starts here
-    for at in range(-1, n):
-        p = (order[at] if at >= 0 else n) - 1
-        while p >= 0 and not placed[p]:
-            start = group[p]
-            order[free[start]] = p
-            free[start] += 1
-            placed[p] = True
-            p = before[p]
-    return order
+    Suffixes are sorted by their first few symbols, packed into one number.  Those that are
+    still equal are then sorted by the rank of the suffix that follows the part compared, which
+    doubles that part each time.  Suffixes that have their place are not looked at again.
+    """
+    symbols = np.asarray(text, np.int64)
+    if not len(symbols):
+        return []
+    keys = (symbols - symbols.min() + 1).astype(np.uint64)  # 0 stands for the end of the text
+    bits, width = int(keys.max()).bit_length(), 1
+    while 2 * width * bits <= 64:
+        after = np.concatenate([keys[width:], np.zeros(min(width, len(keys)), np.uint64)])
+        keys = keys << np.uint64(width * bits) | after
+        width *= 2
+
+    order = np.argsort(keys)
+    rank = np.zeros(len(order) + 1, np.int64)  # the place of the first equal suffix, from 1
+    at, members, keys = np.arange(len(order)), order, keys[order]
+    while True:
+        new = _starts(keys)
+        rank[members] = np.maximum.accumulate(np.where(new, at, 0)) + 1
+        equal = ~(new & np.append(new[1:], True))
+        at, members = at[equal], members[equal]
+        if not len(at):
+            return order.tolist()
+        keys = rank[members] * len(rank) + rank[np.minimum(members + width, len(order))]
+        by_key = np.argsort(keys)
+        members, keys = members[by_key], keys[by_key]
+        order[at] = members
+        width *= 2

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -84,6 +85,15 @@ def test_suffix_array_equals_sorting():
         assert suffix_array.suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_suffix_array_sorts_a_large_text_in_seconds():
+    text = np.random.default_rng(8).integers(97, 123, 1_000_000)
+    text = np.concatenate([text, text])  # every suffix of one half is a prefix match of the other
+    start = time.process_time()
+    order = suffix_array.suffix_array(text)
+    assert time.process_time() - start < 5
+    assert sorted(order) == list(range(len(text)))
+
+
 def test_repeats_equal_brute_force(docs, texts, empty):
     seen, expected = set(), {}
     for i, text in enumerate(texts):
