@@ -29,6 +29,7 @@ from enrichflow.plans.logs import DEFAULT_LOGGER_PATTERNS
 from enrichflow.plans.numbers import parity_branches
 from enrichflow.plans.runs import current_runs, latest_per_label
 from enrichflow.plans.warehouse import name_lookup
+from enrichflow.session import setting
 from enrichflow.sinks import fs
 from enrichflow.sinks.state import merge_latest, read_state
 from enrichflow.sources.avro import AVRO_FORMAT
@@ -41,6 +42,10 @@ WATERMARK = "10 minutes"
 BURST_GAP = "10 minutes"
 #: A started job should log something within this time.
 SILENCE = "60 seconds"
+#: Most partitions that the state of a new checkpoint is dealt over; a checkpoint keeps its number.
+#: Each partition's task reports on the stores of all partitions, in every micro-batch, so what the
+#: driver receives grows with the square of this number.
+STATE_PARTITIONS = 32
 
 
 def _distinct_log_lines(logs: DataFrame) -> DataFrame:
@@ -91,6 +96,14 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
+def _start_stateful(writer, spark: SparkSession, available_now: bool) -> StreamingQuery:
+    """Start a query that keeps state, over at most ``STATE_PARTITIONS`` partitions."""
+    wanted = min(int(spark.conf.get("spark.sql.shuffle.partitions")), STATE_PARTITIONS)
+    with setting(spark, "spark.sql.shuffle.partitions", wanted):  # the query takes it over as it starts
+        query = _trigger(writer, available_now).start()
+    return _finish(query, available_now)
+
+
 def _versioned_writer(root: str):
     """foreachBatch writer: batch ``n`` becomes version ``<root>/v=<n>`` (a replay rewrites it)."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -112,7 +125,7 @@ def run_number_counters(feed: DataFrame, checkpoint: str, out_root: str,
     _claim(feed.sparkSession, checkpoint, out_root)
     writer = (number_counters(feed).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(_versioned_writer(out_root)))
-    return _finish(_trigger(writer, available_now).start(), available_now)
+    return _start_stateful(writer, feed.sparkSession, available_now)
 
 
 # Job logs ---------------------------------------------------------------------
@@ -404,7 +417,7 @@ def run_silent_starts(runs: DataFrame, logs: DataFrame, checkpoint: str, out_roo
             F.min(F.struct("listed_at", "cluster_name", "job_name")).alias("first"))
         silent.select("job_id", "started_at", "first.cluster_name", "first.job_name").write.mode("overwrite").parquet(f"{out_root}/v={batch_id}")
     writer = silent_starts(runs, logs).writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _finish(_trigger(writer, available_now).start(), available_now)
+    return _start_stateful(writer, runs.sparkSession, available_now)
 
 
 def closing_rows(spark: SparkSession, runs: StructType, logs: StructType, at: datetime) -> tuple[DataFrame, DataFrame]:

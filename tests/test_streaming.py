@@ -221,3 +221,30 @@ def test_silent_starts_are_reported_once(spark):
         _drop(spark, [tuple(r) for r in rows.collect()], schema, f"{work}/{name}")
     assert advance() == [("silent", "silent0"), ("slow", "slow0")]
     assert advance() == [("silent", "silent0"), ("slow", "slow0")]
+
+
+LOG_LINES = ("insert_id string, ts timestamp, received_at timestamp, cluster_name string, job_id string, severity string, "
+             "logger string, resource_type string, message string")
+LISTED = "job_id string, cluster_name string, job_name string, state string, state_start timestamp, listed_at timestamp"
+
+
+def _silent_starts(spark, logs, work):
+    _drop(spark, [("j", "c", "l", "RUNNING", T0, T0)], LISTED, f"{work}/runs")
+    listed = jobs.read_stream(spark, f"{work}/runs", spark.createDataFrame([], LISTED).schema)
+    jobs.run_silent_starts(listed, logs, f"{work}/ck", f"{work}/out")
+
+
+def _on_logs(run):
+    return lambda spark, logs, work: run(logs, f"{work}/ck", f"{work}/out")
+
+
+@pytest.mark.parametrize("run", [
+    _silent_starts,
+], ids=["silent_starts"])
+def test_state_is_dealt_over_few_partitions(spark, monkeypatch, run):
+    monkeypatch.setattr(jobs, "STATE_PARTITIONS", 2)
+    work, before = work_dir(spark, "test_state_partitions"), spark.conf.get("spark.sql.shuffle.partitions")
+    _drop(spark, [("i", T0, T0, "c", "j", "ERROR", "x", "spark_job", "m")], LOG_LINES, f"{work}/in")
+    run(spark, jobs.read_stream(spark, f"{work}/in", spark.createDataFrame([], LOG_LINES).schema), work)
+    assert [n for n in fs.list_names(spark, f"{work}/ck/state/0") if n.isdigit()] == ["0", "1"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
