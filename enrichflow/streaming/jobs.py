@@ -152,7 +152,7 @@ def run_error_windows(logs: DataFrame, checkpoint: str, out_root: str,
     _claim(logs.sparkSession, checkpoint, out_root)
     writer = (error_windows(logs).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(_versioned_writer(out_root)))
-    return _finish(_trigger(writer, available_now).start(), available_now)
+    return _start_stateful(writer, logs.sparkSession, available_now)
 
 
 def late_dropping_error_windows(logs: DataFrame) -> DataFrame:
