@@ -197,7 +197,7 @@ def run_late_dropping_error_windows(logs: DataFrame, checkpoint: str, out_path:
     _claim(logs.sparkSession, checkpoint, out_path)
     writer = (late_dropping_error_windows(logs).writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", out_path))
-    query = _finish(_trigger(writer, available_now).start(), available_now)
+    query = _start_stateful(writer, logs.sparkSession, available_now)
     if available_now:
         logging.getLogger("enrichflow").info("lines dropped as late: %d", dropped_by_watermark(query))
     return query

@@ -242,7 +242,8 @@ def _on_logs(run):
     _silent_starts,
     _on_logs(jobs.run_error_windows),
     _on_logs(jobs.run_error_bursts),
-], ids=["silent_starts", "error_windows", "error_bursts"])
+    _on_logs(jobs.run_late_dropping_error_windows),
+], ids=["silent_starts", "error_windows", "error_bursts", "late_drops"])
 def test_state_is_dealt_over_few_partitions(spark, monkeypatch, run):
     monkeypatch.setattr(jobs, "STATE_PARTITIONS", 2)
     work, before = work_dir(spark, "test_state_partitions"), spark.conf.get("spark.sql.shuffle.partitions")
