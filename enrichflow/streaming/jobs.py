@@ -236,7 +236,7 @@ def run_tail_search(lines: DataFrame, checkpoint: str, out_path: str,
     _claim(lines.sparkSession, checkpoint, out_path)
     writer = (lines.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", out_path))
-    return _finish(_trigger(writer, available_now).start(), available_now)
+    return _start_stateful(writer, lines.sparkSession, available_now)
 
 
 # Job listings -----------------------------------------------------------------

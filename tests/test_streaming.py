@@ -243,7 +243,8 @@ def _on_logs(run):
     _on_logs(jobs.run_error_windows),
     _on_logs(jobs.run_error_bursts),
     _on_logs(jobs.run_late_dropping_error_windows),
-], ids=["silent_starts", "error_windows", "error_bursts", "late_drops"])
+    _on_logs(lambda logs, *to: jobs.run_tail_search(jobs._distinct_log_lines(logs), *to)),
+], ids=["silent_starts", "error_windows", "error_bursts", "late_drops", "tail_search"])
 def test_state_is_dealt_over_few_partitions(spark, monkeypatch, run):
     monkeypatch.setattr(jobs, "STATE_PARTITIONS", 2)
     work, before = work_dir(spark, "test_state_partitions"), spark.conf.get("spark.sql.shuffle.partitions")
