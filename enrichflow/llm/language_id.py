@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrichflow.llm.textarrays import PUNCTUATION, lower, mix, sums, text_chunks
+from enrichflow.llm.textarrays import PUNCTUATION, WIDE_CHUNK_BYTES, lower, mix, sums, text_chunks
 from enrichflow.sources.tables import read_table
 
 #: Bytes of an n-gram (accented letters take two).
@@ -84,7 +84,7 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         languages = batch.column(0).to_pylist()
         found: dict[str, list[np.ndarray]] = {}
-        for first, data, offsets in text_chunks(batch.column(1)):
+        for first, data, offsets in text_chunks(batch.column(1), WIDE_CHUNK_BYTES):
             codes, bounds = _grams(data, offsets)
             for i in range(len(bounds) - 1):
                 found.setdefault(languages[first + i], []).append(np.unique(codes[bounds[i]:bounds[i + 1]]))
@@ -143,7 +143,7 @@ def _decide(model: LanguageModel, data: np.ndarray, offsets: np.ndarray) -> tupl
 def _predict(model: LanguageModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_chunks(batch.column(1)):
+            for first, data, offsets in text_chunks(batch.column(1), WIDE_CHUNK_BYTES):
                 names, scores = _decide(model, data, offsets)
                 yield pa.record_batch({"doc_id": batch.column(0).slice(first, len(names)), "lang_pred": pa.array(names, pa.string()), "score": pa.array(scores)})
     return run
@@ -164,7 +164,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _filter(model: LanguageModel, text: int, lang: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_chunks(batch.column(text)):
+            for first, data, offsets in text_chunks(batch.column(text), WIDE_CHUNK_BYTES):
                 names, scores = _decide(model, data, offsets)
                 foreign = scores == 0
                 for i in np.flatnonzero(foreign):

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -67,8 +68,10 @@ def _mix(docs: DataFrame, weights: Sequence[float], passes: int, seed: int, *mor
     parts = sized.groupBy("source", "part").agg(F.sum("size").alias("sum")).checkpoint()
     totals = parts.groupBy("source").agg(F.sum("sum").alias("sum")).orderBy(F.asc_nulls_last("source")).collect()
     targets = shared_targets([r["sum"] for r in totals], [weights[i % len(weights)] for i in range(len(totals))], passes)
-    sources = docs.sparkSession.createDataFrame(
-        [(r.source, r["sum"], t) for r, t in zip(totals, targets)], "of string, source_size long, target double")
+    # As an Arrow table the rows go straight to the JVM; from a list, executors would start Python workers for them.
+    sources = docs.sparkSession.createDataFrame(pa.table({
+        "of": pa.array([r.source for r in totals], pa.string()), "source_size": pa.array([r["sum"] for r in totals], pa.int64()),
+        "target": pa.array(targets, pa.float64())}))
     budget = sum(r["sum"] for r in totals)
 
     before = Window.partitionBy("source").orderBy("part")

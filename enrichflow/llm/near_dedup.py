@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrichflow.llm.components import connected_components
-from enrichflow.llm.textarrays import mix, shingles, text_chunks, words
+from enrichflow.llm.textarrays import WIDE_CHUNK_BYTES, mix, shingles, text_chunks, words
 from enrichflow.sources.tables import read_table
 
 PERMUTATIONS = 64
@@ -70,7 +70,7 @@ def _signatures(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, keys = batch.column(0), batch.column(2)
-            for first, data, offsets in text_chunks(batch.column(1)):
+            for first, data, offsets in text_chunks(batch.column(1), WIDE_CHUNK_BYTES):
                 hashes, bounds = shingles(words(data, offsets), size)
                 n = len(bounds) - 1
                 counts, prints = np.zeros(n, np.int64), np.zeros((n, 2), np.uint64)
@@ -96,7 +96,7 @@ def _signatures(size: int):
 def _shingle_sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_chunks(batch.column(1)):
+            for first, data, offsets in text_chunks(batch.column(1), WIDE_CHUNK_BYTES):
                 sets = list(_distinct(*shingles(words(data, offsets), size)))
                 ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
                 yield pa.record_batch({

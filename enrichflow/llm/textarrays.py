@@ -14,6 +14,8 @@ import pyarrow as pa
 
 #: Texts are handled in pieces of about this many bytes (a longer text is a piece of its own).
 CHUNK_BYTES = 2_000_000
+#: The same for steps that hold several 64-bit numbers per byte at once, as for n-grams or shingles.
+WIDE_CHUNK_BYTES = 500_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True

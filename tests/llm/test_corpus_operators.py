@@ -9,10 +9,12 @@ import hashlib
 import os
 import random
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -145,6 +147,27 @@ def test_mix_takes_rows_without_id_and_repeated_rows(spark):
     assert {r.source for r in mixed if r.doc_id is None} == {"s0", "s1", "s2"}
 
 
+def test_mix_starts_no_python_workers_for_its_sources(docs, monkeypatch):
+    monkeypatch.setattr(type(docs.sparkSession.sparkContext), "parallelize", None)  # what turns lists into tasks in Python
+    assert mixing.mix_sources(docs).count() == docs.count()
+
+
+@pytest.mark.parametrize("step", ["languages", "shingles"])
+def test_memory_of_a_task_stays_far_below_its_texts_hashes(step):
+    vocabulary = ["".join(random.Random(i).choices("abcdefgh", k=6)) for i in range(900)]
+    texts = [" ".join(random.Random(i).choices(vocabulary, k=300)) for i in range(2000)]
+    batch = pa.record_batch({"doc_id": pa.array(range(len(texts))), "text": texts, "key": pa.array(range(len(texts)))})
+    model = language_id.build_model({"en": np.arange(3000, dtype=np.uint64)})
+    run = language_id._predict(model) if step == "languages" else near_dedup._signatures(5)
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part in run(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == len(texts) and most < 45e6  # 4.2 MB of text; one 64-bit number per byte takes 34 MB
+
+
 @pytest.mark.parametrize("largest", [90, 40_000])
 def test_top_k_equals_brute_force(spark, largest):
     rng = np.random.default_rng(2)
