@@ -29,7 +29,7 @@ from enrichflow.plans.logs import DEFAULT_LOGGER_PATTERNS
 from enrichflow.plans.numbers import parity_branches
 from enrichflow.plans.runs import current_runs, latest_per_label
 from enrichflow.plans.warehouse import name_lookup
-from enrichflow.session import setting
+from enrichflow.session import few_listing_tasks, setting
 from enrichflow.sinks import fs
 from enrichflow.sinks.state import merge_latest, read_state
 from enrichflow.sources.avro import AVRO_FORMAT
@@ -364,7 +364,9 @@ def run_landing_enrich_load(files: DataFrame, person_table: DataFrame, checkpoin
         logging.getLogger("enrichflow").info("batch %d loaded %d record(s)", batch_id, processed)
 
     writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
-    return _finish(_trigger(writer, available_now).start(), available_now)
+    with few_listing_tasks(spark):  # each micro-batch lists its files; the query takes the setting over as it starts
+        query = _trigger(writer, available_now).start()
+    return _finish(query, available_now)
 
 
 def read_stream_loads(spark: SparkSession, target_root: str) -> DataFrame:
