@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrichflow.session import checkpointed, no_shuffle_files_left
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges`` (columns ``a`` and ``b``).
@@ -18,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = (edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
              .where("u <> v and a is not null and b is not null")
-             .distinct().checkpoint())
+             .distinct().transform(checkpointed))
     seen = None
     while True:
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -28,8 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         hooked = large.join(least, "u")
         links = (hooked.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .union(least.select("u", F.col("m").alias("v"))).distinct().checkpoint())
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+                 .union(least.select("u", F.col("m").alias("v"))).distinct().transform(checkpointed))
+        with no_shuffle_files_left(links.sparkSession):
+            state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == seen:
             break
         seen = state

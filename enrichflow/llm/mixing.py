@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from enrichflow.session import checkpointed
 from enrichflow.sources.tables import read_table
 
 #: Each source's shuffled order, and the range of finish times, is cut into this many parts, so
@@ -64,8 +65,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), passes: i
 
 def _mix(docs: DataFrame, weights: Sequence[float], passes: int, seed: int, *more: Column) -> DataFrame:
     """The rows of :func:`mix_sources` with the columns ``more`` of their documents."""
-    sized = _sized(docs, seed).checkpoint()
-    parts = sized.groupBy("source", "part").agg(F.sum("size").alias("sum")).checkpoint()
+    sized = _sized(docs, seed).transform(checkpointed)
+    parts = sized.groupBy("source", "part").agg(F.sum("size").alias("sum")).transform(checkpointed)
     totals = parts.groupBy("source").agg(F.sum("sum").alias("sum")).orderBy(F.asc_nulls_last("source")).collect()
     targets = shared_targets([r["sum"] for r in totals], [weights[i % len(weights)] for i in range(len(totals))], passes)
     # As an Arrow table the rows go straight to the JVM; from a list, executors would start Python workers for them.
@@ -84,7 +85,7 @@ def _mix(docs: DataFrame, weights: Sequence[float], passes: int, seed: int, *mor
                 .join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("of")))
                 .withColumn("end", F.col("start") + F.col("end")).drop("s", "p", "start", "of", "part"))
 
-    placed = place(sized).checkpoint()
+    placed = place(sized).transform(checkpointed)
 
     def finish(turn):
         """Finish time of the document's copy in round ``turn``; null if it starts beyond 1, where the budget is full."""
@@ -92,7 +93,7 @@ def _mix(docs: DataFrame, weights: Sequence[float], passes: int, seed: int, *mor
         return F.when(done - F.col("size") < F.col("target"), done / F.col("target"))
 
     copies = (placed.where("size > 0").select("size", "turn", "doc_id", F.explode(F.array(*[finish(F.lit(k)) for k in range(passes)])).alias("at"))
-              .where("at is not null").withColumn("slot", F.least(F.floor(F.col("at") * PARTS), F.lit(PARTS))).checkpoint())
+              .where("at is not null").withColumn("slot", F.least(F.floor(F.col("at") * PARTS), F.lit(PARTS))).transform(checkpointed))
     slots = copies.groupBy("slot").agg(F.sum("size").alias("sum"))
     ahead = slots.select("slot", (F.sum("sum").over(Window.orderBy("slot")) - F.col("sum")).alias("ahead"), "sum")
     last = ahead.where(F.col("ahead") < budget).orderBy(F.desc("slot")).first()

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from enrichflow.llm.components import connected_components
 from enrichflow.llm.textarrays import WIDE_CHUNK_BYTES, mix, shingles, text_chunks, words
+from enrichflow.session import checkpointed
 from enrichflow.sources.tables import read_table
 
 PERMUTATIONS = 64
@@ -62,7 +63,7 @@ def _key() -> Column:
 
 def _sent(keys: DataFrame) -> DataFrame:
     """``keys`` for a join with texts, which then stay where they are if the keys are few."""
-    keys = keys.checkpoint()
+    keys = keys.transform(checkpointed)
     return F.broadcast(keys) if keys.count() <= SENT_KEYS else keys
 
 
@@ -133,7 +134,7 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     first = (ordered.join(sets.select("id", "component", F.size("shingles").alias("size")), "id")
              .select("id", "component", "size", (F.col("size") - F.size("ordered")).alias("alone"), F.posexplode("ordered"))
              .select("id", "component", "size", "col.s", (F.col("alone") + F.col("pos")).alias("before"))
-             .where(100 * F.col("before") <= (100 - percent) * F.col("size")).checkpoint())
+             .where(100 * F.col("before") <= (100 - percent) * F.col("size")).transform(checkpointed))
     x = first.where((100 + percent) * F.col("before") <= (100 - percent) * F.col("size")).alias("x")
     y = first.alias("y")
     most = F.least(F.col("x.size") - F.col("x.before"), F.col("y.size") - F.col("y.before"))
@@ -148,26 +149,26 @@ def _links(texts: DataFrame, groups: DataFrame, size: int, percent: int) -> Data
     """Links (a, b) that connect all representatives which similar pairs connect."""
     banded = groups.select("id", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").count().where("count > 1")
-    members = banded.join(shared, "bucket", "left_semi").checkpoint()
+    members = banded.join(shared, "bucket", "left_semi").transform(checkpointed)
     wanted = groups.join(members.select("id").distinct(), "id", "left_semi").select("id", F.col("first.key").alias("key"))
     sets = (texts.join(_sent(wanted), "key").select("id", "text")
             .mapInArrow(_shingle_sets(size), "id long, shingles array<long>")
-            .dropDuplicates(["id"]).checkpoint())
+            .dropDuplicates(["id"]).transform(checkpointed))
     own = (sets.select("id", F.explode("shingles").alias("s")).groupBy("s")
            .agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
            .groupBy("id").agg(F.count("*").alias("own")))
     facts = (sets.select("id", F.size("shingles").alias("size")).join(own, "id", "left")
              .select("id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("seen")))
-    members = members.join(facts, "id").checkpoint()
+    members = members.join(facts, "id").transform(checkpointed)
     leaders = (members.groupBy("bucket")
                .agg(F.max(F.struct(F.col("seen") / F.col("size"), -F.col("id"))).alias("best"))
                .select("bucket", (-F.col("best.col2")).alias("leader")))
-    led = members.join(leaders, "bucket").checkpoint()
+    led = members.join(leaders, "bucket").transform(checkpointed)
     star = _overlaps(led.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b"))
-                     .distinct(), sets).checkpoint()
+                     .distinct(), sets).transform(checkpointed)
     near = _similar(F.col("common"), F.col("size_a"), F.col("size_b"), percent)
     links = star.where(near).select("a", "b")
-    found = connected_components(links).checkpoint()
+    found = connected_components(links).transform(checkpointed)
 
     placed = (led.join(found.withColumnRenamed("node", "id"), "id", "left")
               .withColumn("component", F.coalesce("component", "id")))
@@ -186,15 +187,15 @@ def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), _key().alias("key"))
     signed = texts.mapInArrow(
         _signatures(size),
-        "doc_id long, key long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint()
+        "doc_id long, key long, n_shingles long, set_a long, set_b long, bands array<long>").transform(checkpointed)
     # The checkpoint fixes the ids, which only tell the groups apart.
     groups = (signed.groupBy("set_a", "set_b")
               .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first"),
                    F.any_value("bands").alias("bands"))
-              .withColumn("id", F.monotonically_increasing_id()).checkpoint())
+              .withColumn("id", F.monotonically_increasing_id()).transform(checkpointed))
     found = connected_components(_links(texts, groups, size, percent)).withColumnRenamed("node", "id")
     placed = (groups.select("set_a", "set_b", "first", "id").join(found, "id", "left")
-              .withColumn("component", F.coalesce("component", "id")).checkpoint())
+              .withColumn("component", F.coalesce("component", "id")).transform(checkpointed))
     firsts = placed.groupBy("component").agg(F.min("first").alias("kept"))
     named = placed.join(firsts, "component").select(
         "set_a", "set_b", F.col("kept.doc_id").alias("component_id"), F.col("kept.key").alias("kept_key"))
@@ -225,8 +226,8 @@ def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: i
 
     Of rows that repeat both id and text, the one with the smallest other columns stays.
     """
-    rows = _grouped(docs, words_per_shingle, percent).select("key", "kept").checkpoint()
-    repeated = rows.where("kept").groupBy("key").count().where("count > 1").select("key").checkpoint()
+    rows = _grouped(docs, words_per_shingle, percent).select("key", "kept").transform(checkpointed)
+    repeated = rows.where("kept").groupBy("key").count().where("count > 1").select("key").transform(checkpointed)
     keyed = docs.select(F.struct(*docs.columns).alias("document"), _key().alias("key"))
     gone = _sent(rows.where("not kept").select("key").union(repeated).distinct())
     kept = keyed.join(gone, "key", "left_anti").select("document.*")
